@@ -38,7 +38,7 @@ def declared(df: DataFrame, spec: str) -> DataFrame:
     bad = [
         f"{n}: declared {t.simpleString()}, produced {actual[n].simpleString()}"
         for n, t in zip(names, types)
-        if actual[n] != t
+        if actual[n].simpleString() != t.simpleString()
     ]
     if bad:
         raise SchemaMismatch("; ".join(bad))
