@@ -3,7 +3,7 @@
 Layout under a lake folder::
 
     bronze/<entity>/ingest_date=<d>/batch_id=<b>/part-*.parquet
-    quarantine/<entity>/batch_id=<b>/part-*.parquet
+    quarantine/entity=<e>/batch_id=<b>/part-*.parquet
     vault/part-*.parquet
     ledger/part-*.parquet
 
@@ -157,7 +157,6 @@ def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake
     committed batch twice; partitions of uncommitted batches are replaced.
     Returns the ledger rows written by this run.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     committed = read_ledger(spark, lake).select("batch_id")
     ledger_rows = []
     for table, df in root_tables.items():
@@ -167,10 +166,12 @@ def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake
         validated = validated.persist()
         (landed.withColumn("ingest_date", batch_date("_batch_id"))
          .withColumn("batch_id", F.col("_batch_id"))
-         .write.mode("overwrite").partitionBy("ingest_date", "batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_date", "batch_id")
          .parquet(f"{lake}/bronze/{ex.entity}"))
-        (refused.write.mode("overwrite").partitionBy("batch_id")
-         .parquet(f"{lake}/quarantine/{ex.entity}"))
+        (refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("entity", "batch_id")
+         .parquet(f"{lake}/quarantine"))
         sightings = vault_sightings(
             validated.where(F.col("_reason").isNull()), ex, token_key
         )
