@@ -33,8 +33,9 @@ def feed_files(spark: SparkSession, root: str, prefix: str | None = None) -> Dat
 
 
 def text_of(content: Column | str = "content") -> Column:
+    """Content bytes as text; invalid UTF-8 sequences become replacement characters."""
     col = F.col(content) if isinstance(content, str) else content
-    return F.decode(col, "UTF-8")
+    return F.make_valid_utf8(col.cast("string"))
 
 
 def is_utf8(content: Column | str = "content") -> Column:
