@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import divide_round4, integral_divide
+from ledgerline.functions.text import plain_decimal
+from ledgerline.operators.balances import date_spine, month_end_spine, running_total
+from ledgerline.operators.joins import latest_within
+from ledgerline.plans.coherence import holdings
+from ledgerline.plans.rates import daily_fx_rates
 from ledgerline.plans.schema import declared
-from ledgerline.plans.silver import POSTED_TRANSACTION_STATUSES, silver_transactions
+from ledgerline.plans.silver import (
+    CUSTOMER_INITIATED_TRANSACTION_TYPES, POSTED_PAYMENT_STATUSES, POSTED_TRANSACTION_STATUSES,
+    SCHEME_PAYMENT_TYPES, latest,
+    signed_payment_amount, silver_payments, silver_transactions,
+)
 
 
 def monthly_eur_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -30,3 +42,585 @@ def monthly_eur_volume(spark: SparkSession, root: str) -> DataFrame:
         "month date, currency string, transactions bigint, amount decimal(28,4), "
         "amount_eur decimal(28,4), carried bigint, missing bigint, provisional bigint",
     )
+
+
+# ---------------------------------------------------------------------------
+# Balances
+
+SPAN_START = "2025-01-01"
+SPAN_END = "2026-06-30"
+# Account types that take deposits.
+DEPOSIT_ACCOUNT_TYPES = ("current_personal", "current_business", "savings_instant", "savings_notice")
+
+
+def account_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Posted movements per account: (account_id, day, amount), unconverted."""
+    t = latest(spark, root, "txn_log").where(F.col("transaction_status_code").isin(*POSTED_TRANSACTION_STATUSES)).select(
+        "account_id", F.to_date("booked_at").alias("day"), F.col("transaction_amount").alias("amount"))
+    p = latest(spark, root, "payment_log").where(F.col("payment_status_code").isin(*POSTED_PAYMENT_STATUSES)).select(
+        "account_id", F.to_date("booked_at").alias("day"), signed_payment_amount().alias("amount"))
+    return t.unionByName(p)
+
+
+def _account_span(acc: DataFrame):
+    start = F.greatest(F.col("opened_date"), F.lit(SPAN_START).cast("date"))
+    end = F.least(F.coalesce(F.col("closed_date"), F.lit(SPAN_END).cast("date")), F.lit(SPAN_END).cast("date"))
+    return start, end
+
+
+def account_balances(spark: SparkSession, root: str, month_ends_only: bool = False) -> DataFrame:
+    """End-of-day balance per account on every day of its life (or only month ends)."""
+    acc = latest(spark, root, "account_log")
+    start, end = _account_span(acc)
+    spine = (month_end_spine if month_ends_only else date_spine)(acc, "account_id", start, end)
+    bal = running_total(spine, account_movements(spark, root), "account_id", "day", "amount")
+    return bal.withColumnRenamed("day", "balance_date")
+
+
+def account_balance_daily(spark: SparkSession, root: str) -> DataFrame:
+    return declared(account_balances(spark, root), "account_id bigint, balance_date date, balance decimal(28,4)")
+
+
+def deposit_balances_month_end(spark: SparkSession, root: str) -> DataFrame:
+    acc = latest(spark, root, "account_log").where(F.col("account_type_code").isin(*DEPOSIT_ACCOUNT_TYPES)).select(
+        F.col("account_id").alias("_acc"), "currency_code", "account_type_code")
+    bal = account_balances(spark, root, month_ends_only=True)
+    j = bal.join(acc, F.col("account_id") == F.col("_acc"))
+    out = j.groupBy(F.col("balance_date").alias("month_end"), "currency_code", "account_type_code").agg(
+        F.sum("balance").cast("decimal(28,4)").alias("balance_total"), F.count("*").alias("accounts"))
+    return declared(
+        out, "month_end date, currency_code string, account_type_code string, balance_total decimal(28,4), accounts bigint"
+    )
+
+
+def balance_allocation_by_owner(spark: SparkSession, root: str) -> DataFrame:
+    acc = latest(spark, root, "account_log").where(F.col("account_type_code").isin(*DEPOSIT_ACCOUNT_TYPES)).select(
+        F.col("account_id").alias("_acc"))
+    bal = account_balances(spark, root, month_ends_only=True).join(acc, F.col("account_id") == F.col("_acc"), "left_semi")
+    h = holdings(spark, root).where(F.col("ownership_weight").isNotNull()).select(
+        F.col("account_id").alias("_hacc"), "customer_id", "ownership_weight")
+    j = bal.join(h, F.col("account_id") == F.col("_hacc"))
+    share = F.round(F.col("balance") * F.col("ownership_weight"), 4)
+    out = j.groupBy(F.col("balance_date").alias("month_end"), "customer_id").agg(
+        F.sum(share).cast("decimal(28,4)").alias("allocated"), F.count_distinct("account_id").alias("accounts"))
+    return declared(out, "month_end date, customer_id bigint, allocated decimal(28,4), accounts bigint")
+
+
+def loan_balances(spark: SparkSession, root: str, month_ends_only: bool = False) -> DataFrame:
+    """Outstanding principal per loan and day: principal less payments, floored at 0."""
+    loans = latest(spark, root, "loan_log")
+    end = F.least(F.col("maturity_date"), F.lit(SPAN_END).cast("date"))
+    spine = (month_end_spine if month_ends_only else date_spine)(loans, "loan_id", F.col("disbursed_date"), end)
+    paid = latest(spark, root, "installment_log").where(F.col("paid_at").isNotNull()).select(
+        "loan_id", F.to_date("paid_at").alias("day"), F.col("paid_amount").alias("amount"))
+    run = running_total(spine, paid, "loan_id", "day", "amount", "paid")
+    principal = loans.select(F.col("loan_id").alias("_l"), "principal_amount")
+    j = run.join(principal, F.col("loan_id") == F.col("_l"))
+    out = F.greatest(F.col("principal_amount") - F.col("paid"), F.lit(0)).cast("decimal(28,4)")
+    return j.select("loan_id", F.col("day").alias("balance_date"), out.alias("outstanding"))
+
+
+def loan_balance_daily(spark: SparkSession, root: str) -> DataFrame:
+    return declared(loan_balances(spark, root), "loan_id bigint, balance_date date, outstanding decimal(28,4)")
+
+
+def interest_income(spark: SparkSession, root: str) -> DataFrame:
+    """Gross monthly interest (Actual/365 Fixed) by product and origination vintage."""
+    bal = loan_balances(spark, root, month_ends_only=True)
+    loans = latest(spark, root, "loan_log").select(
+        F.col("loan_id").alias("_l"), "loan_product_code", "nominal_annual_rate", "disbursed_date")
+    j = bal.join(loans, F.col("loan_id") == F.col("_l"))
+    # outstanding * rate * days exactly (scale 12), then / 365 rounded half away from zero.
+    numerator = (F.col("outstanding").cast("decimal(22,4)") * F.col("nominal_annual_rate").cast("decimal(12,8)")
+                 * F.dayofmonth("balance_date").cast("decimal(2,0)"))
+    units = (F.abs(numerator) * F.lit(10 ** 12)).cast("decimal(38,0)")
+    d = F.lit(365 * 10 ** 8).cast("decimal(38,0)")
+    q = integral_divide((units * 2 + d).cast("decimal(38,0)"), (d * 2).cast("decimal(38,0)"))
+    accrued = (F.when(numerator < 0, -q).otherwise(q).cast("decimal(38,0)") * F.lit(Decimal("0.0001"))).cast("decimal(28,4)")
+    out = j.groupBy(
+        F.trunc("balance_date", "month").alias("month"), "loan_product_code",
+        F.trunc("disbursed_date", "month").alias("vintage_month"),
+    ).agg(
+        F.count("*").alias("loans"),
+        F.sum("outstanding").cast("decimal(28,4)").alias("outstanding_total"),
+        F.sum(accrued).cast("decimal(28,4)").alias("interest_accrued"),
+    )
+    return declared(
+        out,
+        "month date, loan_product_code string, vintage_month date, loans bigint, outstanding_total decimal(28,4), "
+        "interest_accrued decimal(28,4)",
+    )
+
+
+# ---------------------------------------------------------------------------
+# Activity and customers
+
+def month_spine(spark: SparkSession, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+
+
+def active_accounts(spark: SparkSession, root: str, as_of: str = SPAN_END) -> DataFrame:
+    """(month, account_id, country_code, account_type_code) of accounts active in the month.
+
+    Active: open on some day of the month, with a posted customer-initiated
+    transaction or a booked, settled or returned customer payment booked in it.
+    """
+    t = latest(spark, root, "txn_log").where(
+        F.col("transaction_status_code").isin(*POSTED_TRANSACTION_STATUSES)
+        & F.col("transaction_type_code").isin(*CUSTOMER_INITIATED_TRANSACTION_TYPES)
+    ).select("account_id", F.trunc("booked_at", "month").alias("month"))
+    p = latest(spark, root, "payment_log").where(
+        F.col("payment_status_code").isin(*POSTED_PAYMENT_STATUSES)
+        & ~F.col("payment_type_code").isin(*SCHEME_PAYMENT_TYPES)
+        & F.col("booked_at").isNotNull()
+    ).select("account_id", F.trunc("booked_at", "month").alias("month"))
+    moved = t.unionByName(p).distinct()
+    acc = latest(spark, root, "account_log").select(
+        F.col("account_id").alias("_acc"), "opened_date", "closed_date", "country_code", "account_type_code")
+    j = moved.join(acc, F.col("account_id") == F.col("_acc"))
+    open_in_month = (F.col("opened_date") <= F.last_day("month")) & (
+        F.col("closed_date").isNull() | (F.col("closed_date") >= F.col("month")))
+    in_span = (F.col("month") >= F.lit(SPAN_START).cast("date")) & (F.last_day("month") <= F.lit(as_of).cast("date"))
+    return j.where(open_in_month & in_span).select("month", "account_id", "country_code", "account_type_code")
+
+
+def account_activity_growth(spark: SparkSession, root: str) -> DataFrame:
+    counts = active_accounts(spark, root).groupBy("month", "country_code", "account_type_code").agg(
+        F.count_distinct("account_id").alias("active_accounts"))
+    prev = counts.select(
+        F.add_months("month", 1).alias("month"), "country_code", "account_type_code",
+        F.col("active_accounts").alias("_prev"))
+    j = counts.join(prev, ["month", "country_code", "account_type_code"], "left")
+    growth = F.when(F.coalesce(F.col("_prev"), F.lit(0)) == 0, F.lit(None).cast("double")).otherwise(
+        (F.col("active_accounts") - F.col("_prev")) / F.col("_prev"))
+    out = j.select("month", "country_code", "account_type_code", "active_accounts", growth.alias("growth"))
+    return declared(
+        out, "month date, country_code string, account_type_code string, active_accounts bigint, growth double"
+    )
+
+
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """(month, customer_id) of customers holding, as primary or joint, an active account."""
+    acts = active_accounts(spark, root).select("month", F.col("account_id").alias("_acc"))
+    h = holdings(spark, root, ("primary", "joint")).select("account_id", "customer_id")
+    return acts.join(h, F.col("_acc") == F.col("account_id")).select("month", "customer_id").distinct()
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    cust = latest(spark, root, "customer_log").select(
+        "customer_id", F.trunc("signup_date", "month").alias("cohort_month")
+    ).where((F.col("cohort_month") >= F.lit(SPAN_START).cast("date")) & (F.col("cohort_month") <= F.lit(SPAN_END).cast("date")))
+    sizes = cust.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    grid = sizes.select(
+        "cohort_month", "cohort_size", F.explode(F.sequence(F.lit(0), F.lit(12))).alias("month_number")
+    ).where(F.add_months("cohort_month", F.col("month_number")) <= F.lit(SPAN_END).cast("date"))
+    act = active_customers(spark, root)
+    hits = cust.join(act, "customer_id").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_number"), "customer_id"
+    ).where((F.col("month_number") >= 0) & (F.col("month_number") <= 12)).groupBy("cohort_month", "month_number").agg(
+        F.count_distinct("customer_id").alias("active_customers"))
+    out = grid.join(hits, ["cohort_month", "month_number"], "left").select(
+        "cohort_month", F.col("month_number").cast("int"), "cohort_size",
+        F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
+    ).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+    return declared(
+        out, "cohort_month date, month_number int, cohort_size bigint, active_customers bigint, retention double"
+    )
+
+
+def approx_monthly_active_customers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct active customers per month by HyperLogLog++ sketches.
+
+    The sketch is a partial aggregate merged across tasks, so the distinct
+    set of customers is never shuffled or held in one place.
+    """
+    acts = active_accounts(spark, root).select("month", F.col("account_id").alias("_acc"))
+    h = holdings(spark, root, ("primary", "joint")).select("account_id", "customer_id")
+    j = acts.join(h, F.col("_acc") == F.col("account_id"))
+    out = j.groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimate"))
+    return declared(out, "month date, estimate double")
+
+
+def fee_revenue_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    fees = silver_transactions(spark, root).where(
+        F.col("transaction_type_code").isin("account_fee", "maintenance_fee", "card_issue_fee")
+        & F.col("transaction_status_code").isin(*POSTED_TRANSACTION_STATUSES)
+    ).groupBy(F.trunc("booked_at", "month").alias("month")).agg(
+        F.sum(-F.col("amount_eur")).alias("_fee"), F.count_if(F.col("amount_eur").isNull()).alias("_unconverted"))
+    act = active_customers(spark, root).groupBy("month").agg(F.count("*").alias("_active"))
+    j = month_spine(spark).join(fees, "month", "left").join(act, "month", "left")
+    fee = F.coalesce("_fee", F.lit(0)).cast("decimal(28,4)")
+    active = F.coalesce("_active", F.lit(0)).cast("bigint")
+    out = j.select(
+        "month", fee.alias("fee_revenue_eur"), active.alias("active_customers"),
+        F.when(active > 0, fee.cast("double") / active).alias("revenue_per_active_customer"),
+        F.coalesce("_unconverted", F.lit(0)).cast("bigint").alias("unconverted_fees"),
+    )
+    return declared(
+        out,
+        "month date, fee_revenue_eur decimal(28,4), active_customers bigint, revenue_per_active_customer double, "
+        "unconverted_fees bigint",
+    )
+
+
+# ---------------------------------------------------------------------------
+# Credit
+
+def loan_delinquency(spark: SparkSession, root: str) -> DataFrame:
+    bal = loan_balances(spark, root, month_ends_only=True).withColumnRenamed("balance_date", "reporting_date")
+    inst = latest(spark, root, "installment_log").select(
+        F.col("loan_id").alias("_l"), "due_date", "due_amount", "paid_amount", "paid_at")
+    unpaid = (F.col("due_date") <= F.col("reporting_date")) & (
+        F.col("paid_at").isNull() | (F.to_date("paid_at") > F.col("reporting_date"))
+        | (F.col("paid_amount") < F.col("due_amount")))
+    oldest = bal.join(inst, (F.col("loan_id") == F.col("_l")) & unpaid).groupBy("loan_id", "reporting_date").agg(
+        F.min("due_date").alias("_oldest"))
+    loans = latest(spark, root, "loan_log").select(F.col("loan_id").alias("_ll"), "disbursed_date")
+    j = bal.join(oldest, ["loan_id", "reporting_date"], "left").join(loans, F.col("loan_id") == F.col("_ll"))
+    dpd = F.coalesce(F.datediff("reporting_date", "_oldest"), F.lit(0))
+    j = j.withColumn("_dpd", dpd)
+    def bucket(days):
+        return F.col("_dpd") >= days
+    out = j.groupBy("reporting_date", F.trunc("disbursed_date", "month").alias("vintage_month")).agg(
+        F.count("*").alias("loans"),
+        F.sum("outstanding").cast("decimal(28,4)").alias("outstanding_total"),
+        F.count_if(bucket(30)).alias("dpd30_loans"),
+        F.count_if(bucket(60)).alias("dpd60_loans"),
+        F.count_if(bucket(90)).alias("dpd90_loans"),
+        F.coalesce(F.sum(F.when(bucket(30), F.col("outstanding"))), F.lit(0)).cast("decimal(28,4)").alias("dpd30_value"),
+        F.coalesce(F.sum(F.when(bucket(60), F.col("outstanding"))), F.lit(0)).cast("decimal(28,4)").alias("dpd60_value"),
+        F.coalesce(F.sum(F.when(bucket(90), F.col("outstanding"))), F.lit(0)).cast("decimal(28,4)").alias("dpd90_value"),
+    )
+    return declared(
+        out,
+        "reporting_date date, vintage_month date, loans bigint, outstanding_total decimal(28,4), dpd30_loans bigint, "
+        "dpd60_loans bigint, dpd90_loans bigint, dpd30_value decimal(28,4), dpd60_value decimal(28,4), "
+        "dpd90_value decimal(28,4)",
+    )
+
+
+def underwriting_approvals(spark: SparkSession, root: str) -> DataFrame:
+    apps = latest(spark, root, "application_log")
+    status = F.col("loan_application_status_code")
+    month = F.when(status.isin("approved", "rejected"), F.trunc("decided_at", "month")).when(
+        status.isin("withdrawn", "expired"), F.trunc("updated_at", "month"))
+    out = apps.where(month.isNotNull()).groupBy(month.alias("month"), "risk_band_code").agg(
+        F.count_if(status == "approved").alias("approved"),
+        F.count_if(status == "rejected").alias("rejected"),
+        F.count_if(status.isin("withdrawn", "expired")).alias("withdrawn_or_expired"),
+    ).withColumn(
+        "approval_rate",
+        F.when(F.col("approved") + F.col("rejected") > 0, F.col("approved") / (F.col("approved") + F.col("rejected"))),
+    )
+    return declared(
+        out,
+        "month date, risk_band_code string, approved bigint, rejected bigint, withdrawn_or_expired bigint, approval_rate double",
+    )
+
+
+def vintage_default_rates(spark: SparkSession, root: str, as_of: str = SPAN_END) -> DataFrame:
+    asof = F.lit(as_of).cast("date")
+    loans = latest(spark, root, "loan_log").where(F.col("disbursed_date") <= F.add_months(asof, -12))
+    inst = latest(spark, root, "installment_log")
+    trigger = F.date_add("due_date", 90)
+    missed = inst.where(
+        (trigger <= asof)
+        & (F.col("paid_at").isNull() | (F.to_date("paid_at") > trigger) | (F.col("paid_amount") < F.col("due_amount")))
+    ).groupBy(F.col("loan_id").alias("_l")).agg(F.min(trigger).alias("_dpd90"))
+    apps = latest(spark, root, "application_log").select(F.col("loan_application_id").alias("_a"), "risk_band_code")
+    j = loans.join(missed, F.col("loan_id") == F.col("_l"), "left").join(
+        apps, F.col("loan_application_id") == F.col("_a"), "left")
+    default_date = F.least(F.col("written_off_date"), F.col("_dpd90"))
+    defaulted = F.coalesce(default_date <= F.add_months("disbursed_date", 12), F.lit(False))
+    out = j.groupBy(F.trunc("disbursed_date", "month").alias("vintage_month"), "risk_band_code").agg(
+        F.count("*").alias("loans"), F.count_if(defaulted).alias("defaulted"),
+    ).withColumn("default_rate", F.col("defaulted") / F.col("loans"))
+    return declared(
+        out, "vintage_month date, risk_band_code string, loans bigint, defaulted bigint, default_rate double"
+    )
+
+
+def loan_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    apps = latest(spark, root, "application_log")
+    loans = latest(spark, root, "loan_log").groupBy(F.col("loan_application_id").alias("_a")).agg(
+        F.min(F.struct("loan_id", "disbursed_date")).alias("_loan"))
+    paid = latest(spark, root, "installment_log").where(F.col("paid_amount") > 0).groupBy(
+        F.col("loan_id").alias("_pl")).agg(F.min("paid_at").alias("_first_paid"))
+    j = apps.join(loans, F.col("loan_application_id") == F.col("_a"), "left").join(
+        paid, F.col("_loan.loan_id") == F.col("_pl"), "left")
+    out = j.select(
+        "loan_application_id",
+        F.col("_loan.loan_id").alias("loan_id"),
+        F.datediff(F.to_date("decided_at"), F.to_date("applied_at")).alias("days_to_decision"),
+        F.datediff(F.col("_loan.disbursed_date"), F.to_date("applied_at")).alias("days_to_disbursement"),
+        F.datediff(F.to_date("_first_paid"), F.col("_loan.disbursed_date")).alias("days_to_first_payment"),
+    )
+    return declared(
+        out,
+        "loan_application_id bigint, loan_id bigint, days_to_decision int, days_to_disbursement int, days_to_first_payment int",
+    )
+
+
+# ---------------------------------------------------------------------------
+# Payments, fraud and ledger
+
+def structuring_candidates(spark: SparkSession, root: str, threshold: int = 10000, window_days: int = 7,
+                           min_deposits: int = 3) -> DataFrame:
+    """Customers with 3+ sub-threshold cash deposits totalling the threshold within 7 days.
+
+    Deposits are first totalled per customer and day; each daily total is
+    then copied to the 7 window ends it belongs to and summed there, so the
+    work is linear in deposit days and no pairs of deposits are formed.
+    """
+    dep = silver_transactions(spark, root).where(
+        (F.col("transaction_type_code") == "agent_deposit")
+        & F.col("transaction_status_code").isin(*POSTED_TRANSACTION_STATUSES)
+        & F.col("amount_eur").isNotNull() & (F.col("amount_eur") < threshold)
+    ).select(F.col("account_id").alias("_acc"), F.to_date("booked_at").alias("day"), "amount_eur")
+    h = holdings(spark, root, ("primary",)).select("account_id", "customer_id")
+    per_day = dep.join(h, F.col("_acc") == F.col("account_id")).groupBy("customer_id", "day").agg(
+        F.count("*").alias("_n"), F.sum("amount_eur").alias("_sum"))
+    ends = per_day.select(
+        "customer_id", "_n", "_sum",
+        F.explode(F.sequence(F.col("day"), F.date_add("day", window_days - 1))).alias("window_end"))
+    out = ends.groupBy("customer_id", "window_end").agg(
+        F.sum("_n").alias("deposits"), F.sum("_sum").cast("decimal(28,4)").alias("total_eur")
+    ).where((F.col("deposits") >= min_deposits) & (F.col("total_eur") >= threshold))
+    return declared(out, "customer_id bigint, window_end date, deposits bigint, total_eur decimal(28,4)")
+
+
+SEPA_SCHEMES = ("sepa_ct", "sepa_inst", "sepa_dd")
+
+
+def cross_border_payments(spark: SparkSession, root: str) -> DataFrame:
+    pay = silver_payments(spark, root)
+    acc = latest(spark, root, "account_log").select(F.col("account_id").alias("_acc"), F.col("country_code").alias("corridor_from"))
+    j = pay.join(acc, F.col("account_id") == F.col("_acc")).where(
+        F.col("counterparty_country_code").isNotNull() & (F.col("counterparty_country_code") != F.col("corridor_from")))
+    out = j.groupBy(
+        F.trunc("initiated_at", "month").alias("month"), "corridor_from",
+        F.col("counterparty_country_code").alias("corridor_to"),
+        F.col("payment_scheme_code").isin(*SEPA_SCHEMES).alias("is_sepa"),
+    ).agg(
+        F.count("*").alias("payments"),
+        F.count_if(F.col("payment_status_code").isin("rejected", "returned")).alias("declined"),
+        F.sum("amount_eur").cast("decimal(28,4)").alias("amount_eur"),
+    ).withColumn("decline_rate", F.col("declined") / F.col("payments"))
+    return declared(
+        out,
+        "month date, corridor_from string, corridor_to string, is_sepa boolean, payments bigint, declined bigint, "
+        "decline_rate double, amount_eur decimal(28,4)",
+    )
+
+
+def fx_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
+    acc = latest(spark, root, "account_log").where(F.col("currency_code") != "EUR").select(
+        F.col("account_id").alias("_acc"), "currency_code")
+    bal = account_balances(spark, root).join(acc, F.col("account_id") == F.col("_acc"))
+    pos = bal.groupBy("balance_date", "currency_code").agg(F.sum("balance").cast("decimal(28,4)").alias("position"))
+    rates = daily_fx_rates(spark, root).select(F.col("quote_currency").alias("_ccy"), F.col("rate_day").alias("_day"), "rate")
+    j = pos.join(rates, (F.col("currency_code") == F.col("_ccy")) & (F.col("balance_date") == F.col("_day")), "left")
+    out = j.select("balance_date", "currency_code", "position", "rate",
+                   divide_round4(F.col("position"), F.col("rate"), "decimal(28,4)").alias("position_eur"))
+    return declared(
+        out, "balance_date date, currency_code string, position decimal(28,4), rate decimal(18,8), position_eur decimal(28,4)"
+    )
+
+
+def gl_integrity_daily(spark: SparkSession, root: str) -> DataFrame:
+    e = latest(spark, root, "ledger_log")
+    out = e.groupBy("posting_date", F.col("entry_currency_code").alias("currency")).agg(
+        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).cast("decimal(28,4)").alias("debits"),
+        F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), F.lit(0)).cast("decimal(28,4)").alias("credits"),
+        F.count("*").alias("entries"),
+    ).withColumn("balanced", F.col("debits") == F.col("credits"))
+    return declared(
+        out, "posting_date date, currency string, debits decimal(28,4), credits decimal(28,4), entries bigint, balanced boolean"
+    )
+
+
+# Expected first-digit shares follow Benford's law: log10(1 + 1/d).
+BENFORD_MAD_LIMIT = 0.006
+
+
+def benford_first_digits(spark: SparkSession, root: str, exclude: tuple[str, ...] = ("atm_withdrawal",)) -> DataFrame:
+    t = latest(spark, root, "txn_log").where(
+        F.col("transaction_status_code").isin(*POSTED_TRANSACTION_STATUSES)
+        & F.col("transaction_type_code").isin(*CUSTOMER_INITIATED_TRANSACTION_TYPES)
+        & ~F.col("transaction_type_code").isin(*exclude)
+        & (F.col("transaction_amount") != 0)
+    )
+    digit = F.regexp_extract(plain_decimal(F.abs("transaction_amount"), 4), "([1-9])", 1).cast("int")
+    counts = t.groupBy(digit.alias("digit")).agg(F.count("*").alias("observed"))
+    digits = spark.range(1, 10).select(F.col("id").cast("int").alias("digit"))
+    everything = Window.partitionBy()
+    j = digits.join(counts, "digit", "left").withColumn("observed", F.coalesce("observed", F.lit(0)).cast("bigint"))
+    n = F.sum("observed").over(everything)
+    expected = F.log10(1 + 1 / F.col("digit"))
+    j = j.withColumn("_n", n).withColumn("expected_share", expected).withColumn(
+        "observed_share", F.when(F.col("_n") > 0, F.col("observed") / F.col("_n")))
+    j = j.withColumn("mad", F.avg(F.abs(F.col("observed_share") - F.col("expected_share"))).over(everything)).withColumn(
+        "chi_square",
+        F.sum((F.col("observed") - F.col("_n") * F.col("expected_share")) ** 2 / (F.col("_n") * F.col("expected_share"))).over(everything),
+    ).withColumn("conforms", F.col("mad") <= BENFORD_MAD_LIMIT)
+    return declared(
+        j,
+        "digit int, observed bigint, observed_share double, expected_share double, mad double, chi_square double, conforms boolean",
+    )
+
+
+# Counter ledger account per transaction type; every other type books against cash (1000).
+COUNTER_ACCOUNTS = {
+    "interest_accrual": "5000", "interest_posting": "5000",
+    "account_fee": "4100", "maintenance_fee": "4100", "card_issue_fee": "4100",
+    "fx_markup": "4300", "chargeback_adjustment": "1200", "write_off": "5200", "internal_reclass": "9000",
+}
+DEPOSITS_ACCOUNT = "2000"
+CASH_ACCOUNT = "1000"
+
+
+def post_journal(movements: DataFrame) -> DataFrame:
+    """Balanced two-leg postings of (source, id, type, amount, currency, day, account_id)."""
+    mapping = F.create_map(*[x for k, v in COUNTER_ACCOUNTS.items() for x in (F.lit(k), F.lit(v))])
+    counter = F.coalesce(mapping[F.col("type")], F.lit(CASH_ACCOUNT))
+    legs = movements.select(
+        "source", "id", "currency", "posting_date",
+        F.inline(F.array(
+            F.struct(F.lit(DEPOSITS_ACCOUNT).alias("gl_account_code"), (-F.col("amount")).alias("amount"),
+                     F.col("account_id").alias("account_id")),
+            F.struct(counter.alias("gl_account_code"), F.col("amount").alias("amount"),
+                     F.lit(None).cast("bigint").alias("account_id")),
+        )),
+    ).where(F.col("amount") != 0)
+    return legs.select(
+        "source", "id", "gl_account_code",
+        F.when(F.col("amount") > 0, "D").otherwise("C").alias("entry_side_code"),
+        F.col("amount").cast("decimal(18,4)").alias("amount"), "currency", "posting_date", "account_id",
+    )
+
+
+def journal_postings(spark: SparkSession, root: str) -> DataFrame:
+    t = latest(spark, root, "txn_log").where(F.col("transaction_status_code").isin(*POSTED_TRANSACTION_STATUSES)).select(
+        F.lit("transaction").alias("source"), F.col("transaction_id").alias("id"),
+        F.col("transaction_type_code").alias("type"), F.col("transaction_amount").alias("amount"),
+        F.col("transaction_currency_code").alias("currency"), F.to_date("booked_at").alias("posting_date"), "account_id")
+    p = latest(spark, root, "payment_log").where(F.col("payment_status_code").isin(*POSTED_PAYMENT_STATUSES)).select(
+        F.lit("payment").alias("source"), F.col("payment_id").alias("id"),
+        F.col("payment_type_code").alias("type"), signed_payment_amount().alias("amount"),
+        F.col("payment_currency_code").alias("currency"), F.to_date("booked_at").alias("posting_date"), "account_id")
+    out = post_journal(t.unionByName(p))
+    return declared(
+        out,
+        "source string, id bigint, gl_account_code string, entry_side_code string, amount decimal(18,4), "
+        "currency string, posting_date date, account_id bigint",
+    )
+
+
+# ---------------------------------------------------------------------------
+# Logins before transactions
+
+DIGITAL_CHANNELS = ("mobile_app", "web", "api")
+LOGIN_WINDOW_HOURS = 24
+DEVICE_MEMORY_DAYS = 90
+
+
+def successful_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return latest(spark, root, "session_log").where(F.col("login_outcome_code") == "success")
+
+
+def _primary_holder_facts(spark: SparkSession, root: str, txns: DataFrame) -> DataFrame:
+    h = holdings(spark, root, ("primary",)).select(F.col("account_id").alias("_acc"), "customer_id")
+    return txns.join(h, F.col("account_id") == F.col("_acc")).drop("_acc")
+
+
+def login_before_digital_transactions(spark: SparkSession, root: str) -> DataFrame:
+    t = latest(spark, root, "txn_log").where(
+        F.col("channel_code").isin(*DIGITAL_CHANNELS)
+        & F.col("transaction_type_code").isin(*CUSTOMER_INITIATED_TRANSACTION_TYPES)
+    ).select("transaction_id", "account_id", "booked_at")
+    facts = _primary_holder_facts(spark, root, t)
+    s = successful_sessions(spark, root).select("customer_id", "started_at", "login_session_id")
+    found = latest_within(facts, s, "customer_id", "booked_at", "started_at", "login_session_id", LOGIN_WINDOW_HOURS)
+    per_txn = found.groupBy("transaction_id").agg(F.bool_or(F.col("_event").isNotNull()).alias("_login"))
+    counted = t.select("transaction_id").join(per_txn, "transaction_id", "left")
+    out = counted.agg(
+        F.count("*").alias("transactions"), F.count_if(F.coalesce("_login", F.lit(False))).alias("with_login")
+    ).withColumn("share", F.when(F.col("transactions") > 0, F.col("with_login") / F.col("transactions")))
+    return declared(out, "transactions bigint, with_login bigint, share double")
+
+
+def device_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Share of transactions whose holder's latest login came from an unrecognised device."""
+    s = successful_sessions(spark, root)
+    memory = DEVICE_MEMORY_DAYS * 86_400_000_000
+    w = Window.partitionBy("customer_id", "device_fingerprint").orderBy(F.unix_micros("started_at")).rangeBetween(-memory, -1)
+    s = s.withColumn("_unrecognised", F.count("*").over(w) == 0).select(
+        "customer_id", "started_at", "login_session_id", "channel_code", "_unrecognised")
+    t = latest(spark, root, "txn_log").select("transaction_id", "account_id", "booked_at")
+    found = latest_within(_primary_holder_facts(spark, root, t), s, "customer_id", "booked_at", "started_at",
+                          "login_session_id", LOGIN_WINDOW_HOURS, ["channel_code", "_unrecognised"])
+    best = found.where(F.col("_event").isNotNull()).groupBy("transaction_id", "booked_at").agg(
+        F.max(F.struct(F.col("_event.at").alias("at"), (-F.col("_event.id")).alias("neg_id"),
+                       F.col("_event.channel_code").alias("channel_code"),
+                       F.col("_event._unrecognised").alias("unrecognised"))).alias("s"))
+    out = best.groupBy(F.trunc("booked_at", "month").alias("month"), F.col("s.channel_code").alias("channel_code")).agg(
+        F.count("*").alias("transactions"), F.count_if("s.unrecognised").alias("unrecognised"),
+    ).withColumn("share", F.col("unrecognised") / F.col("transactions"))
+    return declared(out, "month date, channel_code string, transactions bigint, unrecognised bigint, share double")
+
+
+# ---------------------------------------------------------------------------
+# Amortisation
+
+def amortise(loans: DataFrame) -> DataFrame:
+    """Level-payment instalment plans, exact to the cent; the last absorbs rounding.
+
+    m = annual rate / 12 and f = (1 + m)^n are built by decimal
+    multiplication (26 decimal places), never ``pow``; payment =
+    cents(P*m*f/(f-1)), or cents(P/n) at a zero rate.  Each month's interest
+    is cents(balance * m) on the opening balance.  Cents round half up.
+    """
+    m = (F.col("nominal_annual_rate").cast("decimal(38,30)") / F.lit(12)).cast("decimal(27,26)")
+    one_plus = (F.lit(1) + m).cast("decimal(28,26)")
+    f = F.aggregate(
+        F.sequence(F.lit(1), F.col("term_months").cast("int")),
+        F.lit(1).cast("decimal(29,26)"),
+        lambda acc, _: (acc * one_plus).cast("decimal(29,26)"),
+    )
+    p = F.col("principal_amount")
+    level = F.round((p.cast("decimal(20,4)") * m * (f / (f - 1)).cast("decimal(30,24)")), 2)
+    payment = F.when(F.col("nominal_annual_rate") == 0, F.round(p / F.col("term_months"), 2)).otherwise(level).cast("decimal(18,4)")
+    staged = loans.select("loan_id", "disbursed_date", p.alias("principal"), F.col("term_months").cast("int").alias("n"),
+                          m.alias("m"), payment.alias("payment"))
+    empty = F.array().cast("array<struct<k:int,interest:decimal(18,4),principal:decimal(18,4),balance:decimal(18,4)>>")
+    start = F.struct(F.col("principal").cast("decimal(18,4)").alias("balance"), empty.alias("rows"))
+
+    def step(acc, k):
+        bal = acc["balance"]
+        interest = F.round(bal * F.col("m"), 2).cast("decimal(18,4)")
+        part = F.when(k == F.col("n"), bal).otherwise(
+            F.least(F.round(F.col("payment") - interest, 2), bal)).cast("decimal(18,4)")
+        after = (bal - part).cast("decimal(18,4)")
+        row = F.struct(k.alias("k"), interest.alias("interest"), part.alias("principal"), after.alias("balance"))
+        return F.struct(after.alias("balance"), F.concat(acc["rows"], F.array(row)).alias("rows"))
+
+    plan = staged.select("loan_id", "disbursed_date", F.aggregate(F.sequence(F.lit(1), F.col("n")), start, step)["rows"].alias("rows"))
+    rows = plan.select("loan_id", "disbursed_date", F.inline("rows"))
+    return rows.select(
+        "loan_id", F.col("k").alias("installment_number"),
+        F.add_months("disbursed_date", F.col("k")).alias("due_date"),
+        (F.col("principal") + F.col("interest")).cast("decimal(18,4)").alias("due_amount"),
+        F.col("interest").alias("interest_amount"), F.col("principal").alias("principal_amount"),
+        F.col("balance").alias("balance_after"),
+    )
+
+
+def loan_amortisation_schedule(spark: SparkSession, root: str) -> DataFrame:
+    out = amortise(latest(spark, root, "loan_log").where(F.col("term_months") > 0))
+    return declared(
+        out,
+        "loan_id bigint, installment_number int, due_date date, due_amount decimal(18,4), interest_amount decimal(18,4), "
+        "principal_amount decimal(18,4), balance_after decimal(18,4)",
+    )
