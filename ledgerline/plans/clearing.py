@@ -18,6 +18,7 @@ from ledgerline.session import shared_dir
 from ledgerline.sources import clearing as clr
 from ledgerline.sources.extracts import read_table
 from ledgerline.sources.feeds import CLEARING_PREFIX, feed_files
+from ledgerline.streaming.clearing import land_clearing
 
 
 def verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -46,79 +47,11 @@ OUTCOME_SCHEMA = (
 )
 
 
-def land_clearing(spark: SparkSession, feed: DataFrame, lake: str, key: str) -> DataFrame:
-    """Land new clearing files into ``lake``; a content already landed lands nothing.
-
-    Writes detail records and trailers (with the header columns), the
-    quarantine (raw line, card reference tokenised), one sighting per path
-    with its outcome, and one ledger row per new file, the ledger last.
-    Returns this run's sightings with their record counts.
-    """
-    from ledgerline.sources.lake import LEDGER_SCHEMA, _read_or_empty
-    from pyspark.sql.types import StructType, StructField, StringType, TimestampType
-    sight_schema = StructType([
-        StructField("path", StringType()), StructField("content_sha256", StringType()),
-        StructField("outcome", StringType()), StructField("reason", StringType()),
-        StructField("seen_at", TimestampType()),
-    ])
-    earlier = _read_or_empty(spark, f"{lake}/clearing_sightings", sight_schema)
-    files = clr.clearing_files(feed.where(F.col("path").startswith(CLEARING_PREFIX)))
-    landed_before = earlier.where(F.col("outcome") == "new").select("content_sha256").distinct()
-    files = files.join(earlier.select("path").distinct(), "path", "left_anti")
-    v = clr.file_verdicts(files)
-    # A content landed in an earlier run is a duplicate now.
-    v = v.join(landed_before.withColumn("_seen", F.lit(True)), "content_sha256", "left").withColumn(
-        "outcome", F.when(F.col("_seen"), F.lit("duplicate_content")).otherwise(F.col("outcome"))
-    ).withColumn("reason", F.when(F.col("_seen"), F.lit(None).cast("string")).otherwise(F.col("reason"))).drop("_seen")
-    v = v.persist()
-    details = clr.detail_lines(v).persist()
-    records = clr.landed_records(details, key).drop("line")
-    records.write.mode("append").parquet(f"{lake}/clearing_records")
-    clr.trailers(v).write.mode("append").parquet(f"{lake}/clearing_trailers")
-    payloads = clr.tokenised_payloads(details, key)
-    refused = details.where(F.col("reason").isNotNull()).select("path", "line_number", "reason").join(
-        payloads, ["path", "line_number"], "left"
-    ).withColumnRenamed("payload", "raw_line")
-    refused.write.mode("append").parquet(f"{lake}/clearing_quarantine")
-    outcomes = file_outcomes(v, details)
-    outcomes.select("path", "content_sha256", "outcome", "reason", F.current_timestamp().alias("seen_at")).write.mode(
-        "append"
-    ).parquet(f"{lake}/clearing_sightings")
-    outcomes.where(F.col("outcome") == "new").select(
-        F.concat(F.lit("clearing-"), F.substring("content_sha256", 1, 16)).alias("batch_id"),
-        F.lit("clearing").alias("entity"),
-        F.to_date("modified_at").alias("ingest_date"),
-        F.col("records_read").alias("rows_read"),
-        F.col("records_landed").alias("rows_landed"),
-        F.col("records_quarantined").alias("rows_quarantined"),
-        F.lit(None).cast("timestamp").alias("watermark_from"),
-        F.lit(None).cast("timestamp").alias("watermark_to"),
-        F.lit("registered").alias("status"),
-        F.current_timestamp().alias("registered_at"),
-    ).select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(f"{lake}/ledger")
-    details.unpersist()
-    v.unpersist()
-    return outcomes
-
-
 def ingest_clearing_files(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Ingest the clearing files of the feed listing into a lake; one row per path."""
     lake = lake or f"{shared_dir(spark)}/lake-{uuid.uuid4().hex}"
-    land_clearing(spark, feed_files(spark, root, CLEARING_PREFIX), lake, token_key(spark))
-    sightings = spark.read.parquet(f"{lake}/clearing_sightings")
-    ledger = spark.read.parquet(f"{lake}/ledger")
-    counts = ledger.select(
-        F.col("batch_id"), "rows_read", "rows_landed", "rows_quarantined"
-    )
-    out = sightings.withColumn(
-        "batch_id",
-        F.when(F.col("outcome") == "new", F.concat(F.lit("clearing-"), F.substring("content_sha256", 1, 16))),
-    ).join(counts, "batch_id", "left").select(
-        "path", "content_sha256", "outcome", "reason",
-        F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("records_read"),
-        F.coalesce("rows_landed", F.lit(0)).cast("bigint").alias("records_landed"),
-        F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("records_quarantined"),
-    )
+    run = f"batch-{uuid.uuid4().hex}"
+    out = land_clearing(spark, feed_files(spark, root, CLEARING_PREFIX), lake, token_key(spark), run)
     return declared(out, OUTCOME_SCHEMA)
 
 
