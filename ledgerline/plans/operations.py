@@ -585,3 +585,15 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
         "blocks_promotion", (F.col("severity") == "error") & (F.col("passed") < F.col("checks"))
     )
     return out
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Refused records by source and reason: the core gate and the clearing records."""
+    from ledgerline.plans.clearing import landed_clearing
+    core = core_quarantine(spark, root)
+    _, details, _, _ = landed_clearing(spark, root)
+    clearing = details.where(F.col("reason").isNotNull()).select(
+        F.lit("clearing").alias("source"), F.col("path").alias("batch"), "reason",
+        F.lit(None).cast("string").alias("column_name"))
+    out = summarise_quarantine(core.unionByName(clearing))
+    return declared(out, "source string, reason string, column_name string, rows bigint, batches bigint")
