@@ -37,7 +37,14 @@ def fx_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fx_schedule(spark: SparkSession, root: str) -> DataFrame:
-    return publication_schedule(fx_rates(spark, root))
+    """Publication schedule of the landed daily rates.
+
+    The rate table is bounded by currencies x calendar days, not by the
+    facts, and a conversion reads it several times (the latest date, the
+    size check before broadcasting, the join), so it is kept in memory
+    instead of parsing the responses again each time.
+    """
+    return publication_schedule(fx_rates(spark, root).persist())
 
 
 def silver_loans(spark: SparkSession, root: str) -> DataFrame:
