@@ -3,3 +3,26 @@
 The functions here compose the operators into the published tables, checks
 and reports.  They return lazy DataFrames; nothing is collected.
 """
+
+from ledgerline.plans import coherence as _coherence
+from ledgerline.plans import silver as _silver
+
+# Job name -> (job, reference SQL stating what it returns).
+REFERENCE_SQL = {
+    "silver_loans": (_silver.silver_loans, _silver.LATEST_LOANS_SQL),
+    "silver_installments": (_silver.silver_installments, _silver.LATEST_INSTALLMENTS_SQL),
+    "silver_applications": (_silver.silver_applications, _silver.LATEST_APPLICATIONS_SQL),
+    "silver_login_sessions": (_silver.silver_login_sessions, _silver.LATEST_SESSIONS_TOKENISED_SQL),
+    "activity_outside_account_life": (_coherence.activity_outside_account_life,
+                                      _coherence.ACTIVITY_OUTSIDE_ACCOUNT_LIFE_SQL),
+    "card_use_outside_validity": (_coherence.card_use_outside_validity, _coherence.CARD_USE_OUTSIDE_VALIDITY_SQL),
+    "ownership_violations": (_coherence.ownership_violations, _coherence.OWNERSHIP_VIOLATIONS_SQL),
+    "balance_mismatches": (_coherence.balance_mismatches, _coherence.BALANCE_MISMATCHES_SQL),
+    "unbalanced_ledger": (_coherence.unbalanced_ledger, _coherence.UNBALANCED_LEDGER_SQL),
+    "unposted_movements": (_coherence.unposted_movements, _coherence.UNPOSTED_MOVEMENTS_SQL),
+    "schedule_violations": (_coherence.schedule_violations, _coherence.SCHEDULE_VIOLATIONS_SQL),
+    "unapproved_loans": (_coherence.unapproved_loans, _coherence.UNAPPROVED_LOANS_SQL),
+    "underage_holders": (_coherence.underage_holders, _coherence.UNDERAGE_HOLDERS_SQL),
+    "audit_time_violations": (_coherence.audit_time_violations, _coherence.AUDIT_TIME_VIOLATIONS_SQL),
+    "orphan_references": (_coherence.orphan_references, _coherence.ORPHAN_REFERENCES_SQL),
+}

@@ -14,14 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import (
+    CREDIT_PAYMENT_TYPES,
     POSTED_PAYMENT_STATUSES,
     POSTED_TRANSACTION_STATUSES,
     latest,
     signed_payment_amount,
 )
-from ledgerline.sources.extracts import EXTRACT_TABLES, read_table
+from ledgerline.sources.extracts import EXTRACT_TABLES, EXTRACTS, read_table
 
 
 def _problems(*pairs: tuple[str, F.Column]) -> F.Column:
@@ -267,3 +269,143 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
         parts.append(refs.join(keys, "missing_value", "left_anti"))
     out = reduce(DataFrame.unionByName, parts).distinct()
     return declared(out, "reference string, child_key bigint, missing_value bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the checks return.
+
+_POSTED_T = _sql.sql_list(POSTED_TRANSACTION_STATUSES)
+_POSTED_P = _sql.sql_list(POSTED_PAYMENT_STATUSES)
+_CREDIT_P = _sql.sql_list(CREDIT_PAYMENT_TYPES)
+
+ACTIVITY_OUTSIDE_ACCOUNT_LIFE_SQL = f"""
+WITH acc AS {_sql.latest('account_log', 'account_id')},
+ev AS (
+  SELECT 'transaction' AS source, transaction_id AS id, account_id, {_sql.utc_date('booked_at')} AS event_date
+  FROM {_sql.latest('txn_log', 'transaction_id')}
+  UNION ALL
+  SELECT 'payment', payment_id, account_id, {_sql.utc_date('initiated_at')} FROM {_sql.latest('payment_log', 'payment_id')}
+  UNION ALL
+  SELECT 'card', card_id, account_id, issued_date FROM {_sql.latest('card_log', 'card_id')}
+)
+SELECT ev.source, ev.id, ev.account_id, ev.event_date, acc.opened_date, acc.closed_date
+FROM ev JOIN acc ON ev.account_id = acc.account_id
+WHERE ev.event_date < acc.opened_date OR (acc.closed_date IS NOT NULL AND ev.event_date > acc.closed_date)
+"""
+
+CARD_USE_OUTSIDE_VALIDITY_SQL = f"""
+WITH t AS (SELECT transaction_id, card_id, {_sql.utc_date('booked_at')} AS booking_date
+           FROM {_sql.latest('txn_log', 'transaction_id')} WHERE card_id IS NOT NULL),
+c AS {_sql.latest('card_log', 'card_id')},
+j AS (SELECT t.*, c.card_id AS known, c.issued_date, c.expiry_date, c.card_status_code
+      FROM t LEFT JOIN c ON t.card_id = c.card_id)
+SELECT transaction_id, card_id, booking_date, 'unknown_card' FROM j WHERE known IS NULL
+UNION ALL SELECT transaction_id, card_id, booking_date, 'before_issue' FROM j WHERE known IS NOT NULL AND booking_date < issued_date
+UNION ALL SELECT transaction_id, card_id, booking_date, 'after_expiry' FROM j WHERE known IS NOT NULL AND booking_date >= expiry_date
+UNION ALL SELECT transaction_id, card_id, booking_date, 'never_activated' FROM j WHERE known IS NOT NULL AND card_status_code = 'issued'
+"""
+
+OWNERSHIP_VIOLATIONS_SQL = f"""
+WITH acc AS {_sql.latest('account_log', 'account_id')},
+h AS {_sql.latest('holder_log', 'account_holder_id')},
+agg AS (
+  SELECT a.account_id, sum(h.ownership_weight) AS weight_sum,
+         coalesce(bool_or(h.holder_role_code = 'primary'), false) AS has_primary
+  FROM acc a LEFT JOIN h ON a.account_id = h.account_id GROUP BY a.account_id
+)
+SELECT account_id, 'weights', weight_sum, has_primary FROM agg WHERE weight_sum IS NULL OR weight_sum <> 1
+UNION ALL SELECT account_id, 'no_primary', weight_sum, has_primary FROM agg WHERE NOT has_primary
+"""
+
+BALANCE_MISMATCHES_SQL = f"""
+WITH acc AS {_sql.latest('account_log', 'account_id')},
+mv AS (
+  SELECT account_id, transaction_amount AS amt FROM {_sql.latest('txn_log', 'transaction_id')}
+  WHERE transaction_status_code IN ({_POSTED_T})
+  UNION ALL
+  SELECT account_id, CASE WHEN payment_type_code IN ({_CREDIT_P}) THEN payment_amount ELSE -payment_amount END
+  FROM {_sql.latest('payment_log', 'payment_id')} WHERE payment_status_code IN ({_POSTED_P})
+),
+tot AS (SELECT account_id, sum(amt) AS s FROM mv GROUP BY account_id)
+SELECT a.account_id, a.current_balance_amount, coalesce(tot.s, 0), a.current_balance_amount - coalesce(tot.s, 0)
+FROM acc a LEFT JOIN tot ON a.account_id = tot.account_id
+WHERE a.current_balance_amount <> coalesce(tot.s, 0)
+"""
+
+UNBALANCED_LEDGER_SQL = f"""
+WITH e AS {_sql.latest('ledger_log', 'gl_entry_id')}
+SELECT 'posting_date', strftime(posting_date, '%Y-%m-%d'), entry_currency_code, sum(amount)
+FROM e GROUP BY ALL HAVING sum(amount) <> 0
+UNION ALL
+SELECT 'gl_transaction', CAST(gl_transaction_id AS VARCHAR), entry_currency_code, sum(amount)
+FROM e GROUP BY ALL HAVING sum(amount) <> 0
+"""
+
+UNPOSTED_MOVEMENTS_SQL = f"""
+WITH e AS {_sql.latest('ledger_log', 'gl_entry_id')},
+mv AS (
+  SELECT 'transaction' AS source, transaction_id AS id, account_id, transaction_amount AS amount
+  FROM {_sql.latest('txn_log', 'transaction_id')} WHERE transaction_status_code IN ({_POSTED_T})
+  UNION ALL
+  SELECT 'payment', payment_id, account_id, payment_amount
+  FROM {_sql.latest('payment_log', 'payment_id')} WHERE payment_status_code IN ({_POSTED_P})
+)
+SELECT * FROM mv
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.source_entity_code = mv.source AND e.source_entity_id = mv.id)
+"""
+
+SCHEDULE_VIOLATIONS_SQL = f"""
+WITH l AS {_sql.latest('loan_log', 'loan_id')},
+i AS {_sql.latest('installment_log', 'loan_installment_id')},
+agg AS (SELECT loan_id, bool_or(paid_amount > due_amount) AS overpaid, min(due_date) AS first_due,
+               count(*) AS n, sum(due_amount) AS total FROM i GROUP BY loan_id),
+j AS (SELECT l.loan_id, l.disbursed_date, l.term_months, l.principal_amount, l.nominal_annual_rate,
+             coalesce(agg.overpaid, false) AS overpaid, agg.first_due, coalesce(agg.n, 0) AS n,
+             coalesce(agg.total, 0) AS total
+      FROM l LEFT JOIN agg ON l.loan_id = agg.loan_id)
+SELECT loan_id, 'overpaid' FROM j WHERE overpaid
+UNION ALL SELECT loan_id, 'early_due' FROM j WHERE first_due < disbursed_date
+UNION ALL SELECT loan_id, 'count' FROM j WHERE n <> term_months
+UNION ALL SELECT loan_id, 'total' FROM j
+  WHERE total < principal_amount
+     OR total * 12 > principal_amount * (12 + nominal_annual_rate * term_months) + 12
+"""
+
+UNAPPROVED_LOANS_SQL = f"""
+WITH l AS {_sql.latest('loan_log', 'loan_id')},
+a AS {_sql.latest('application_log', 'loan_application_id')}
+SELECT l.loan_id, l.loan_application_id, 'not_approved', a.loan_application_status_code
+FROM l LEFT JOIN a ON l.loan_application_id = a.loan_application_id
+WHERE a.loan_application_status_code IS DISTINCT FROM 'approved'
+UNION ALL
+SELECT l.loan_id, l.loan_application_id, 'above_approved', a.loan_application_status_code
+FROM l JOIN a ON l.loan_application_id = a.loan_application_id
+WHERE l.principal_amount > a.approved_amount
+"""
+
+UNDERAGE_HOLDERS_SQL = f"""
+WITH c AS {_sql.latest('customer_log', 'customer_id')},
+f AS (SELECT h.customer_id, min(a.opened_date) AS first_opened_date
+      FROM {_sql.latest('holder_log', 'account_holder_id')} h
+      JOIN {_sql.latest('account_log', 'account_id')} a ON h.account_id = a.account_id
+      GROUP BY h.customer_id)
+SELECT c.customer_id, c.date_of_birth, f.first_opened_date
+FROM c JOIN f ON c.customer_id = f.customer_id
+WHERE f.first_opened_date < CAST(c.date_of_birth + INTERVAL 18 YEAR AS DATE)
+"""
+
+AUDIT_TIME_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}', {EXTRACTS[t].key}, updated_at, _batch_id, 'updated_before_created' FROM {t} "
+    f"WHERE updated_at < created_at\n"
+    f"UNION ALL\n"
+    f"SELECT '{t}', {EXTRACTS[t].key}, updated_at, _batch_id, 'future' FROM {t} "
+    f"WHERE created_at > _ingested_at OR updated_at > _ingested_at"
+    for t in EXTRACT_TABLES
+) + "\n)"
+
+ORPHAN_REFERENCES_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{child}.{col}', c.{EXTRACTS[child].key}, c.{col} FROM {child} c "
+    f"WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{EXTRACTS[parent].key} = c.{col})"
+    for child, col, parent in REFERENCES
+) + "\n)"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.tokens import token, token_key
 from ledgerline.operators.fx import convert, publication_schedule
 from ledgerline.operators.history import latest_state
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.sources.extracts import read_table
 from ledgerline.sources.feeds import feed_files
@@ -146,3 +147,33 @@ def silver_payments(spark: SparkSession, root: str) -> DataFrame:
 def signed_payment_amount(amount: str = "payment_amount", type_col: str = "payment_type_code"):
     """Payment amount signed by direction: credits positive, debits negative."""
     return F.when(F.col(type_col).isin(*CREDIT_PAYMENT_TYPES), F.col(amount)).otherwise(-F.col(amount))
+
+
+# Reference SQL (DuckDB) for the latest-state tables.
+
+LATEST_LOANS_SQL = f"""
+SELECT loan_id, loan_reference, loan_application_id, customer_id, loan_product_code, loan_status_code,
+       disbursed_date, maturity_date, written_off_date, principal_amount, loan_currency_code,
+       nominal_annual_rate, term_months, updated_at
+FROM {_sql.latest('loan_log', 'loan_id')}
+"""
+
+LATEST_INSTALLMENTS_SQL = f"""
+SELECT loan_installment_id, loan_id, installment_number, due_date, due_amount, paid_amount, paid_at,
+       installment_currency_code, updated_at
+FROM {_sql.latest('installment_log', 'loan_installment_id')}
+"""
+
+LATEST_APPLICATIONS_SQL = f"""
+SELECT loan_application_id, application_reference, customer_id, loan_product_code, loan_application_status_code,
+       risk_band_code, decision_reason_code, applied_at, decided_at, requested_amount, approved_amount,
+       application_currency_code, updated_at
+FROM {_sql.latest('application_log', 'loan_application_id')}
+"""
+
+LATEST_SESSIONS_TOKENISED_SQL = f"""
+SELECT login_session_id, customer_id, channel_code, login_outcome_code, started_at, ended_at,
+       {_sql.token('device_fingerprint')} AS device_token, {_sql.token('ip_address')} AS ip_token,
+       ip_country_code, updated_at
+FROM {_sql.latest('session_log', 'login_session_id')}
+"""
