@@ -5,6 +5,9 @@ and reports.  They return lazy DataFrames; nothing is collected.
 """
 
 from ledgerline.plans import coherence as _coherence
+from ledgerline.plans import history as _history
+from ledgerline.plans import operations as _ops
+from ledgerline.plans import quality as _quality
 from ledgerline.plans import silver as _silver
 
 # Job name -> (job, reference SQL stating what it returns).
@@ -25,4 +28,20 @@ REFERENCE_SQL = {
     "underage_holders": (_coherence.underage_holders, _coherence.UNDERAGE_HOLDERS_SQL),
     "audit_time_violations": (_coherence.audit_time_violations, _coherence.AUDIT_TIME_VIOLATIONS_SQL),
     "orphan_references": (_coherence.orphan_references, _coherence.ORPHAN_REFERENCES_SQL),
+    "duplicate_grain_check": (_quality.duplicate_grain_check, _quality.DUPLICATE_GRAINS_SQL),
+    "not_null_check": (_quality.not_null_check, _quality.NULL_FILLED_COLUMNS_SQL),
+    "reread_conflicts": (_quality.reread_conflicts, _quality.REREAD_CONFLICTS_SQL),
+    "min_rows_check": (_quality.min_rows_check, _quality.MIN_ROWS_SQL),
+    "account_balance_observations": (_history.account_balance_observations, _history.BALANCE_OBSERVATIONS_SQL),
+    "holder_history": (_history.holder_history, _history.HOLDER_VERSIONS_SQL),
+    "next_watermarks": (_ops.next_watermarks, _ops.WATERMARKS_SQL),
+    "incremental_extract": (_ops.incremental_extract, _ops.HELD_TRANSACTIONS_SQL),
+    "daily_control_totals": (_ops.daily_control_totals, _ops.CONTROL_TOTALS_SQL),
+    "ingest_statistics": (_ops.ingest_statistics, _ops.INGEST_STATISTICS_SQL),
+    "arrival_lateness": (_ops.arrival_lateness, _ops.ARRIVAL_LATENESS_SQL),
+    "booking_lag_profile": (_ops.booking_lag_profile, _ops.BOOKING_LAG_SQL),
+    "decision_lag_profile": (_ops.decision_lag_profile, _ops.DECISION_LAG_SQL),
+    "reread_streak_alerts": (_ops.reread_streak_alerts, _ops.REREAD_STREAKS_SQL),
+    "source_constraint_report": (_ops.source_constraint_report, _ops.SOURCE_CONSTRAINTS_SQL),
+    "table_digests": (_ops.table_digests, _ops.TABLE_DIGESTS_SQL),
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.checks import add_years_clamped, band_label, whole_years_between
 from ledgerline.functions.tokens import token, token_key
 from ledgerline.operators.history import dedup_rereads, end_of_time, scd2, start_of_time
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import silver_transactions
 from ledgerline.sources.extracts import DECLARED_COLUMNS, read_table
@@ -300,3 +301,28 @@ def publishable_customers(spark: SparkSession, root: str, as_of: str = "2026-06-
     return declared(
         out, "customer_id bigint, age_band string, tenure_band string, residence_country_code string"
     )
+
+
+# Reference SQL (DuckDB) for the observation facts and the holder history.
+
+BALANCE_OBSERVATIONS_SQL = """
+SELECT account_id, updated_at, current_balance_amount, currency_code, _batch_id FROM account_log
+QUALIFY row_number() OVER (PARTITION BY account_id, updated_at ORDER BY _batch_id) = 1 AND NOT is_deleted
+"""
+
+HOLDER_VERSIONS_SQL = """
+WITH o AS (SELECT * FROM holder_log
+           QUALIFY row_number() OVER (PARTITION BY account_holder_id, updated_at ORDER BY _batch_id) = 1),
+k AS (SELECT *, row_number() OVER w AS rn, lag(is_deleted) OVER w AS prev_del FROM o
+      WINDOW w AS (PARTITION BY account_holder_id ORDER BY updated_at)),
+kept AS (SELECT *, coalesce(lead(updated_at) OVER (PARTITION BY account_holder_id ORDER BY updated_at),
+                            TIMESTAMPTZ '9999-12-31 00:00:00+00') AS valid_to
+         FROM k WHERE rn = 1 OR is_deleted IS DISTINCT FROM prev_del OR NOT is_deleted),
+live AS (SELECT *, row_number() OVER (PARTITION BY account_holder_id ORDER BY updated_at) AS n
+         FROM kept WHERE NOT is_deleted)
+SELECT account_holder_id,
+       CASE WHEN n = 1 THEN TIMESTAMPTZ '1900-01-01 00:00:00+00' ELSE updated_at END,
+       valid_to, valid_to = TIMESTAMPTZ '9999-12-31 00:00:00+00',
+       account_id, customer_id, holder_role_code, ownership_weight
+FROM live
+"""

@@ -13,6 +13,7 @@ from ledgerline.functions.text import NULL_MARK, canonical_text
 from ledgerline.functions.tokens import token_key
 from ledgerline.operators.gate import schema_drift, validate
 from ledgerline.operators.fx import scalar
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import latest
 from ledgerline.session import shared_dir
@@ -597,3 +598,156 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("string").alias("column_name"))
     out = summarise_quarantine(core.unionByName(clearing))
     return declared(out, "source string, reason string, column_name string, rows bigint, batches bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the operations reports return.
+
+
+_ALL_BATCH_ROWS = "\nUNION ALL\n".join(f"SELECT _batch_id, updated_at FROM {t}" for t in EXTRACT_TABLES)
+
+WATERMARKS_SQL = f"""
+WITH b AS (
+  SELECT split_part(_batch_id, '-', 1) AS entity, _batch_id AS batch_id, count(*) AS rows, max(updated_at) AS mx
+  FROM ({_ALL_BATCH_ROWS}) GROUP BY ALL
+)
+SELECT entity, batch_id, rows,
+  max(mx) OVER (PARTITION BY entity ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  max(mx) OVER (PARTITION BY entity ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM b
+"""
+
+HELD_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, transaction_status_code, transaction_amount, booked_at, created_at, updated_at, is_deleted
+FROM {_sql.latest('txn_log', 'transaction_id', live=False)}
+"""
+
+
+def _control_totals_sql(t: str) -> str:
+    k = EXTRACTS[t].key
+    return f"""SELECT '{t}', r.day, r.rows_read, coalesce(c.inserts, 0), coalesce(c.updates, 0) FROM
+  (SELECT {_sql.utc_date('updated_at')} AS day, count(*) AS rows_read FROM {t} GROUP BY ALL) r
+  LEFT JOIN (
+    SELECT {_sql.utc_date('ch.updated_at')} AS day,
+           count(*) FILTER (WHERE ch.updated_at = f.first) AS inserts,
+           count(*) FILTER (WHERE ch.updated_at <> f.first) AS updates
+    FROM (SELECT DISTINCT {k}, updated_at FROM {t} WHERE {k} IS NOT NULL) ch
+    JOIN (SELECT {k}, min(updated_at) AS first FROM {t} WHERE {k} IS NOT NULL GROUP BY ALL) f ON ch.{k} = f.{k}
+    GROUP BY ALL
+  ) c ON r.day = c.day"""
+
+
+CONTROL_TOTALS_SQL = "\nUNION ALL\n".join(_control_totals_sql(t) for t in EXTRACT_TABLES)
+
+
+def _ingest_stats_sql(t: str) -> str:
+    k = EXTRACTS[t].key
+    return f"""SELECT split_part(_batch_id, '-', 1), {_sql.batch_date()}, count(DISTINCT _batch_id), count(*),
+  count(*) FILTER (WHERE reread), count(DISTINCT {k})
+FROM (SELECT *, _batch_id > min(_batch_id) OVER (PARTITION BY {k}, updated_at) AS reread FROM {t}) GROUP BY ALL"""
+
+
+INGEST_STATISTICS_SQL = "\nUNION ALL\n".join(_ingest_stats_sql(t) for t in EXTRACT_TABLES)
+
+ARRIVAL_LATENESS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _batch_id, updated_at) AS rn,
+         date_diff('day', {_sql.utc_date('booked_at')}, CAST({_sql.batch_date()} - INTERVAL 1 DAY AS DATE)) AS lag
+  FROM txn_log t
+  WHERE NOT EXISTS (SELECT 1 FROM txn_log i WHERE i.transaction_id = t.transaction_id
+                    AND {_sql.batch_date('i._batch_id')} = DATE '2025-01-01')
+)
+SELECT CASE WHEN rn > 1 THEN 'update' WHEN lag <= 0 THEN 'on_time' ELSE 'late' END,
+       CASE WHEN rn = 1 THEN lag END, count(*)
+FROM r GROUP BY ALL
+"""
+
+BOOKING_LAG_SQL = f"""
+WITH l AS (SELECT date_diff('day', {_sql.utc_date('booked_at')}, {_sql.utc_date('created_at')}) AS lag_days
+           FROM {_sql.latest('txn_log', 'transaction_id')}),
+c AS (SELECT lag_days, count(*) AS n FROM l WHERE lag_days <> 0 GROUP BY ALL)
+SELECT lag_days, n, n / sum(n) OVER (), sum(lag_days * n) OVER () / sum(n) OVER () FROM c
+"""
+
+DECISION_LAG_SQL = f"""
+WITH a AS {_sql.latest('application_log', 'loan_application_id')},
+d AS (SELECT {_sql.utc_date('applied_at')} AS ad,
+             date_diff('day', {_sql.utc_date('applied_at')}, {_sql.utc_date('decided_at')}) AS lag
+      FROM a WHERE decided_at IS NOT NULL),
+m AS (SELECT max({_sql.utc_date('applied_at')}) AS newest FROM a)
+SELECT 'all', min(lag), avg(lag), max(lag), count(*) FROM d
+UNION ALL
+SELECT 'uncensored', min(lag), avg(lag), max(lag), count(*) FROM d, m WHERE ad <= newest - 14
+"""
+
+
+def _streak_runs_sql(t: str) -> str:
+    k = EXTRACTS[t].key
+    return f"""SELECT split_part(_batch_id, '-', 1) AS entity, _batch_id AS batch_id, bool_and(reread) AS all_reread
+FROM (SELECT *, _batch_id > min(_batch_id) OVER (PARTITION BY {k}, updated_at) AS reread FROM {t}) GROUP BY ALL"""
+
+
+REREAD_STREAKS_SQL = f"""
+WITH runs AS ({" UNION ALL ".join(_streak_runs_sql(t) for t in EXTRACT_TABLES)}),
+g AS (SELECT *, row_number() OVER (PARTITION BY entity ORDER BY batch_id)
+               - row_number() OVER (PARTITION BY entity, all_reread ORDER BY batch_id) AS grp FROM runs)
+SELECT entity, min(batch_id), max(batch_id), count(*) FROM g WHERE all_reread
+GROUP BY entity, grp HAVING count(*) > 7
+"""
+
+
+def _rules_sql(table: str, rules: list[tuple[str, str]]) -> str:
+    k = EXTRACTS[table].key
+    failed = ", ".join(f"CASE WHEN NOT ({cond}) THEN '{name}' END" for name, cond in rules)
+    return (f"SELECT DISTINCT '{table}', {k}, updated_at, _batch_id, list_sort(list_filter([{failed}], lambda x: x IS NOT NULL)) AS f "
+            f"FROM {table} WHERE len(list_filter([{failed}], lambda x: x IS NOT NULL)) > 0")
+
+
+SOURCE_CONSTRAINTS_SQL = "\nUNION ALL\n".join([
+    _rules_sql("txn_log", [
+        ("amount_nonzero", "transaction_amount <> 0"),
+        ("reversal_not_self", "reversal_of_transaction_id <> transaction_id"),
+        ("single_counterparty", "NOT (card_id IS NOT NULL AND agent_location_id IS NOT NULL)"),
+        ("presentment_with_card", "(card_id IS NULL) = (is_card_present IS NULL)"),
+        ("outcome_domain", f"authorisation_outcome_code IN ({_sql.sql_list(AUTHORISATION_OUTCOMES)})"),
+    ]),
+    _rules_sql("card_log", [
+        ("bin_format", "regexp_full_match(card_bin, '[0-9]{6}')"),
+        ("last_four_format", "regexp_full_match(card_last_four, '[0-9]{4}')"),
+        ("reference_format", "regexp_full_match(card_reference, '[A-Z]{2}[0-9]{10}')"),
+        ("status_domain", f"card_status_code IN ({_sql.sql_list(CARD_STATUSES)})"),
+        ("expiry_after_issue", "expiry_date > issued_date"),
+    ]),
+    _rules_sql("account_log", [
+        ("closed_after_opened", "closed_date >= opened_date"),
+        ("overdraft_non_negative", "overdraft_limit_amount >= 0"),
+        ("iban_format", "regexp_full_match(iban, '[A-Z]{2}[0-9A-Z]{13,32}')"),
+    ]),
+    _rules_sql("holder_log", [("weight_range", "ownership_weight > 0 AND ownership_weight <= 1")]),
+    _rules_sql("customer_log", [("kyc_domain", f"kyc_status_code IN ({_sql.sql_list(KYC_STATUSES)})")]),
+])
+
+
+def _text_sql(column: str, dtype: str) -> str:
+    if dtype.startswith("decimal") or dtype in ("bigint", "int", "smallint", "boolean", "string"):
+        return f"CAST({column} AS VARCHAR)"
+    if dtype == "timestamp":
+        return f"strftime(timezone('UTC', {column}), '%Y-%m-%d %H:%M:%S.%f')"
+    if dtype == "date":
+        return f"strftime({column}, '%Y-%m-%d')"
+    if dtype == "binary":
+        return f"lower(hex({column}))"
+    raise ValueError(dtype)
+
+
+def _digest_sql(table: str, columns) -> str:
+    text = " || '|' || ".join(f"coalesce({_text_sql(c, declared_type(c))}, '\\N')" for c in columns)
+    return (f"SELECT '{table}', count(*), coalesce(sum(('0x' || substr(h, 1, 8))::UBIGINT), 0)::DECIMAL(38,0), "
+            f"coalesce(sum(('0x' || substr(h, 9, 8))::UBIGINT), 0)::DECIMAL(38,0) FROM (SELECT md5({text}) AS h FROM {table})")
+
+
+TABLE_DIGESTS_SQL = "\nUNION ALL\n".join(
+    [_digest_sql(t, list(DECLARED_COLUMNS[t]) + ["created_at", "updated_at", "is_deleted", "_batch_id", "_ingested_at"])
+     for t in EXTRACT_TABLES]
+    + [_digest_sql("feed_files", ["path", "modified_at", "length", "content"])]
+)

@@ -17,7 +17,7 @@ from ledgerline.plans.history import ACCOUNT_MEASURES, _tracked, account_version
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import silver_payments, silver_transactions
 from ledgerline.sources.extracts import (
-    EXTRACT_TABLES, EXTRACTS, FEED_FILES_FILLED, read_table, read_table_or_none,
+    AUDIT_COLUMNS, DECLARED_COLUMNS, EXTRACT_TABLES, EXTRACTS, FEED_FILES_FILLED, read_table, read_table_or_none,
 )
 from ledgerline.sources.lake import landed_and_refused
 
@@ -282,3 +282,43 @@ def flag_split_check(spark: SparkSession, root: str, floors: dict | None = None)
         reduce(DataFrame.unionByName, parts),
         "source string, column_name string, nulls bigint, trues bigint, falses bigint, passed boolean",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the checks return.
+
+DUPLICATE_GRAINS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}', {EXTRACTS[t].key}, _batch_id, count(*) FROM {t} GROUP BY ALL HAVING count(*) > 1"
+    for t in EXTRACT_TABLES
+)
+
+
+def _null_columns_sql(table: str, key: str, columns: list[str], filled: set[str], log: bool) -> str:
+    names = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in columns if c in filled)
+    stamp = "updated_at, _batch_id" if log else "CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT DISTINCT '{table}', CAST({key} AS VARCHAR), {stamp}, "
+        f"list_filter([{names}], lambda x: x IS NOT NULL) AS nulls FROM {table} "
+        f"WHERE len(list_filter([{names}], lambda x: x IS NOT NULL)) > 0"
+    )
+
+
+NULL_FILLED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    [_null_columns_sql(t, EXTRACTS[t].key, list(DECLARED_COLUMNS[t]) + list(AUDIT_COLUMNS), set(EXTRACTS[t].filled), True)
+     for t in EXTRACT_TABLES]
+    + [_null_columns_sql("feed_files", "path", ["path", "modified_at", "length", "content"], set(FEED_FILES_FILLED), False)]
+)
+
+REREAD_CONFLICTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}', s.{EXTRACTS[t].key}, s.updated_at, s.states, b.batches FROM
+  (SELECT {EXTRACTS[t].key}, updated_at, count(*) AS states FROM
+     (SELECT DISTINCT * EXCLUDE (_batch_id, _ingested_at) FROM {t}) GROUP BY ALL HAVING count(*) >= 2) s
+  JOIN (SELECT {EXTRACTS[t].key}, updated_at, count(DISTINCT _batch_id) AS batches FROM {t} GROUP BY ALL) b
+  ON s.{EXTRACTS[t].key} = b.{EXTRACTS[t].key} AND s.updated_at = b.updated_at"""
+    for t in EXTRACT_TABLES
+)
+
+MIN_ROWS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, 1 AS minimum FROM {t}"
+    for t in EXTRACT_TABLES + ("feed_files",)
+) + "\n) WHERE row_count < minimum"
