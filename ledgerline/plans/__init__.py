@@ -6,8 +6,10 @@ and reports.  They return lazy DataFrames; nothing is collected.
 
 from ledgerline.plans import coherence as _coherence
 from ledgerline.plans import history as _history
+from ledgerline.plans import marts as _marts
 from ledgerline.plans import operations as _ops
 from ledgerline.plans import quality as _quality
+from ledgerline.plans import rates as _rates
 from ledgerline.plans import silver as _silver
 
 # Job name -> (job, reference SQL stating what it returns).
@@ -44,4 +46,27 @@ REFERENCE_SQL = {
     "reread_streak_alerts": (_ops.reread_streak_alerts, _ops.REREAD_STREAKS_SQL),
     "source_constraint_report": (_ops.source_constraint_report, _ops.SOURCE_CONSTRAINTS_SQL),
     "table_digests": (_ops.table_digests, _ops.TABLE_DIGESTS_SQL),
+    "ingest_fx_rates": (_rates.ingest_fx_rates, _rates.LANDED_RATES_SQL),
+    "fx_publication_schedule": (_rates.fx_publication_schedule, _rates.PUBLICATIONS_SQL),
+    "daily_fx_rates": (_rates.daily_fx_rates, _rates.RATE_PER_DAY_SQL),
+    "silver_transactions": (_silver.silver_transactions, _silver.CONVERTED_TRANSACTIONS_SQL),
+    "silver_payments": (_silver.silver_payments, _silver.CONVERTED_PAYMENTS_SQL),
+    "monthly_eur_volume": (_marts.monthly_eur_volume, _marts.MONTHLY_EUR_VOLUME_SQL),
+    "gl_integrity_daily": (_marts.gl_integrity_daily, _marts.GL_INTEGRITY_SQL),
+    "underwriting_approvals": (_marts.underwriting_approvals, _marts.UNDERWRITING_SQL),
+    "loan_lifecycle": (_marts.loan_lifecycle, _marts.LOAN_LIFECYCLE_SQL),
+    "vintage_default_rates": (_marts.vintage_default_rates, _marts.VINTAGE_DEFAULTS_SQL),
+    "account_balance_daily": (_marts.account_balance_daily, _marts.ACCOUNT_BALANCES_SQL),
+    "deposit_balances_month_end": (_marts.deposit_balances_month_end, _marts.DEPOSIT_MONTH_END_SQL),
+    "loan_balance_daily": (_marts.loan_balance_daily, _marts.LOAN_BALANCES_SQL),
+    "interest_income": (_marts.interest_income, _marts.INTEREST_INCOME_SQL),
+    "journal_postings": (_marts.journal_postings, _marts.JOURNAL_POSTINGS_SQL),
+    "benford_first_digits": (_marts.benford_first_digits, _marts.BENFORD_SQL),
+    "account_activity_growth": (_marts.account_activity_growth, _marts.ACTIVITY_GROWTH_SQL),
+    "cohort_retention": (_marts.cohort_retention, _marts.COHORT_RETENTION_SQL),
+    "fee_revenue_per_customer": (_marts.fee_revenue_per_customer, _marts.FEE_REVENUE_SQL),
+    "structuring_candidates": (_marts.structuring_candidates, _marts.STRUCTURING_SQL),
+    "cross_border_payments": (_marts.cross_border_payments, _marts.CROSS_BORDER_SQL),
+    "login_before_digital_transactions": (_marts.login_before_digital_transactions, _marts.LOGIN_BEFORE_DIGITAL_SQL),
+    "device_risk": (_marts.device_risk, _marts.DEVICE_RISK_SQL),
 }

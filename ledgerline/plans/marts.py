@@ -13,9 +13,11 @@ from ledgerline.operators.balances import date_spine, month_end_spine, running_t
 from ledgerline.operators.joins import latest_within
 from ledgerline.plans.coherence import holdings
 from ledgerline.plans.rates import daily_fx_rates
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import (
-    CUSTOMER_INITIATED_TRANSACTION_TYPES, POSTED_PAYMENT_STATUSES, POSTED_TRANSACTION_STATUSES,
+    CONVERTED_PAYMENTS_CTE, CONVERTED_TRANSACTIONS_CTE, CREDIT_PAYMENT_TYPES, CUSTOMER_INITIATED_TRANSACTION_TYPES,
+    POSTED_PAYMENT_STATUSES, POSTED_TRANSACTION_STATUSES,
     SCHEME_PAYMENT_TYPES, latest,
     signed_payment_amount, silver_payments, silver_transactions,
 )
@@ -624,3 +626,277 @@ def loan_amortisation_schedule(spark: SparkSession, root: str) -> DataFrame:
         "loan_id bigint, installment_number int, due_date date, due_amount decimal(18,4), interest_amount decimal(18,4), "
         "principal_amount decimal(18,4), balance_after decimal(18,4)",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the marts return.
+
+
+_POSTED_T = _sql.sql_list(POSTED_TRANSACTION_STATUSES)
+
+MONTHLY_EUR_VOLUME_SQL = CONVERTED_TRANSACTIONS_CTE + f"""
+SELECT {_sql.utc_month('booked_at')}, transaction_currency_code, count(*), sum(transaction_amount), sum(amount_eur),
+       count(*) FILTER (WHERE is_fx_carried), count(*) FILTER (WHERE is_fx_missing),
+       count(*) FILTER (WHERE is_fx_provisional)
+FROM silver_txn WHERE transaction_status_code IN ({_POSTED_T}) GROUP BY ALL
+"""
+
+GL_INTEGRITY_SQL = f"""
+SELECT posting_date, entry_currency_code,
+       coalesce(sum(amount) FILTER (WHERE amount > 0), 0), coalesce(sum(-amount) FILTER (WHERE amount < 0), 0), count(*),
+       coalesce(sum(amount) FILTER (WHERE amount > 0), 0) = coalesce(sum(-amount) FILTER (WHERE amount < 0), 0)
+FROM {_sql.latest('ledger_log', 'gl_entry_id')} GROUP BY ALL
+"""
+
+UNDERWRITING_SQL = f"""
+WITH a AS {_sql.latest('application_log', 'loan_application_id')},
+m AS (SELECT *, CASE WHEN loan_application_status_code IN ('approved', 'rejected') THEN {_sql.utc_month('decided_at')}
+                     WHEN loan_application_status_code IN ('withdrawn', 'expired') THEN {_sql.utc_month('updated_at')} END AS month
+      FROM a)
+SELECT month, risk_band_code,
+       count(*) FILTER (WHERE loan_application_status_code = 'approved') AS ap,
+       count(*) FILTER (WHERE loan_application_status_code = 'rejected') AS rj,
+       count(*) FILTER (WHERE loan_application_status_code IN ('withdrawn', 'expired')),
+       CASE WHEN ap + rj > 0 THEN ap / (ap + rj) END
+FROM m WHERE month IS NOT NULL GROUP BY ALL
+"""
+
+LOAN_LIFECYCLE_SQL = f"""
+WITH a AS {_sql.latest('application_log', 'loan_application_id')},
+l AS (SELECT loan_application_id, arg_min(loan_id, loan_id) AS loan_id FROM {_sql.latest('loan_log', 'loan_id')} GROUP BY 1),
+ld AS {_sql.latest('loan_log', 'loan_id')},
+p AS (SELECT loan_id, min(paid_at) AS first_paid FROM {_sql.latest('installment_log', 'loan_installment_id')}
+      WHERE paid_amount > 0 GROUP BY 1)
+SELECT a.loan_application_id, l.loan_id,
+       date_diff('day', {_sql.utc_date('a.applied_at')}, {_sql.utc_date('a.decided_at')}),
+       date_diff('day', {_sql.utc_date('a.applied_at')}, ld.disbursed_date),
+       date_diff('day', ld.disbursed_date, {_sql.utc_date('p.first_paid')})
+FROM a LEFT JOIN l ON a.loan_application_id = l.loan_application_id
+LEFT JOIN ld ON l.loan_id = ld.loan_id LEFT JOIN p ON l.loan_id = p.loan_id
+"""
+
+VINTAGE_DEFAULTS_SQL = f"""
+WITH l AS (SELECT * FROM {_sql.latest('loan_log', 'loan_id')} WHERE disbursed_date <= DATE '2025-06-30'),
+miss AS (SELECT loan_id, min(CAST(due_date + INTERVAL 90 DAY AS DATE)) AS d90
+         FROM {_sql.latest('installment_log', 'loan_installment_id')}
+         WHERE CAST(due_date + INTERVAL 90 DAY AS DATE) <= DATE '2026-06-30'
+           AND (paid_at IS NULL OR {_sql.utc_date('paid_at')} > CAST(due_date + INTERVAL 90 DAY AS DATE)
+                OR paid_amount < due_amount)
+         GROUP BY 1),
+a AS {_sql.latest('application_log', 'loan_application_id')}
+SELECT CAST(date_trunc('month', l.disbursed_date) AS DATE), a.risk_band_code, count(*) AS n,
+       count(*) FILTER (WHERE least(l.written_off_date, miss.d90) <= CAST(l.disbursed_date + INTERVAL 12 MONTH AS DATE)) AS d,
+       d / n
+FROM l LEFT JOIN miss ON l.loan_id = miss.loan_id LEFT JOIN a ON l.loan_application_id = a.loan_application_id
+GROUP BY ALL
+"""
+
+_ACCOUNT_MOVEMENTS_CTE = f"""
+mv AS (
+  SELECT account_id, {_sql.utc_date('booked_at')} AS day, transaction_amount AS amount
+  FROM {_sql.latest('txn_log', 'transaction_id')} WHERE transaction_status_code IN ({_POSTED_T})
+  UNION ALL
+  SELECT account_id, {_sql.utc_date('booked_at')},
+         CASE WHEN payment_type_code IN ({_sql.sql_list(CREDIT_PAYMENT_TYPES)}) THEN payment_amount ELSE -payment_amount END
+  FROM {_sql.latest('payment_log', 'payment_id')} WHERE payment_status_code IN ({_sql.sql_list(POSTED_PAYMENT_STATUSES)})
+),
+acc AS {_sql.latest('account_log', 'account_id')},
+days AS (
+  SELECT account_id, CAST(unnest(generate_series(greatest(opened_date, DATE '2025-01-01'),
+         least(coalesce(closed_date, DATE '2026-06-30'), DATE '2026-06-30'), INTERVAL 1 DAY)) AS DATE) AS balance_date
+  FROM acc
+),
+daily AS (SELECT account_id, day, sum(amount) AS amt FROM mv GROUP BY ALL),
+balances AS (
+  SELECT d.account_id, d.balance_date,
+         (SELECT coalesce(sum(amt), 0) FROM daily WHERE daily.account_id = d.account_id AND daily.day <= d.balance_date)
+           AS balance
+  FROM days d
+)"""
+
+ACCOUNT_BALANCES_SQL = f"WITH {_ACCOUNT_MOVEMENTS_CTE}\nSELECT * FROM balances"
+
+DEPOSIT_MONTH_END_SQL = f"""
+WITH {_ACCOUNT_MOVEMENTS_CTE}
+SELECT b.balance_date, a.currency_code, a.account_type_code, sum(b.balance), count(*)
+FROM balances b JOIN acc a ON a.account_id = b.account_id
+WHERE b.balance_date = last_day(b.balance_date)
+  AND a.account_type_code IN ({_sql.sql_list(DEPOSIT_ACCOUNT_TYPES)})
+GROUP BY ALL
+"""
+
+_LOAN_BALANCES_CTE = f"""
+l AS {_sql.latest('loan_log', 'loan_id')},
+paid AS (SELECT loan_id, {_sql.utc_date('paid_at')} AS day, sum(paid_amount) AS amt
+         FROM {_sql.latest('installment_log', 'loan_installment_id')} WHERE paid_at IS NOT NULL GROUP BY ALL),
+ldays AS (SELECT loan_id, principal_amount, CAST(unnest(generate_series(disbursed_date,
+            least(maturity_date, DATE '2026-06-30'), INTERVAL 1 DAY)) AS DATE) AS balance_date FROM l),
+loan_balances AS (
+  SELECT d.loan_id, d.balance_date,
+         greatest(d.principal_amount - (SELECT coalesce(sum(amt), 0) FROM paid p
+                                        WHERE p.loan_id = d.loan_id AND p.day <= d.balance_date), 0) AS outstanding
+  FROM ldays d
+)"""
+
+LOAN_BALANCES_SQL = f"WITH {_LOAN_BALANCES_CTE}\nSELECT * FROM loan_balances"
+
+INTEREST_INCOME_SQL = f"""
+WITH {_LOAN_BALANCES_CTE},
+acc AS (
+  SELECT b.balance_date, l.loan_product_code, CAST(date_trunc('month', l.disbursed_date) AS DATE) AS vintage,
+         b.outstanding, CAST(b.outstanding * l.nominal_annual_rate * day(b.balance_date) AS DECIMAL(38,12)) AS x
+  FROM loan_balances b JOIN l ON l.loan_id = b.loan_id
+  WHERE b.balance_date = last_day(b.balance_date)
+)
+SELECT CAST(date_trunc('month', balance_date) AS DATE), loan_product_code, vintage, count(*), sum(outstanding),
+       sum(CAST(CAST(CASE WHEN x < 0 THEN -1 ELSE 1 END * ((2 * abs(CAST(x * 1000000000000 AS HUGEINT)) + 36500000000)
+                 // (2 * 36500000000)) AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(28,4)))
+FROM acc GROUP BY ALL
+"""
+
+JOURNAL_POSTINGS_SQL = f"""
+WITH mv AS (
+  SELECT 'transaction' AS source, transaction_id AS id, transaction_type_code AS type, transaction_amount AS amount,
+         transaction_currency_code AS currency, {_sql.utc_date('booked_at')} AS posting_date, account_id
+  FROM {_sql.latest('txn_log', 'transaction_id')} WHERE transaction_status_code IN ({_POSTED_T})
+  UNION ALL
+  SELECT 'payment', payment_id, payment_type_code,
+         CASE WHEN payment_type_code IN ({_sql.sql_list(CREDIT_PAYMENT_TYPES)}) THEN payment_amount ELSE -payment_amount END,
+         payment_currency_code, {_sql.utc_date('booked_at')}, account_id
+  FROM {_sql.latest('payment_log', 'payment_id')} WHERE payment_status_code IN ({_sql.sql_list(POSTED_PAYMENT_STATUSES)})
+),
+legs AS (
+  SELECT source, id, '2000' AS gl, -amount AS amount, currency, posting_date, account_id FROM mv
+  UNION ALL
+  SELECT source, id, CASE
+      WHEN type IN ('interest_accrual', 'interest_posting') THEN '5000'
+      WHEN type IN ('account_fee', 'maintenance_fee', 'card_issue_fee') THEN '4100'
+      WHEN type = 'fx_markup' THEN '4300' WHEN type = 'chargeback_adjustment' THEN '1200'
+      WHEN type = 'write_off' THEN '5200' WHEN type = 'internal_reclass' THEN '9000' ELSE '1000' END,
+    amount, currency, posting_date, NULL FROM mv
+)
+SELECT source, id, gl, CASE WHEN amount > 0 THEN 'D' ELSE 'C' END, amount, currency, posting_date, account_id
+FROM legs WHERE amount <> 0
+"""
+
+_BENFORD_TYPES = _sql.sql_list(t for t in CUSTOMER_INITIATED_TRANSACTION_TYPES if t != "atm_withdrawal")
+
+BENFORD_SQL = f"""
+WITH t AS (SELECT CAST(regexp_extract(CAST(abs(transaction_amount) AS VARCHAR), '[1-9]') AS INTEGER) AS digit
+           FROM {_sql.latest('txn_log', 'transaction_id')}
+           WHERE transaction_status_code IN ({_POSTED_T}) AND transaction_type_code IN ({_BENFORD_TYPES})
+             AND transaction_amount <> 0),
+c AS (SELECT d.digit, coalesce(count(t.digit), 0) AS observed
+      FROM (SELECT unnest(range(1, 10)) AS digit) d LEFT JOIN t ON t.digit = d.digit GROUP BY d.digit),
+s AS (SELECT digit, observed, sum(observed) OVER () AS n, log10(1 + 1 / digit) AS expected FROM c)
+SELECT digit, observed, observed / n, expected,
+       avg(abs(observed / n - expected)) OVER (), sum((observed - n * expected) ^ 2 / (n * expected)) OVER (),
+       avg(abs(observed / n - expected)) OVER () <= 0.006
+FROM s
+"""
+
+_ACTIVE_ACCOUNTS_CTE = f"""
+moved AS (
+  SELECT DISTINCT account_id, {_sql.utc_month('booked_at')} AS month FROM {_sql.latest('txn_log', 'transaction_id')}
+  WHERE transaction_status_code IN ({_POSTED_T}) AND transaction_type_code IN ({_sql.sql_list(CUSTOMER_INITIATED_TRANSACTION_TYPES)})
+  UNION
+  SELECT DISTINCT account_id, {_sql.utc_month('booked_at')} FROM {_sql.latest('payment_log', 'payment_id')}
+  WHERE payment_status_code IN ({_sql.sql_list(POSTED_PAYMENT_STATUSES)})
+    AND payment_type_code NOT IN ({_sql.sql_list(SCHEME_PAYMENT_TYPES)}) AND booked_at IS NOT NULL
+),
+active AS (
+  SELECT m.month, a.account_id, a.country_code, a.account_type_code
+  FROM moved m JOIN {_sql.latest('account_log', 'account_id')} a ON a.account_id = m.account_id
+  WHERE a.opened_date <= last_day(m.month) AND (a.closed_date IS NULL OR a.closed_date >= m.month)
+    AND m.month >= DATE '2025-01-01' AND last_day(m.month) <= DATE '2026-06-30'
+),
+holders AS (SELECT * FROM {_sql.latest('holder_log', 'account_holder_id')}),
+active_customers AS (
+  SELECT DISTINCT a.month, h.customer_id FROM active a JOIN holders h ON h.account_id = a.account_id
+  WHERE h.holder_role_code IN ('primary', 'joint')
+)"""
+
+ACTIVITY_GROWTH_SQL = f"""
+WITH {_ACTIVE_ACCOUNTS_CTE},
+c AS (SELECT month, country_code, account_type_code, count(DISTINCT account_id) AS n FROM active GROUP BY ALL)
+SELECT c.month, c.country_code, c.account_type_code, c.n,
+       CASE WHEN coalesce(p.n, 0) = 0 THEN NULL ELSE (c.n - p.n) / p.n END
+FROM c LEFT JOIN c p ON p.country_code = c.country_code AND p.account_type_code = c.account_type_code
+  AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {_ACTIVE_ACCOUNTS_CTE},
+cust AS (SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort
+         FROM {_sql.latest('customer_log', 'customer_id')}
+         WHERE signup_date >= DATE '2025-01-01' AND signup_date <= DATE '2026-06-30'),
+sizes AS (SELECT cohort, count(*) AS size FROM cust GROUP BY ALL),
+grid AS (SELECT cohort, size, unnest(range(0, 13)) AS k FROM sizes),
+hits AS (SELECT c.cohort, date_diff('month', c.cohort, a.month) AS k, count(DISTINCT c.customer_id) AS n
+         FROM cust c JOIN active_customers a ON a.customer_id = c.customer_id GROUP BY ALL)
+SELECT g.cohort, g.k, g.size, coalesce(h.n, 0), coalesce(h.n, 0) / g.size
+FROM grid g LEFT JOIN hits h ON h.cohort = g.cohort AND h.k = g.k
+WHERE CAST(g.cohort + to_months(CAST(g.k AS INTEGER)) AS DATE) <= DATE '2026-06-30'
+"""
+
+FEE_REVENUE_SQL = CONVERTED_TRANSACTIONS_CTE.replace("WITH ", "WITH " + _ACTIVE_ACCOUNTS_CTE + ",\n", 1) + f"""
+, months AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+fees AS (SELECT {_sql.utc_month('booked_at')} AS month, sum(-amount_eur) AS fee,
+                count(*) FILTER (WHERE amount_eur IS NULL) AS unconverted
+         FROM silver_txn WHERE transaction_type_code IN ('account_fee', 'maintenance_fee', 'card_issue_fee')
+           AND transaction_status_code IN ({_POSTED_T}) GROUP BY ALL),
+act AS (SELECT month, count(*) AS n FROM active_customers GROUP BY ALL)
+SELECT m.month, coalesce(f.fee, 0), coalesce(a.n, 0),
+       CASE WHEN coalesce(a.n, 0) > 0 THEN CAST(coalesce(f.fee, 0) AS DOUBLE) / a.n END, coalesce(f.unconverted, 0)
+FROM months m LEFT JOIN fees f ON f.month = m.month LEFT JOIN act a ON a.month = m.month
+"""
+
+STRUCTURING_SQL = CONVERTED_TRANSACTIONS_CTE + f"""
+, dep AS (SELECT account_id, {_sql.utc_date('booked_at')} AS day, amount_eur FROM silver_txn
+          WHERE transaction_type_code = 'agent_deposit' AND transaction_status_code IN ({_POSTED_T})
+            AND amount_eur IS NOT NULL AND amount_eur < 10000),
+prim AS (SELECT account_id, customer_id FROM {_sql.latest('holder_log', 'account_holder_id')} WHERE holder_role_code = 'primary'),
+per AS (SELECT p.customer_id, d.day, d.amount_eur FROM dep d JOIN prim p ON p.account_id = d.account_id),
+ends AS (SELECT DISTINCT customer_id, CAST(unnest(generate_series(day, day + INTERVAL 6 DAY, INTERVAL 1 DAY)) AS DATE) AS window_end FROM per)
+SELECT e.customer_id, e.window_end, count(*), sum(p.amount_eur)
+FROM ends e JOIN per p ON p.customer_id = e.customer_id AND p.day BETWEEN e.window_end - 6 AND e.window_end
+GROUP BY ALL HAVING count(*) >= 3 AND sum(p.amount_eur) >= 10000
+"""
+
+CROSS_BORDER_SQL = CONVERTED_PAYMENTS_CTE + f"""
+SELECT {_sql.utc_month('p.initiated_at')}, a.country_code, p.counterparty_country_code,
+       p.payment_scheme_code IN ({_sql.sql_list(SEPA_SCHEMES)}), count(*) AS n,
+       count(*) FILTER (WHERE p.payment_status_code IN ('rejected', 'returned')) AS d, d / n, sum(p.amount_eur)
+FROM silver_pay p JOIN {_sql.latest('account_log', 'account_id')} a ON a.account_id = p.account_id
+WHERE p.counterparty_country_code IS NOT NULL AND p.counterparty_country_code <> a.country_code
+GROUP BY ALL
+"""
+
+LOGIN_BEFORE_DIGITAL_SQL = f"""
+WITH t AS (SELECT transaction_id, account_id, booked_at FROM {_sql.latest('txn_log', 'transaction_id')}
+           WHERE channel_code IN ({_sql.sql_list(DIGITAL_CHANNELS)})
+             AND transaction_type_code IN ({_sql.sql_list(CUSTOMER_INITIATED_TRANSACTION_TYPES)})),
+prim AS (SELECT account_id, customer_id FROM {_sql.latest('holder_log', 'account_holder_id')} WHERE holder_role_code = 'primary'),
+s AS (SELECT customer_id, started_at FROM {_sql.latest('session_log', 'login_session_id')} WHERE login_outcome_code = 'success'),
+flag AS (SELECT t.transaction_id, EXISTS (
+           SELECT 1 FROM prim p JOIN s ON s.customer_id = p.customer_id
+           WHERE p.account_id = t.account_id AND s.started_at > t.booked_at - INTERVAL 24 HOUR
+             AND s.started_at <= t.booked_at) AS hit FROM t)
+SELECT count(*), count(*) FILTER (WHERE hit), CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE hit) / count(*) END
+FROM flag
+"""
+
+DEVICE_RISK_SQL = f"""
+WITH s AS (SELECT * FROM {_sql.latest('session_log', 'login_session_id')} WHERE login_outcome_code = 'success'),
+su AS (SELECT s.*, NOT EXISTS (SELECT 1 FROM s o WHERE o.customer_id = s.customer_id
+         AND o.device_fingerprint = s.device_fingerprint AND o.login_session_id <> s.login_session_id
+         AND o.started_at >= s.started_at - INTERVAL 90 DAY AND o.started_at < s.started_at) AS unrecognised FROM s),
+t AS (SELECT transaction_id, account_id, booked_at FROM {_sql.latest('txn_log', 'transaction_id')}),
+prim AS (SELECT account_id, customer_id FROM {_sql.latest('holder_log', 'account_holder_id')} WHERE holder_role_code = 'primary'),
+cand AS (SELECT t.transaction_id, t.booked_at, su.channel_code, su.unrecognised, su.started_at, su.login_session_id
+         FROM t JOIN prim p ON p.account_id = t.account_id JOIN su ON su.customer_id = p.customer_id
+         WHERE su.started_at > t.booked_at - INTERVAL 24 HOUR AND su.started_at <= t.booked_at
+         QUALIFY row_number() OVER (PARTITION BY t.transaction_id ORDER BY su.started_at DESC, su.login_session_id) = 1)
+SELECT {_sql.utc_month('booked_at')}, channel_code, count(*) AS n, count(*) FILTER (WHERE unrecognised) AS u, u / n
+FROM cand GROUP BY ALL
+"""

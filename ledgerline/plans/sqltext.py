@@ -41,3 +41,54 @@ def token(col: str, key: str = DEVELOPMENT_KEY) -> str:
 
 def sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
+
+
+def exact_div4(amount: str, rate: str) -> str:
+    """amount / rate rounded half away from zero to 4 places, on integers."""
+    a = f"CAST(CAST({amount} AS DECIMAL(38,4)) * 10000 AS HUGEINT)"
+    r = f"CAST(CAST({rate} AS DECIMAL(38,8)) * 100000000 AS HUGEINT)"
+    units = f"((2 * abs({a}) * 100000000 + {r}) // (2 * {r}))"
+    return f"(CAST(CASE WHEN {a} < 0 THEN -{units} ELSE {units} END AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)))"
+
+
+DAILY_RATES_CTE = r"""
+responses AS (
+  SELECT path, modified_at, CAST(decode(content) AS JSON) AS doc,
+         CAST(regexp_extract(path, 'requested=(\d{4}-\d{2}-\d{2})/', 1) AS DATE) AS requested_date
+  FROM feed_files WHERE starts_with(path, 'inbound/fx/daily/')
+),
+rate_rows AS (
+  SELECT path, modified_at, CAST(doc->>'date' AS DATE) AS rate_date, doc->>'base' AS base_currency,
+         unnest(json_keys(doc->'rates')) AS quote_currency, doc
+  FROM responses WHERE doc->>'date' = strftime(requested_date, '%Y-%m-%d') AND doc->>'base' = 'EUR'
+),
+landed_rates AS (
+  SELECT rate_date, base_currency, quote_currency,
+         CAST(json_extract_string(doc, '$.rates.' || quote_currency) AS DECIMAL(18,8)) AS rate, path
+  FROM rate_rows
+  WHERE json_type(doc, '$.rates.' || quote_currency) IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+    AND regexp_full_match(json_extract_string(doc, '$.rates.' || quote_currency), '-?[0-9]+(\.[0-9]{1,8})?')
+  QUALIFY row_number() OVER (PARTITION BY rate_date, quote_currency ORDER BY modified_at, path) = 1
+),
+schedule AS (
+  SELECT quote_currency, rate_date, rate,
+         timezone('Europe/Berlin', rate_date + INTERVAL 16 HOUR) AS published_at,
+         timezone('Europe/Berlin', CAST(rate_date + CASE isodow(rate_date) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS DATE)
+                  + INTERVAL 16 HOUR) AS next_published_at,
+         rate_date = max(rate_date) OVER () AS is_latest_date
+  FROM landed_rates
+)"""
+
+
+def converted(facts: str, amount: str, currency: str, at: str) -> str:
+    """Facts joined as of ``at`` to the schedule, with the conversion columns."""
+    return f"""(SELECT f.*,
+    CASE WHEN f.{currency} = 'EUR' THEN CAST(f.{amount} AS DECIMAL(18,4))
+         ELSE CAST({exact_div4('f.' + amount, 's.rate')} AS DECIMAL(18,4)) END AS amount_eur,
+    CASE WHEN f.{currency} = 'EUR' THEN CAST(1 AS DECIMAL(18,8)) ELSE s.rate END AS fx_rate,
+    CASE WHEN f.{currency} = 'EUR' THEN NULL ELSE s.rate_date END AS fx_rate_date,
+    CASE WHEN f.{currency} = 'EUR' OR s.rate IS NULL THEN false ELSE s.rate_date <> {utc_date('f.' + at)} END AS is_fx_carried,
+    f.{currency} <> 'EUR' AND s.rate IS NULL AS is_fx_missing,
+    CASE WHEN f.{currency} = 'EUR' OR s.rate IS NULL THEN false ELSE s.is_latest_date AND f.{at} > s.next_published_at END
+      AS is_fx_provisional
+  FROM {facts} f ASOF LEFT JOIN schedule s ON f.{currency} = s.quote_currency AND f.{at} >= s.published_at)"""
