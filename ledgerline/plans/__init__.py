@@ -36,6 +36,15 @@ REFERENCE_SQL = {
     "min_rows_check": (_quality.min_rows_check, _quality.MIN_ROWS_SQL),
     "account_balance_observations": (_history.account_balance_observations, _history.BALANCE_OBSERVATIONS_SQL),
     "holder_history": (_history.holder_history, _history.HOLDER_VERSIONS_SQL),
+    "customer_history": (_history.customer_history, _history.CUSTOMER_VERSIONS_SQL),
+    "account_history": (_history.account_history, _history.ACCOUNT_VERSIONS_SQL),
+    "card_history": (_history.card_history, _history.CARD_VERSIONS_SQL),
+    "customer_dimension": (_history.customer_dimension, _history.CUSTOMER_DIMENSION_SQL),
+    "transaction_fact": (_history.transaction_fact, _history.TRANSACTION_FACT_SQL),
+    "transaction_account_business_join": (_history.transaction_account_business_join, _history.BUSINESS_JOIN_SQL),
+    "version_resolution_check": (_quality.version_resolution_check, _history.VERSION_RESOLUTION_SQL),
+    "customer_age_tenure_bands": (_history.customer_age_tenure_bands, _history.BANDS_SQL),
+    "publishable_customers": (_history.publishable_customers, _history.PUBLISHABLE_SQL),
     "next_watermarks": (_ops.next_watermarks, _ops.WATERMARKS_SQL),
     "incremental_extract": (_ops.incremental_extract, _ops.HELD_TRANSACTIONS_SQL),
     "daily_control_totals": (_ops.daily_control_totals, _ops.CONTROL_TOTALS_SQL),

@@ -10,7 +10,7 @@ from ledgerline.functions.tokens import token, token_key
 from ledgerline.operators.history import dedup_rereads, end_of_time, scd2, start_of_time
 from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
-from ledgerline.plans.silver import silver_transactions
+from ledgerline.plans.silver import CONVERTED_TRANSACTIONS_CTE, silver_transactions
 from ledgerline.sources.extracts import DECLARED_COLUMNS, read_table
 
 
@@ -326,3 +326,101 @@ SELECT account_holder_id,
        account_id, customer_id, holder_role_code, ownership_weight
 FROM live
 """
+
+_CUSTOMER_TRACKED = _tracked("customer_log")
+_ACCOUNT_TRACKED = _tracked("account_log", ACCOUNT_MEASURES)
+_CARD_TRACKED = _tracked("card_log")
+
+CUSTOMER_VERSIONS_CTE = "WITH " + _sql.versions_cte("cv", "customer_log", "customer_id", _CUSTOMER_TRACKED)
+ACCOUNT_VERSIONS_CTE = _sql.versions_cte("av", "account_log", "account_id", _ACCOUNT_TRACKED, ACCOUNT_MEASURES)
+CARD_VERSIONS_CTE = _sql.versions_cte("kv", "card_log", "card_id", _CARD_TRACKED)
+
+CUSTOMER_VERSIONS_SQL = CUSTOMER_VERSIONS_CTE + f"""
+SELECT customer_id, valid_from, valid_to, is_current,
+  {_sql.token('customer_reference')}, {_sql.token('full_name')}, {_sql.token('email')}, {_sql.token('phone')},
+  {_sql.token('national_identifier')}, date_of_birth, kyc_status_code, risk_band_code, signup_date,
+  residence_country_code
+FROM cv
+"""
+
+ACCOUNT_VERSIONS_SQL = "WITH " + ACCOUNT_VERSIONS_CTE + f"""
+SELECT account_id, valid_from, valid_to, is_current, {_sql.token('account_number')}, {_sql.token('iban')},
+  account_type_code, currency_code, country_code, account_status_code, opened_date, closed_date,
+  overdraft_limit_amount
+FROM av
+"""
+
+CARD_VERSIONS_SQL = "WITH " + CARD_VERSIONS_CTE + f"""
+SELECT card_id, valid_from, valid_to, is_current, {_sql.token('card_reference')}, account_id, card_product_code,
+  card_bin, card_last_four, card_status_code, issued_date, expiry_date
+FROM kv
+"""
+
+CUSTOMER_DIMENSION_SQL = CUSTOMER_VERSIONS_CTE + f"""
+SELECT {_sql.surrogate_key('customer_id', 'valid_from')}, customer_id, valid_from, valid_to, is_current,
+  kyc_status_code, risk_band_code, residence_country_code FROM cv
+UNION ALL
+SELECT k, NULL, {_sql.START_TS}, {_sql.END_TS}, true, NULL, NULL, NULL FROM (VALUES (-1), (-2)) r(k)
+"""
+
+
+BANDS_SQL = CUSTOMER_VERSIONS_CTE + """,
+cur AS (SELECT * FROM cv WHERE is_current),
+edges AS (SELECT * FROM (VALUES
+  ('age', 0, 18), ('age', 18, 25), ('age', 25, 35), ('age', 35, 45), ('age', 45, 55), ('age', 55, 65), ('age', 65, NULL),
+  ('tenure', 0, 1), ('tenure', 1, 2), ('tenure', 2, 5), ('tenure', 5, NULL)) e(kind, lo, hi))
+SELECT c.customer_id, e.kind,
+  CASE WHEN e.hi IS NULL THEN '[' || e.lo || ',)' ELSE '[' || e.lo || ',' || e.hi || ')' END,
+  CAST(CASE WHEN e.kind = 'age' THEN c.date_of_birth ELSE c.signup_date END + to_years(e.lo) AS DATE),
+  CASE WHEN e.hi IS NULL THEN DATE '9999-12-31'
+       ELSE CAST(CASE WHEN e.kind = 'age' THEN c.date_of_birth ELSE c.signup_date END + to_years(e.hi) AS DATE) END
+FROM cur c, edges e
+"""
+
+PUBLISHABLE_SQL = CUSTOMER_VERSIONS_CTE + """,
+cur AS (SELECT *,
+  year(DATE '2026-06-30') - year(date_of_birth)
+    - CASE WHEN CAST(date_of_birth + to_years(year(DATE '2026-06-30') - year(date_of_birth)) AS DATE) > DATE '2026-06-30'
+           THEN 1 ELSE 0 END AS age,
+  year(DATE '2026-06-30') - year(signup_date)
+    - CASE WHEN CAST(signup_date + to_years(year(DATE '2026-06-30') - year(signup_date)) AS DATE) > DATE '2026-06-30'
+           THEN 1 ELSE 0 END AS tenure
+  FROM cv WHERE is_current)
+SELECT customer_id,
+  CASE WHEN age >= 65 THEN '[65,)' WHEN age >= 55 THEN '[55,65)' WHEN age >= 45 THEN '[45,55)'
+       WHEN age >= 35 THEN '[35,45)' WHEN age >= 25 THEN '[25,35)' WHEN age >= 18 THEN '[18,25)'
+       WHEN age >= 0 THEN '[0,18)' END,
+  CASE WHEN tenure >= 5 THEN '[5,)' WHEN tenure >= 2 THEN '[2,5)' WHEN tenure >= 1 THEN '[1,2)'
+       WHEN tenure >= 0 THEN '[0,1)' END,
+  residence_country_code
+FROM cur
+"""
+
+_SILVER_WITH_VERSIONS = CONVERTED_TRANSACTIONS_CTE + ",\n" + ACCOUNT_VERSIONS_CTE + ",\n" + CARD_VERSIONS_CTE
+
+TRANSACTION_FACT_SQL = _SILVER_WITH_VERSIONS + f"""
+SELECT t.transaction_id,
+  coalesce((SELECT {_sql.surrogate_key('av.account_id', 'av.valid_from')} FROM av
+            WHERE av.account_id = t.account_id AND av.valid_from <= t.booked_at AND t.booked_at < av.valid_to), -1),
+  CASE WHEN t.card_id IS NULL THEN -2 ELSE
+  coalesce((SELECT {_sql.surrogate_key('kv.card_id', 'kv.valid_from')} FROM kv
+            WHERE kv.card_id = t.card_id AND kv.valid_from <= t.booked_at AND t.booked_at < kv.valid_to), -1) END,
+  CAST(strftime(timezone('UTC', t.booked_at), '%Y%m%d') AS INTEGER),
+  t.transaction_type_code, t.is_customer_initiated, t.transaction_amount, t.transaction_currency_code, t.amount_eur
+FROM silver_txn t
+"""
+
+BUSINESS_JOIN_SQL = _SILVER_WITH_VERSIONS + f"""
+SELECT t.transaction_id, t.account_id, {_sql.utc_date('t.booked_at')} AS booking_date, a.opened_date,
+  CASE WHEN a.account_id IS NOT NULL THEN coalesce(CAST(a.closed_date + INTERVAL 1 DAY AS DATE), DATE '9999-12-31') END,
+  coalesce({_sql.utc_date('t.booked_at')} >= a.opened_date
+           AND {_sql.utc_date('t.booked_at')} < coalesce(CAST(a.closed_date + INTERVAL 1 DAY AS DATE), DATE '9999-12-31'), false) AS m,
+  CASE WHEN m THEN a.account_type_code END, CASE WHEN m THEN a.country_code END
+FROM silver_txn t LEFT JOIN (SELECT * FROM av WHERE is_current) a ON a.account_id = t.account_id
+"""
+
+VERSION_RESOLUTION_SQL = _SILVER_WITH_VERSIONS + """
+SELECT t.transaction_id, t.account_id, t.booked_at, count(av.account_id) AS matched
+FROM silver_txn t LEFT JOIN av ON av.account_id = t.account_id AND av.valid_from <= t.booked_at AND t.booked_at < av.valid_to
+GROUP BY ALL HAVING count(av.account_id) <> 1
+"""
