@@ -8,6 +8,7 @@ from ledgerline.plans import coherence as _coherence
 from ledgerline.plans import history as _history
 from ledgerline.plans import marts as _marts
 from ledgerline.plans import operations as _ops
+from ledgerline.plans import privacy as _privacy
 from ledgerline.plans import quality as _quality
 from ledgerline.plans import rates as _rates
 from ledgerline.plans import silver as _silver
@@ -55,6 +56,9 @@ REFERENCE_SQL = {
     "reread_streak_alerts": (_ops.reread_streak_alerts, _ops.REREAD_STREAKS_SQL),
     "source_constraint_report": (_ops.source_constraint_report, _ops.SOURCE_CONSTRAINTS_SQL),
     "table_digests": (_ops.table_digests, _ops.TABLE_DIGESTS_SQL),
+    "ingest_core_extracts": (_ops.ingest_core_extracts, _ops.BATCH_LEDGER_SQL),
+    "token_vault": (_privacy.token_vault, _privacy.VAULT_SQL),
+    "erase_vault_tokens": (_privacy.erase_vault_tokens, _privacy.VAULT_AFTER_ERASURE_SQL),
     "ingest_fx_rates": (_rates.ingest_fx_rates, _rates.LANDED_RATES_SQL),
     "fx_publication_schedule": (_rates.fx_publication_schedule, _rates.PUBLICATIONS_SQL),
     "daily_fx_rates": (_rates.daily_fx_rates, _rates.RATE_PER_DAY_SQL),

@@ -103,14 +103,14 @@ def read_committed_bronze(spark: SparkSession, root: str, lake: str | None = Non
     lake = lake or fresh_lake(spark)
     ingest_core(spark, root, lake, ("txn_log",))
     schema = StructType([f for f in read_table(spark, root, "txn_log").schema.fields])
-    return read_committed(spark, lake, "txn", schema)
+    return read_committed(spark, lake, EXTRACTS["txn_log"].entity, schema)
 
 
 def landing_matches_ledger(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Landed partitions whose row count, batch or date disagree with the ledger."""
     lake = lake or fresh_lake(spark)
     ingest_core(spark, root, lake, ("txn_log",))
-    return partition_agreement(spark, lake, "txn")
+    return partition_agreement(spark, lake, EXTRACTS["txn_log"].entity)
 
 
 def partition_agreement(spark: SparkSession, lake: str, entity: str) -> DataFrame:
@@ -264,7 +264,7 @@ def core_quarantine(spark: SparkSession, root: str) -> DataFrame:
         ex = EXTRACTS[table]
         v = validate(read_table(spark, root, table), ex.key, ex.filled).where(F.col("_reason").isNotNull())
         parts.append(v.select(
-            F.lit(ex.entity).alias("source"), F.col("_batch_id").alias("batch"),
+            F.coalesce(batch_entity(), F.lit(ex.entity)).alias("source"), F.col("_batch_id").alias("batch"),
             F.col("_reason").alias("reason"), F.col("_column").alias("column_name"),
         ))
     return reduce(DataFrame.unionByName, parts)
@@ -491,7 +491,7 @@ def lake_integrity_report(spark: SparkSession, root: str, lake: str | None = Non
     """Integrity of a lake freshly landed from the customer and transaction extracts."""
     lake = lake or fresh_lake(spark)
     ingest_core(spark, root, lake, ("customer_log", "txn_log"))
-    return lake_integrity(spark, lake, ["customer", "txn"])
+    return lake_integrity(spark, lake, [EXTRACTS["customer_log"].entity, EXTRACTS["txn_log"].entity])
 
 
 def run_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -751,3 +751,13 @@ TABLE_DIGESTS_SQL = "\nUNION ALL\n".join(
      for t in EXTRACT_TABLES]
     + [_digest_sql("feed_files", ["path", "modified_at", "length", "content"])]
 )
+
+
+def _ledger_sql(t: str) -> str:
+    ex = EXTRACTS[t]
+    return f"""SELECT * FROM (WITH {_sql.gate_cte('g', t, ex.key, ex.filled)}
+  SELECT split_part(_batch_id, '-', 1), _batch_id, {_sql.batch_date()}, count(*),
+         count(*) FILTER (WHERE lands), count(*) FILTER (WHERE NOT lands) FROM g GROUP BY ALL)"""
+
+
+BATCH_LEDGER_SQL = "\nUNION ALL\n".join(_ledger_sql(t) for t in EXTRACT_TABLES)

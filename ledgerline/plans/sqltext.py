@@ -126,3 +126,18 @@ def versions_cte(name: str, table: str, key: str, tracked, excluded=()) -> str:
 def surrogate_key(id_col: str, valid_from: str) -> str:
     h = f"md5(CAST({id_col} AS VARCHAR) || '|' || strftime(timezone('UTC', {valid_from}), '%Y-%m-%d %H:%M:%S'))"
     return f"CAST((('0x' || substr({h}, 1, 16))::UBIGINT & 9223372036854775807::UBIGINT) AS BIGINT)"
+
+
+def gate_cte(name: str, table: str, key: str, filled) -> str:
+    """A CTE ``name``: every row of ``table`` with ``lands`` true when the contract gate lands it."""
+    any_null = " OR ".join(f"{c} IS NULL" for c in filled)
+    return f"""{name}_v AS (
+  SELECT *, {key} IS NULL AS _null_key, ({any_null}) AS _bad,
+         row_number() OVER (PARTITION BY _batch_id, {key} ORDER BY updated_at) AS _pos
+  FROM {table}
+),
+{name} AS (
+  SELECT *, NOT _null_key AND NOT _bad AND NOT coalesce(_pos > _first_valid, false) AS lands
+  FROM (SELECT *, min(CASE WHEN NOT _null_key AND NOT _bad THEN _pos END)
+                    OVER (PARTITION BY _batch_id, {key}) AS _first_valid FROM {name}_v)
+)"""

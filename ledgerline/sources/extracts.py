@@ -128,15 +128,27 @@ FILLED_COLUMNS: dict[str, tuple[str, ...]] = {
 FEED_FILES_COLUMNS = ("path", "modified_at", "length", "content")
 FEED_FILES_FILLED = ("content", "length", "modified_at", "path")
 
+# Entity of each extract as written in its batch ids ({entity}-{yyyyMMdd}T020000-{seq}).
+ENTITY_OF_TABLE = {
+    "customer_log": "customers",
+    "account_log": "accounts",
+    "holder_log": "account_holders",
+    "card_log": "cards",
+    "txn_log": "transactions",
+    "payment_log": "payments",
+    "ledger_log": "gl_entries",
+    "application_log": "loan_applications",
+    "loan_log": "loans",
+    "installment_log": "loan_installments",
+    "session_log": "login_sessions",
+}
+
 EXTRACTS: dict[str, Extract] = {
-    table: Extract(table, table.removesuffix("_log"), cols[0], FILLED_COLUMNS[table])
+    table: Extract(table, ENTITY_OF_TABLE[table], cols[0], FILLED_COLUMNS[table])
     for table, cols in DECLARED_COLUMNS.items()
 }
 EXTRACT_TABLES = tuple(EXTRACTS)
 
-# Entity names as they appear in batch ids ({entity}-{yyyyMMdd}T020000-{seq}).
-ENTITY_OF_TABLE = {t: t.removesuffix("_log") for t in EXTRACT_TABLES}
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -110,7 +110,7 @@ def vault_sightings(df: DataFrame, extract: Extract, token_key: str) -> DataFram
     return stacked.select(
         token(F.col("s.raw_value"), token_key).alias("token"),
         F.col("s.raw_value").alias("raw_value"),
-        F.lit(extract.entity).alias("first_seen_entity"),
+        F.substring_index(F.col("_batch_id"), "-", 1).alias("first_seen_entity"),
         F.col("s.column").alias("first_seen_column"),
         F.col("_batch_id").alias("first_seen_batch_id"),
     )
@@ -146,7 +146,8 @@ def batch_counts(validated: DataFrame, entity: str) -> DataFrame:
         F.count_if(F.col("_reason").isNull()).alias("rows_landed"),
         F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"),
         F.max("updated_at").alias("_max_updated"),
-    ).withColumn("entity", F.lit(entity)).withColumn("ingest_date", batch_date("batch_id"))
+    ).withColumn("entity", F.coalesce(F.substring_index(F.col("batch_id"), "-", 1), F.lit(entity))).withColumn(
+        "ingest_date", batch_date("batch_id"))
 
 
 def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake: str,
