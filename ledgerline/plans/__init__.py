@@ -4,7 +4,9 @@ The functions here compose the operators into the published tables, checks
 and reports.  They return lazy DataFrames; nothing is collected.
 """
 
+from ledgerline.plans import clearing as _clearing
 from ledgerline.plans import coherence as _coherence
+from ledgerline.plans import feeds as _feeds
 from ledgerline.plans import history as _history
 from ledgerline.plans import marts as _marts
 from ledgerline.plans import operations as _ops
@@ -57,6 +59,19 @@ REFERENCE_SQL = {
     "source_constraint_report": (_ops.source_constraint_report, _ops.SOURCE_CONSTRAINTS_SQL),
     "table_digests": (_ops.table_digests, _ops.TABLE_DIGESTS_SQL),
     "ingest_core_extracts": (_ops.ingest_core_extracts, _ops.BATCH_LEDGER_SQL),
+    "ingest_macro_series": (_feeds.ingest_macro_series, _feeds.MACRO_OBSERVATIONS_SQL),
+    "ingest_clearing_files": (_clearing.ingest_clearing_files, _clearing.CLEARING_OUTCOMES_SQL),
+    "clearing_control_totals": (_clearing.clearing_control_totals, _clearing.CONTROL_TOTALS_SQL),
+    "missing_clearing_days": (_clearing.missing_clearing_days, _clearing.DELIVERY_DAYS_SQL),
+    "late_clearing_files": (_clearing.late_clearing_files, _clearing.LATE_FILES_SQL),
+    "parked_deliveries": (_clearing.parked_deliveries, _clearing.PARKED_SQL),
+    "clearing_header_drift": (_clearing.clearing_header_drift, _clearing.HEADER_DRIFT_SQL),
+    "silver_card_settlements": (_clearing.silver_card_settlements, _clearing.SILVER_SETTLEMENTS_SQL),
+    "settlement_reconciliation": (_clearing.settlement_reconciliation, _clearing.RECONCILIATION_SQL),
+    "normalised_merchant_names": (_clearing.normalised_merchant_names, _clearing.MERCHANT_NAMES_SQL),
+    "macro_series_intervals": (_feeds.macro_series_intervals, _feeds.MACRO_INTERVALS_SQL),
+    "ingest_sanctions_lists": (_feeds.ingest_sanctions_lists, _feeds.SANCTION_ENTITIES_SQL),
+    "sanctions_names": (_feeds.sanctions_names, _feeds.SANCTION_NAMES_SQL),
     "token_vault": (_privacy.token_vault, _privacy.VAULT_SQL),
     "erase_vault_tokens": (_privacy.erase_vault_tokens, _privacy.VAULT_AFTER_ERASURE_SQL),
     "ingest_fx_rates": (_rates.ingest_fx_rates, _rates.LANDED_RATES_SQL),

@@ -12,6 +12,7 @@ from ledgerline.functions.names import normalise_name
 from ledgerline.functions.tokens import token, token_key
 from ledgerline.operators.history import latest_state, winning_revision
 from ledgerline.plans.rates import daily_fx_rates
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import latest
 from ledgerline.session import shared_dir
@@ -101,10 +102,17 @@ def clearing_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_clearing_days(spark: SparkSession, root: str, start: str = "2025-01-02",
                           end: str = "2026-06-30", window_hours: int = 28) -> DataFrame:
-    """Each settlement date: delivered, empty or no_arrival_within_window."""
+    """Each settlement date: delivered, empty or no_arrival_within_window.
+
+    A file counts when it is valid UTF-8 with a readable header, is not a
+    copy of earlier bytes, and arrived before its date plus 28 hours; any D
+    line it holds after the column line (even in a truncated file) makes
+    the date delivered.
+    """
     v = verdicts(spark, root)
     counting = v.where(
-        F.col("header_ok") & F.col("settlement_date").isNotNull() & (F.col("outcome") != "duplicate_content")
+        F.col("utf8") & F.col("header_ok") & F.col("settlement_date").isNotNull()
+        & (F.col("outcome") != "duplicate_content")
         & (F.col("modified_at") < F.col("settlement_date").cast("timestamp") + F.expr(f"INTERVAL {window_hours} HOURS"))
     ).select(
         "settlement_date",
@@ -370,3 +378,126 @@ def payload_fidelity(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("records"), F.count_if(agrees).alias("agreeing"), F.count_if(~agrees).alias("disagreeing")
     ).select(F.lit("clearing").alias("feed"), "records", "agreeing", "disagreeing")
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the clearing jobs.
+
+CLEARING_OUTCOMES_SQL = f"""
+WITH {_sql.CLEARING_CTE},
+counts AS (SELECT path, count(*) AS n, count(*) FILTER (WHERE reason IS NULL) AS landed,
+                  count(*) FILTER (WHERE reason IS NOT NULL) AS refused FROM clearing_records GROUP BY path)
+SELECT v.path, v.content_sha256, v.outcome, v.reason,
+       CASE WHEN v.outcome = 'new' THEN coalesce(c.n, 0) ELSE 0 END,
+       CASE WHEN v.outcome = 'new' THEN coalesce(c.landed, 0) ELSE 0 END,
+       CASE WHEN v.outcome = 'new' THEN coalesce(c.refused, 0) ELSE 0 END
+FROM clearing_verdicts v LEFT JOIN counts c ON c.path = v.path
+"""
+
+CONTROL_TOTALS_SQL = f"""
+WITH {_sql.CLEARING_CTE},
+r AS (SELECT path, network, settlement_currency, count(*) AS n, sum(settlement_amount) AS amt FROM clearing_landed GROUP BY ALL),
+t AS (SELECT * FROM clearing_trailers
+      QUALIFY row_number() OVER (PARTITION BY path, network, settlement_currency ORDER BY line_number) = 1)
+SELECT coalesce(r.path, t.path), coalesce(r.network, t.network), coalesce(r.settlement_currency, t.settlement_currency),
+       coalesce(r.n, 0), coalesce(r.amt, 0), t.record_count, t.amount_total
+FROM r FULL JOIN t ON r.path = t.path AND r.network = t.network AND r.settlement_currency = t.settlement_currency
+"""
+
+DELIVERY_DAYS_SQL = f"""
+WITH {_sql.CLEARING_CTE},
+counting AS (SELECT settlement_date, len(list_filter(lines[3:], lambda l: split_part(l, ',', 1) = 'D')) AS d
+             FROM clearing_verdicts
+             WHERE utf8 AND header_ok AND settlement_date IS NOT NULL AND outcome <> 'duplicate_content'
+               AND modified_at < timezone('UTC', settlement_date + INTERVAL 28 HOUR)),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-02', DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS settlement_date),
+agg AS (SELECT settlement_date, count(*) AS files, max(d) AS max_d FROM counting GROUP BY ALL)
+SELECT d.settlement_date,
+       CASE WHEN a.max_d > 0 THEN 'delivered' WHEN a.files > 0 THEN 'empty' ELSE 'no_arrival_within_window' END,
+       coalesce(a.files, 0)
+FROM days d LEFT JOIN agg a ON a.settlement_date = d.settlement_date
+"""
+
+LATE_FILES_SQL = f"""
+WITH {_sql.CLEARING_CTE},
+readable AS (SELECT *, row_number() OVER (PARTITION BY content_sha256 ORDER BY modified_at, path) > 1 AS resend
+             FROM clearing_head WHERE utf8 AND header_ok AND settlement_date IS NOT NULL),
+originals AS (SELECT settlement_date, file_sequence, path AS original_path FROM readable WHERE revision = 1
+              QUALIFY row_number() OVER (PARTITION BY settlement_date, file_sequence ORDER BY modified_at, path) = 1)
+SELECT r.path, r.settlement_date, r.file_sequence, r.revision,
+       CASE WHEN r.revision > 1 THEN 'correction' WHEN r.resend THEN 'resend' ELSE 'late' END,
+       date_diff('day', r.settlement_date, CAST(timezone('UTC', r.modified_at) AS DATE)),
+       CASE WHEN r.revision > 1 THEN o.original_path END
+FROM readable r LEFT JOIN originals o ON o.settlement_date = r.settlement_date AND o.file_sequence = r.file_sequence
+WHERE CAST(timezone('UTC', r.modified_at) AS DATE) > r.settlement_date
+"""
+
+PARKED_SQL = f"""
+WITH {_sql.CLEARING_CTE},
+firsts AS (SELECT content_sha256, reason, path, outcome FROM clearing_verdicts
+           QUALIFY row_number() OVER (PARTITION BY content_sha256 ORDER BY modified_at, path) = 1),
+counts AS (SELECT content_sha256, count(*) AS n FROM clearing_verdicts GROUP BY ALL)
+SELECT f.content_sha256, f.reason, f.path, c.n FROM firsts f JOIN counts c ON c.content_sha256 = f.content_sha256
+WHERE f.outcome = 'refused'
+"""
+
+HEADER_DRIFT_SQL = f"""
+WITH {_sql.CLEARING_CTE}
+SELECT path, layout,
+       list_filter(cols, lambda c: NOT list_contains(expected, c)),
+       list_filter(expected, lambda c: NOT list_contains(cols, c)),
+       list_filter(cols, lambda c: list_contains(expected, c)) <> list_filter(expected, lambda c: list_contains(cols, c)) AS re,
+       len(list_filter(expected, lambda c: NOT list_contains(cols, c))) > 0 OR re
+FROM clearing_head WHERE utf8 AND len(lines) >= 2 AND cols <> expected
+"""
+
+_WINNING_CTE = f"""{_sql.CLEARING_CTE},
+winners AS (SELECT settlement_date, file_sequence, max(revision) AS revision FROM (
+              SELECT settlement_date, file_sequence, revision FROM clearing_landed
+              UNION ALL SELECT settlement_date, file_sequence, revision FROM clearing_trailers) GROUP BY ALL),
+win_records AS (SELECT r.* FROM clearing_landed r JOIN winners w ON w.settlement_date = r.settlement_date
+                AND w.file_sequence = r.file_sequence AND w.revision = r.revision),
+win_trailers AS (SELECT t.* FROM clearing_trailers t JOIN winners w ON w.settlement_date = t.settlement_date
+                 AND w.file_sequence = t.file_sequence AND w.revision = t.revision)"""
+
+SILVER_SETTLEMENTS_SQL = f"""
+WITH {_WINNING_CTE},
+txn AS (SELECT transaction_reference, arg_min(transaction_id, transaction_id) AS transaction_id
+        FROM {_sql.latest('txn_log', 'transaction_id')} GROUP BY ALL),
+t AS {_sql.latest('txn_log', 'transaction_id')}
+SELECT r.path, r.line_number, r.settlement_date, r.file_sequence, r.revision, r.transaction_reference, r.transaction_date,
+       r.clearing_date, r.network, r.card_token, r.merchant_category_code, r.presentment, r.settlement_currency,
+       r.settlement_amount, t.transaction_id, t.account_id, t.card_id, t.merchant_id
+FROM win_records r LEFT JOIN txn x ON x.transaction_reference = r.transaction_reference
+LEFT JOIN t ON t.transaction_id = x.transaction_id
+"""
+
+RECONCILIATION_SQL = f"""
+WITH {_WINNING_CTE},
+file_side AS (SELECT settlement_date, network, settlement_currency, sum(amount_total) AS ft, sum(record_count) AS fc
+              FROM win_trailers GROUP BY ALL),
+t AS (SELECT * FROM {_sql.latest('txn_log', 'transaction_id')} WHERE card_id IS NOT NULL),
+c AS {_sql.latest('card_log', 'card_id')},
+ledger_side AS (
+  SELECT CAST(e.posting_date + INTERVAL 1 DAY AS DATE) AS settlement_date,
+         CASE WHEN c.card_product_code IN ({_sql.sql_list(VISA_PRODUCTS)}) THEN 'visa' ELSE 'mastercard' END AS network,
+         e.entry_currency_code AS settlement_currency, sum(-e.amount) AS lt, count(*) AS lc
+  FROM {_sql.latest('ledger_log', 'gl_entry_id')} e JOIN t ON t.transaction_id = e.source_entity_id
+  LEFT JOIN c ON c.card_id = t.card_id
+  WHERE e.gl_account_code = '1000' AND e.source_entity_code = 'transaction' GROUP BY ALL
+),
+j AS (SELECT coalesce(f.settlement_date, l.settlement_date) AS sd, coalesce(f.network, l.network) AS nw,
+             coalesce(f.settlement_currency, l.settlement_currency) AS cc,
+             coalesce(f.ft, 0) AS ft, coalesce(f.fc, 0) AS fc, coalesce(l.lt, 0) AS lt, coalesce(l.lc, 0) AS lc
+      FROM file_side f FULL JOIN ledger_side l ON f.settlement_date = l.settlement_date AND f.network = l.network
+        AND f.settlement_currency = l.settlement_currency)
+SELECT sd, nw, cc, ft, fc, lt, lc, ft - lt,
+       CASE WHEN ft - lt = 0 THEN NULL WHEN abs(ft - lt) < abs(ft) * 0.001 AND abs(ft - lt) < 100 THEN 'warn' ELSE 'error' END
+FROM j
+"""
+
+MERCHANT_NAMES_SQL = f"""
+WITH {_sql.CLEARING_CTE}
+SELECT merchant_name, {_sql.normalised_name('merchant_name')}, count(*) FROM clearing_landed
+WHERE merchant_name IS NOT NULL AND merchant_name <> '' GROUP BY merchant_name
+"""

@@ -141,3 +141,163 @@ def gate_cte(name: str, table: str, key: str, filled) -> str:
   FROM (SELECT *, min(CASE WHEN NOT _null_key AND NOT _bad THEN _pos END)
                     OVER (PARTITION BY _batch_id, {key}) AS _first_valid FROM {name}_v)
 )"""
+
+
+def normalised_name(col: str) -> str:
+    """Accents stripped, ß as SS, upper case, whitespace runs collapsed, trimmed."""
+    return f"trim(regexp_replace(upper(replace(strip_accents({col}), 'ß', 'SS')), '[ \\t\\n\\r\\f]+', ' ', 'g'))"
+
+
+MACRO_OBSERVATIONS_CTE = r"""
+macro_files AS (
+  SELECT path, modified_at, regexp_extract(path, '^inbound/macro/([^/]+)/', 1) AS series_id,
+         TRY_CAST(try(decode(content)) AS JSON) AS doc
+  FROM feed_files WHERE starts_with(path, 'inbound/macro/')
+),
+macro_obs AS (SELECT path, modified_at, series_id, unnest(CAST(doc->'observations' AS JSON[])) AS o FROM macro_files),
+macro_parsed AS (
+  SELECT path, modified_at, series_id, o->>'date' AS d, o->>'realtime_start' AS rs, o->>'realtime_end' AS re,
+         o->>'value' AS v FROM macro_obs
+),
+macro_landed AS (
+  SELECT series_id, CAST(d AS DATE) AS observation_date, CAST(rs AS DATE) AS realtime_start, CAST(re AS DATE) AS realtime_end,
+         CASE WHEN v = '.' THEN NULL ELSE CAST(v AS DECIMAL(18,8)) END AS value
+  FROM macro_parsed
+  WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(d AS DATE) IS NOT NULL
+    AND regexp_full_match(rs, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(rs AS DATE) IS NOT NULL
+    AND regexp_full_match(re, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(re AS DATE) IS NOT NULL
+    AND (v = '.' OR (regexp_full_match(v, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(v AS DECIMAL(18,8)) IS NOT NULL))
+  QUALIFY row_number() OVER (PARTITION BY series_id, observation_date, realtime_start
+                             ORDER BY modified_at DESC, path DESC) = 1
+)"""
+
+SANCTIONS_CTE = r"""
+sanction_index AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]+$', 1) AS folder, CAST(decode(content) AS JSON) AS j
+  FROM feed_files WHERE starts_with(path, 'inbound/sanctions/') AND ends_with(path, '/index.json')
+),
+sanction_files AS (
+  SELECT path, regexp_extract(path, '^(.*)/[^/]+$', 1) AS folder,
+         string_split(regexp_replace(try(decode(content)), '\n$', ''), chr(10)) AS lines
+  FROM feed_files WHERE starts_with(path, 'inbound/sanctions/') AND ends_with(path, '/entities.json')
+),
+sanction_lines AS (
+  SELECT path, folder, unnest(range(1, len(lines) + 1)) AS line_number, unnest(lines) AS line FROM sanction_files
+),
+sanction_entities AS (
+  SELECT i.j->>'version' AS publisher_version, CAST(i.j->>'updated_at' AS TIMESTAMPTZ) AS published_at,
+         l.j->>'id' AS entity_id, l.j->>'schema' AS entity_schema, l.j->>'caption' AS caption,
+         TRY_CAST(l.j->'datasets' AS VARCHAR[]) AS datasets,
+         TRY_CAST(l.j->'properties'->'name' AS VARCHAR[]) AS names,
+         TRY_CAST(l.j->'properties'->'alias' AS VARCHAR[]) AS aliases,
+         TRY_CAST(l.j->'properties'->'birthDate' AS VARCHAR[]) AS birth_dates,
+         TRY_CAST(l.j->'properties'->'nationality' AS VARCHAR[]) AS nationalities,
+         TRY_CAST(l.j->'properties'->'country' AS VARCHAR[]) AS countries,
+         TRY_CAST(l.j->'properties'->'topics' AS VARCHAR[]) AS topics,
+         TRY_CAST(l.j->>'first_seen' AS TIMESTAMPTZ) AS first_seen,
+         TRY_CAST(l.j->>'last_change' AS TIMESTAMPTZ) AS last_change
+  FROM (SELECT *, CAST(line AS JSON) AS j FROM sanction_lines
+        WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT') l
+  LEFT JOIN sanction_index i ON i.folder = l.folder
+  QUALIFY row_number() OVER (PARTITION BY i.j->>'version', l.j->>'id' ORDER BY l.path, l.line_number) = 1
+),
+sanction_names AS (
+  SELECT publisher_version, entity_id, raw_name, CASE WHEN bool_or(kind = 'name') THEN 'name' ELSE 'alias' END AS name_kind
+  FROM (SELECT publisher_version, entity_id, unnest(coalesce(names, [])) AS raw_name, 'name' AS kind FROM sanction_entities
+        UNION ALL
+        SELECT publisher_version, entity_id, unnest(coalesce(aliases, [])), 'alias' FROM sanction_entities)
+  WHERE raw_name IS NOT NULL GROUP BY ALL
+)"""
+
+
+_LAYOUT_1 = ("record_type", "transaction_reference", "transaction_date", "clearing_date", "network",
+             "card_reference", "masked_pan", "merchant_category_code", "merchant_name", "presentment",
+             "settlement_currency", "settlement_amount")
+_LAYOUT_2 = tuple(c for c in _LAYOUT_1 if c != "merchant_name")
+_REQUIRED = tuple(c for c in _LAYOUT_1 if c not in ("merchant_category_code", "merchant_name"))
+
+CLEARING_CTE = f"""
+clearing_raw AS (
+  SELECT path, modified_at, sha256(content) AS content_sha256, try(decode(content)) AS txt,
+         CASE WHEN CAST(timezone('UTC', modified_at) AS DATE) >= DATE '2025-10-01' THEN 2 ELSE 1 END AS layout
+  FROM feed_files WHERE starts_with(path, 'inbound/clearing/')
+),
+clearing_lines AS (
+  SELECT *, txt IS NOT NULL AS utf8,
+         string_split(regexp_replace(coalesce(txt, ''), '\\n$', ''), chr(10)) AS lines,
+         CASE layout WHEN 2 THEN [{sql_list(_LAYOUT_2)}] ELSE [{sql_list(_LAYOUT_1)}] END AS expected
+  FROM clearing_raw
+),
+clearing_head AS (
+  SELECT *, string_split(lines[1], ',') AS header,
+         CASE WHEN len(lines) >= 2 THEN string_split(lines[2], ',') END AS cols,
+         header[1] = 'H' AND len(header) = 7 AS header_ok,
+         CASE WHEN header_ok THEN TRY_CAST(header[3] AS DATE) END AS settlement_date,
+         CASE WHEN header_ok THEN TRY_CAST(header[4] AS INTEGER) END AS file_sequence,
+         CASE WHEN header_ok THEN TRY_CAST(header[5] AS INTEGER) END AS revision,
+         CASE WHEN len(lines) >= 4 THEN lines[3:len(lines) - 1] ELSE [] END AS body
+  FROM clearing_lines
+),
+clearing_checked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY content_sha256 ORDER BY modified_at, path) > 1 AS is_copy,
+    CASE WHEN NOT utf8 THEN 'encoding'
+         WHEN NOT header_ok THEN 'header'
+         WHEN cols IS NULL
+           OR len(list_filter(expected, lambda c: NOT list_contains(cols, c))) > 0
+           OR list_filter(cols, lambda c: list_contains(expected, c)) <> list_filter(expected, lambda c: list_contains(cols, c))
+           THEN 'columns'
+         WHEN len(lines) < 3 OR split_part(lines[-1], ',', 1) <> 'Z' THEN 'end'
+         WHEN len(list_filter(body, lambda l: split_part(l, ',', 1) NOT IN ('D', 'T'))) > 0 THEN 'structure'
+         WHEN TRY_CAST(nullif(split_part(lines[-1], ',', 2), '') AS BIGINT)
+              IS DISTINCT FROM len(list_filter(body, lambda l: split_part(l, ',', 1) = 'D')) THEN 'count'
+    END AS structural
+  FROM clearing_head
+),
+clearing_verdicts AS (
+  SELECT *,
+    CASE WHEN is_copy THEN 'duplicate_content' WHEN structural IS NOT NULL OR decl_rank > 1 THEN 'refused' ELSE 'new' END
+      AS outcome,
+    CASE WHEN is_copy THEN NULL WHEN structural IS NOT NULL THEN structural WHEN decl_rank > 1 THEN 'declaration' END
+      AS reason
+  FROM (SELECT *, row_number() OVER (PARTITION BY settlement_date, file_sequence, revision,
+                                     NOT is_copy AND structural IS NULL ORDER BY modified_at, path) AS decl_rank
+        FROM clearing_checked)
+),
+clearing_d AS (
+  SELECT path, modified_at, settlement_date, file_sequence, revision, cols, ln AS line_number, line,
+    list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                   lambda f: CASE WHEN len(f) >= 2 AND f[1] = '"' AND f[-1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END)
+      AS fields
+  FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS ln, unnest(lines) AS line FROM clearing_verdicts WHERE outcome = 'new')
+  WHERE ln >= 3 AND split_part(line, ',', 1) = 'D'
+),
+clearing_records AS (
+  SELECT *, CASE WHEN len(fields) = len(cols) THEN map_from_entries(list_zip(cols, fields)) END AS rec,
+    CASE WHEN len(fields) <> len(cols) THEN 'field_count'
+         WHEN len(list_filter([{sql_list(_REQUIRED)}], lambda c: coalesce(rec[c], '') = '')) > 0 THEN 'blank'
+         WHEN NOT (regexp_full_match(rec['transaction_date'], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND TRY_CAST(rec['transaction_date'] AS DATE) IS NOT NULL
+                   AND regexp_full_match(rec['clearing_date'], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND TRY_CAST(rec['clearing_date'] AS DATE) IS NOT NULL) THEN 'date'
+         WHEN NOT regexp_full_match(rec['settlement_amount'], '-?[0-9]+(\\.[0-9]{{1,4}})?') THEN 'amount'
+    END AS reason
+  FROM clearing_d
+),
+clearing_landed AS (
+  SELECT path, line_number, settlement_date, file_sequence, revision, rec['transaction_reference'] AS transaction_reference,
+         CAST(rec['transaction_date'] AS DATE) AS transaction_date, CAST(rec['clearing_date'] AS DATE) AS clearing_date,
+         rec['network'] AS network, {token("rec['card_reference']")} AS card_token,
+         nullif(rec['merchant_category_code'], '') AS merchant_category_code, rec['merchant_name'] AS merchant_name,
+         rec['presentment'] AS presentment, rec['settlement_currency'] AS settlement_currency,
+         CAST(rec['settlement_amount'] AS DECIMAL(18,4)) AS settlement_amount
+  FROM clearing_records WHERE reason IS NULL
+),
+clearing_trailers AS (
+  SELECT path, ln AS line_number, settlement_date, file_sequence, revision,
+         split_part(line, ',', 2) AS network, split_part(line, ',', 3) AS settlement_currency,
+         TRY_CAST(split_part(line, ',', 4) AS BIGINT) AS record_count,
+         TRY_CAST(split_part(line, ',', 5) AS DECIMAL(18,4)) AS amount_total
+  FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS ln, unnest(lines) AS line FROM clearing_verdicts WHERE outcome = 'new')
+  WHERE ln >= 3 AND split_part(line, ',', 1) = 'T'
+)"""

@@ -36,6 +36,11 @@ REFUSAL_REASONS = ("encoding", "header", "columns", "end", "structure", "count",
 CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
+def _item(arr: Column, index: int) -> Column:
+    """0-based array element, null when the array is shorter."""
+    return F.try_element_at(arr, F.lit(index + 1))
+
+
 def _lit_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
@@ -89,16 +94,16 @@ def clearing_files(feed: DataFrame) -> DataFrame:
         expected.alias("expected"),
     ).select(
         "*",
-        F.split(F.col("lines")[0], ",").alias("header"),
-        F.when(F.size("lines") >= 2, F.split(F.col("lines")[1], ",")).alias("columns"),
+        F.split(_item(F.col("lines"), 0), ",").alias("header"),
+        F.when(F.size("lines") >= 2, F.split(_item(F.col("lines"), 1), ",")).alias("columns"),
     ).select(
         "*",
-        ((F.col("header")[0] == "H") & (F.size("header") == 7)).alias("header_ok"),
+        ((_item(F.col("header"), 0) == "H") & (F.size("header") == 7)).alias("header_ok"),
     ).select(
         "*",
-        F.when(F.col("header_ok"), F.try_to_date(F.col("header")[2], "yyyy-MM-dd")).alias("settlement_date"),
-        F.when(F.col("header_ok"), F.col("header")[3].try_cast("int")).alias("file_sequence"),
-        F.when(F.col("header_ok"), F.col("header")[4].try_cast("int")).alias("revision"),
+        F.when(F.col("header_ok"), F.try_to_date(_item(F.col("header"), 2), "yyyy-MM-dd")).alias("settlement_date"),
+        F.when(F.col("header_ok"), _item(F.col("header"), 3).try_cast("int")).alias("file_sequence"),
+        F.when(F.col("header_ok"), _item(F.col("header"), 4).try_cast("int")).alias("revision"),
     )
 
 
@@ -128,7 +133,7 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     between = F.slice(lines, 3, F.greatest(n - 3, F.lit(0)))
     last = F.element_at(lines, -1)
     d_lines = F.size(F.filter(between, lambda l: first_field(l) == "D"))
-    z_count = F.split(last, ",")[1].try_cast("bigint")
+    z_count = _item(F.split(last, ","), 1).try_cast("bigint")
     drift_missing = F.size(F.filter(F.col("expected"), lambda c: ~F.array_contains(F.col("columns"), c))) > 0
     drift_reorder = F.filter(F.col("columns"), lambda c: F.array_contains(F.col("expected"), c)) != F.filter(
         F.col("expected"), lambda c: F.array_contains(F.col("columns"), c)
@@ -230,10 +235,10 @@ def trailers(verdicts: DataFrame) -> DataFrame:
     return t.select(
         "path", (F.col("_pos") + 1).cast("int").alias("line_number"),
         "settlement_date", "file_sequence", "revision",
-        fields[1].alias("network"),
-        fields[2].alias("settlement_currency"),
-        fields[3].try_cast("bigint").alias("record_count"),
-        fields[4].try_cast("decimal(18,4)").alias("amount_total"),
+        _item(fields, 1).alias("network"),
+        _item(fields, 2).alias("settlement_currency"),
+        _item(fields, 3).try_cast("bigint").alias("record_count"),
+        _item(fields, 4).try_cast("decimal(18,4)").alias("amount_total"),
     )
 
 
