@@ -14,6 +14,7 @@ from ledgerline.plans import privacy as _privacy
 from ledgerline.plans import quality as _quality
 from ledgerline.plans import rates as _rates
 from ledgerline.plans import silver as _silver
+from ledgerline.plans import streams as _streams
 
 # Job name -> (job, reference SQL stating what it returns).
 REFERENCE_SQL = {
@@ -60,6 +61,17 @@ REFERENCE_SQL = {
     "table_digests": (_ops.table_digests, _ops.TABLE_DIGESTS_SQL),
     "ingest_core_extracts": (_ops.ingest_core_extracts, _ops.BATCH_LEDGER_SQL),
     "ingest_macro_series": (_feeds.ingest_macro_series, _feeds.MACRO_OBSERVATIONS_SQL),
+    "upsert_latest_transactions": (_streams.upsert_latest_transactions, _streams.LATEST_TRANSACTIONS_SQL),
+    "stream_clearing_files": (_streams.stream_clearing_files, _streams.STREAMED_RECORDS_SQL),
+    "flag_split_check": (_quality.flag_split_check, _quality.FLAG_SPLIT_SQL),
+    "token_format_check": (_quality.token_format_check, _quality.TOKEN_FORMAT_SQL),
+    "fx_provenance_check": (_quality.fx_provenance_check, _quality.FX_PROVENANCE_SQL),
+    "duplicate_customer_candidates": (_privacy.duplicate_customer_candidates, _privacy.DUPLICATE_CANDIDATES_SQL),
+    "token_vault_coverage": (_privacy.token_vault_coverage, _privacy.COVERAGE_SQL),
+    "balance_allocation_by_owner": (_marts.balance_allocation_by_owner, _marts.ALLOCATION_SQL),
+    "loan_delinquency": (_marts.loan_delinquency, _marts.DELINQUENCY_SQL),
+    "fx_exposure_daily": (_marts.fx_exposure_daily, _marts.FX_EXPOSURE_SQL),
+    "settlement_breaks_eur": (_clearing.settlement_breaks_eur, _clearing.BREAKS_EUR_SQL),
     "ingest_clearing_files": (_clearing.ingest_clearing_files, _clearing.CLEARING_OUTCOMES_SQL),
     "clearing_control_totals": (_clearing.clearing_control_totals, _clearing.CONTROL_TOTALS_SQL),
     "missing_clearing_days": (_clearing.missing_clearing_days, _clearing.DELIVERY_DAYS_SQL),

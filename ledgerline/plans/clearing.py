@@ -451,7 +451,8 @@ SELECT path, layout,
 FROM clearing_head WHERE utf8 AND len(lines) >= 2 AND cols <> expected
 """
 
-_WINNING_CTE = f"""{_sql.CLEARING_CTE},
+_WINNING_CTE = f"""{_sql.DAILY_RATES_CTE},
+{_sql.CLEARING_CTE},
 winners AS (SELECT settlement_date, file_sequence, max(revision) AS revision FROM (
               SELECT settlement_date, file_sequence, revision FROM clearing_landed
               UNION ALL SELECT settlement_date, file_sequence, revision FROM clearing_trailers) GROUP BY ALL),
@@ -472,8 +473,7 @@ FROM win_records r LEFT JOIN txn x ON x.transaction_reference = r.transaction_re
 LEFT JOIN t ON t.transaction_id = x.transaction_id
 """
 
-RECONCILIATION_SQL = f"""
-WITH {_WINNING_CTE},
+_RECONCILED_CTE = f"""{_WINNING_CTE},
 file_side AS (SELECT settlement_date, network, settlement_currency, sum(amount_total) AS ft, sum(record_count) AS fc
               FROM win_trailers GROUP BY ALL),
 t AS (SELECT * FROM {_sql.latest('txn_log', 'transaction_id')} WHERE card_id IS NOT NULL),
@@ -490,10 +490,14 @@ j AS (SELECT coalesce(f.settlement_date, l.settlement_date) AS sd, coalesce(f.ne
              coalesce(f.settlement_currency, l.settlement_currency) AS cc,
              coalesce(f.ft, 0) AS ft, coalesce(f.fc, 0) AS fc, coalesce(l.lt, 0) AS lt, coalesce(l.lc, 0) AS lc
       FROM file_side f FULL JOIN ledger_side l ON f.settlement_date = l.settlement_date AND f.network = l.network
-        AND f.settlement_currency = l.settlement_currency)
-SELECT sd, nw, cc, ft, fc, lt, lc, ft - lt,
-       CASE WHEN ft - lt = 0 THEN NULL WHEN abs(ft - lt) < abs(ft) * 0.001 AND abs(ft - lt) < 100 THEN 'warn' ELSE 'error' END
-FROM j
+        AND f.settlement_currency = l.settlement_currency),
+rec AS (SELECT *, ft - lt AS diff,
+               CASE WHEN ft - lt = 0 THEN NULL WHEN abs(ft - lt) < abs(ft) * 0.001 AND abs(ft - lt) < 100 THEN 'warn'
+                    ELSE 'error' END AS severity FROM j)"""
+
+RECONCILIATION_SQL = f"""
+WITH {_RECONCILED_CTE}
+SELECT sd, nw, cc, ft, fc, lt, lc, diff, severity FROM rec
 """
 
 MERCHANT_NAMES_SQL = f"""
@@ -501,3 +505,17 @@ WITH {_sql.CLEARING_CTE}
 SELECT merchant_name, {_sql.normalised_name('merchant_name')}, count(*) FROM clearing_landed
 WHERE merchant_name IS NOT NULL AND merchant_name <> '' GROUP BY merchant_name
 """
+
+BREAKS_EUR_SQL = f"""
+WITH {_RECONCILED_CTE},
+last_fact AS (SELECT max({_sql.utc_date('booked_at')}) AS d FROM txn_log),
+spans AS (SELECT quote_currency, min(rate_date) AS first_day, greatest(max(rate_date), (SELECT d FROM last_fact)) AS last_day
+          FROM schedule GROUP BY quote_currency),
+rdays AS (SELECT quote_currency, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS rate_day FROM spans),
+rates AS (SELECT d.quote_currency, d.rate_day, s.rate FROM rdays d ASOF JOIN schedule s ON d.quote_currency = s.quote_currency
+            AND timezone('UTC', d.rate_day + INTERVAL '23:59:59') >= s.published_at)
+SELECT rec.sd, rec.nw, rec.cc, rec.severity, rec.diff,
+       CASE WHEN rec.cc = 'EUR' THEN rec.diff ELSE {_sql.exact_div4('rec.diff', 'rates.rate')} END
+FROM rec LEFT JOIN rates ON rates.quote_currency = rec.cc AND rates.rate_day = rec.sd
+WHERE rec.severity IS NOT NULL
+"""

@@ -900,3 +900,44 @@ cand AS (SELECT t.transaction_id, t.booked_at, su.channel_code, su.unrecognised,
 SELECT {_sql.utc_month('booked_at')}, channel_code, count(*) AS n, count(*) FILTER (WHERE unrecognised) AS u, u / n
 FROM cand GROUP BY ALL
 """
+
+ALLOCATION_SQL = f"""
+WITH {_ACCOUNT_MOVEMENTS_CTE},
+h AS (SELECT * FROM {_sql.latest('holder_log', 'account_holder_id')} WHERE ownership_weight IS NOT NULL)
+SELECT b.balance_date, h.customer_id, sum(round(b.balance * h.ownership_weight, 4)), count(DISTINCT b.account_id)
+FROM balances b JOIN acc a ON a.account_id = b.account_id JOIN h ON h.account_id = b.account_id
+WHERE b.balance_date = last_day(b.balance_date) AND a.account_type_code IN ({_sql.sql_list(DEPOSIT_ACCOUNT_TYPES)})
+GROUP BY ALL
+"""
+
+DELINQUENCY_SQL = f"""
+WITH {_LOAN_BALANCES_CTE},
+m AS (SELECT * FROM loan_balances WHERE balance_date = last_day(balance_date)),
+i AS {_sql.latest('installment_log', 'loan_installment_id')},
+o AS (SELECT m.loan_id, m.balance_date, m.outstanding,
+             (SELECT min(i.due_date) FROM i WHERE i.loan_id = m.loan_id AND i.due_date <= m.balance_date
+                AND (i.paid_at IS NULL OR {_sql.utc_date('i.paid_at')} > m.balance_date OR i.paid_amount < i.due_amount)) AS oldest
+      FROM m),
+d AS (SELECT o.*, coalesce(date_diff('day', oldest, balance_date), 0) AS dpd,
+             CAST(date_trunc('month', l.disbursed_date) AS DATE) AS vintage FROM o JOIN l ON l.loan_id = o.loan_id)
+SELECT balance_date, vintage, count(*), sum(outstanding),
+       count(*) FILTER (WHERE dpd >= 30), count(*) FILTER (WHERE dpd >= 60), count(*) FILTER (WHERE dpd >= 90),
+       coalesce(sum(outstanding) FILTER (WHERE dpd >= 30), 0), coalesce(sum(outstanding) FILTER (WHERE dpd >= 60), 0),
+       coalesce(sum(outstanding) FILTER (WHERE dpd >= 90), 0)
+FROM d GROUP BY ALL
+"""
+
+FX_EXPOSURE_SQL = f"""
+WITH {_ACCOUNT_MOVEMENTS_CTE},
+{_sql.DAILY_RATES_CTE},
+last_fact AS (SELECT max({_sql.utc_date('booked_at')}) AS d FROM txn_log),
+spans AS (SELECT quote_currency, min(rate_date) AS first_day, greatest(max(rate_date), (SELECT d FROM last_fact)) AS last_day
+          FROM schedule GROUP BY quote_currency),
+rdays AS (SELECT quote_currency, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS rate_day FROM spans),
+rates AS (SELECT d.quote_currency, d.rate_day, s.rate FROM rdays d ASOF JOIN schedule s ON d.quote_currency = s.quote_currency
+            AND timezone('UTC', d.rate_day + INTERVAL '23:59:59') >= s.published_at),
+pos AS (SELECT b.balance_date, a.currency_code, sum(b.balance) AS position
+        FROM balances b JOIN acc a ON a.account_id = b.account_id WHERE a.currency_code <> 'EUR' GROUP BY ALL)
+SELECT p.balance_date, p.currency_code, p.position, r.rate, {_sql.exact_div4('p.position', 'r.rate')}
+FROM pos p LEFT JOIN rates r ON r.quote_currency = p.currency_code AND r.rate_day = p.balance_date
+"""

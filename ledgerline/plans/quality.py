@@ -14,8 +14,11 @@ from ledgerline.functions.money import divide_round4
 from ledgerline.functions.tokens import is_token, token_key
 from ledgerline.operators.history import dedup_rereads, end_of_time, scd2, start_of_time
 from ledgerline.plans.history import ACCOUNT_MEASURES, _tracked, account_versions, customer_versions, card_versions
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
-from ledgerline.plans.silver import silver_payments, silver_transactions
+from ledgerline.plans.silver import (
+    CONVERTED_PAYMENTS_CTE, CONVERTED_TRANSACTIONS_CTE, silver_payments, silver_transactions,
+)
 from ledgerline.sources.extracts import (
     AUDIT_COLUMNS, DECLARED_COLUMNS, EXTRACT_TABLES, EXTRACTS, FEED_FILES_FILLED, read_table, read_table_or_none,
 )
@@ -322,3 +325,50 @@ MIN_ROWS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, 1 AS minimum FROM {t}"
     for t in EXTRACT_TABLES + ("feed_files",)
 ) + "\n) WHERE row_count < minimum"
+
+_SILVER_FLAGS = """
+SELECT 'silver_transactions', 'is_customer_initiated', count(*) FILTER (WHERE is_customer_initiated IS NULL),
+       count(*) FILTER (WHERE is_customer_initiated), count(*) FILTER (WHERE NOT is_customer_initiated) FROM silver_txn
+UNION ALL
+SELECT 'silver_transactions', 'is_fx_carried', count(*) FILTER (WHERE is_fx_carried IS NULL),
+       count(*) FILTER (WHERE is_fx_carried), count(*) FILTER (WHERE NOT is_fx_carried) FROM silver_txn
+"""
+
+FLAG_SPLIT_SQL = f"""
+WITH t AS ({CONVERTED_TRANSACTIONS_CTE} {_SILVER_FLAGS}),
+p AS ({CONVERTED_PAYMENTS_CTE}
+      SELECT 'silver_payments', 'is_customer_initiated', count(*) FILTER (WHERE is_customer_initiated IS NULL),
+             count(*) FILTER (WHERE is_customer_initiated), count(*) FILTER (WHERE NOT is_customer_initiated) FROM silver_pay),
+u AS (SELECT * FROM t UNION ALL SELECT * FROM p)
+SELECT u.*, u.n = 0 AND u.t >= 1 AND u.f >= 1 FROM (SELECT * FROM u) u(s, c, n, t, f)
+"""
+
+
+def _token_format_sql(t: str) -> str:
+    ex = EXTRACTS[t]
+    cols = ", ".join(f"{{'c': '{c}', 'v': {_sql.token(c)}}}" for c in ex.identifiers)
+    return f"""SELECT * FROM (WITH {_sql.gate_cte('g', t, ex.key, ex.filled)}
+  SELECT DISTINCT '{t}', {ex.key}, s.c FROM (SELECT {ex.key}, unnest([{cols}]) AS s FROM g WHERE lands)
+  WHERE s.v IS NOT NULL AND NOT regexp_full_match(s.v, '[0-9a-f]{{32}}'))"""
+
+
+TOKEN_FORMAT_SQL = "\nUNION ALL\n".join(_token_format_sql(t) for t in IDENTIFIER_TABLES)
+
+FX_PROVENANCE_SQL = f"""
+WITH t AS ({CONVERTED_TRANSACTIONS_CTE}
+  SELECT 'transaction' AS source, transaction_id AS id, transaction_amount AS amount, transaction_currency_code AS ccy,
+         booked_at AS fact_at, amount_eur, fx_rate, fx_rate_date, is_fx_carried, is_fx_missing, is_fx_provisional FROM silver_txn),
+p AS ({CONVERTED_PAYMENTS_CTE}
+  SELECT 'payment', payment_id, payment_amount, payment_currency_code, initiated_at, amount_eur, fx_rate, fx_rate_date,
+         is_fx_carried, is_fx_missing, is_fx_provisional FROM silver_pay),
+u AS (SELECT * FROM t UNION ALL SELECT * FROM p)
+SELECT source, id, 'eur_rule' FROM u
+  WHERE ccy = 'EUR' AND (fx_rate <> 1 OR fx_rate_date IS NOT NULL OR is_fx_carried OR is_fx_missing OR is_fx_provisional)
+UNION ALL SELECT source, id, 'missing_rule' FROM u
+  WHERE is_fx_missing <> (amount_eur IS NULL) OR (is_fx_missing AND fx_rate IS NOT NULL)
+UNION ALL SELECT source, id, 'carried_rule' FROM u
+  WHERE ccy <> 'EUR' AND NOT is_fx_missing AND is_fx_carried <> (fx_rate_date IS DISTINCT FROM {_sql.utc_date('fact_at')})
+UNION ALL SELECT source, id, 'provisional_missing' FROM u WHERE is_fx_provisional AND is_fx_missing
+UNION ALL SELECT source, id, 'amount_rule' FROM u
+  WHERE amount_eur IS NOT NULL AND amount_eur IS DISTINCT FROM {_sql.exact_div4('amount', 'fx_rate')}
+"""

@@ -301,3 +301,22 @@ clearing_trailers AS (
   FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS ln, unnest(lines) AS line FROM clearing_verdicts WHERE outcome = 'new')
   WHERE ln >= 3 AND split_part(line, ',', 1) = 'T'
 )"""
+
+
+def gate_reasons_cte(name: str, table: str, key: str, filled, order) -> str:
+    """Like ``gate_cte`` with ``reason`` and ``column_name`` of every refused row."""
+    first_null = "coalesce(" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in order if c in set(filled)) + ")"
+    return gate_cte(name + "_g", table, key, filled) + f""",
+{name} AS (
+  SELECT *, CASE WHEN _null_key THEN 'null_key' WHEN coalesce(_pos > _first_valid, false) THEN 'duplicate_key'
+                 WHEN _bad THEN 'null_value' END AS reason,
+         CASE WHEN _null_key OR coalesce(_pos > _first_valid, false) THEN NULL ELSE {first_null} END AS column_name
+  FROM {name}_g
+)"""
+
+
+def trigram_list(text: str) -> str:
+    return f"list_distinct(list_transform(range(1, length({text}) - 1), lambda i: substring({text}, i, 3)))"
+
+
+UNICODE_TRIM = r"regexp_replace({0}, '^[\s\x{{0B}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+|[\s\x{{0B}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+$', '', 'g')"

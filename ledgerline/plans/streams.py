@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.session import shared_dir
 from ledgerline.sources.extracts import read_table, table_path
@@ -48,3 +49,19 @@ def stream_clearing_files(spark: SparkSession, root: str, work: str | None = Non
         "card_token string, merchant_category_code string, presentment string, settlement_currency string, "
         "settlement_amount decimal(18,4)",
     )
+
+
+# Reference SQL (DuckDB): what the streams converge to.
+
+LATEST_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, account_id, transaction_status_code, transaction_amount, transaction_currency_code, booked_at,
+       updated_at, _batch_id
+FROM {_sql.latest('txn_log', 'transaction_id')}
+"""
+
+STREAMED_RECORDS_SQL = f"""
+WITH {_sql.CLEARING_CTE}
+SELECT path, line_number, settlement_date, file_sequence, revision, transaction_reference, transaction_date, clearing_date,
+       network, card_token, merchant_category_code, presentment, settlement_currency, settlement_amount
+FROM clearing_landed
+"""
