@@ -72,6 +72,11 @@ REFERENCE_SQL = {
     "loan_delinquency": (_marts.loan_delinquency, _marts.DELINQUENCY_SQL),
     "fx_exposure_daily": (_marts.fx_exposure_daily, _marts.FX_EXPOSURE_SQL),
     "settlement_breaks_eur": (_clearing.settlement_breaks_eur, _clearing.BREAKS_EUR_SQL),
+    "source_freshness": (_feeds.source_freshness, _feeds.FRESHNESS_SQL),
+    "quarantine_summary": (_ops.quarantine_summary, _ops.QUARANTINE_SUMMARY_SQL),
+    "read_committed_bronze": (_ops.read_committed_bronze, _ops.COMMITTED_TRANSACTIONS_SQL),
+    "sanctions_versions_check": (_feeds.sanctions_versions_check, _feeds.SANCTION_VERSIONS_SQL),
+    "observed_intervals_check": (_feeds.observed_intervals_check, _feeds.INTERVAL_PROBLEMS_SQL),
     "ingest_clearing_files": (_clearing.ingest_clearing_files, _clearing.CLEARING_OUTCOMES_SQL),
     "clearing_control_totals": (_clearing.clearing_control_totals, _clearing.CONTROL_TOTALS_SQL),
     "missing_clearing_days": (_clearing.missing_clearing_days, _clearing.DELIVERY_DAYS_SQL),

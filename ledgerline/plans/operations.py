@@ -761,3 +761,34 @@ def _ledger_sql(t: str) -> str:
 
 
 BATCH_LEDGER_SQL = "\nUNION ALL\n".join(_ledger_sql(t) for t in EXTRACT_TABLES)
+
+
+def _refusals_sql(t: str) -> str:
+    ex = EXTRACTS[t]
+    order = list(DECLARED_COLUMNS[t]) + ["created_at", "updated_at", "is_deleted", "_batch_id", "_ingested_at"]
+    return f"""SELECT * FROM (WITH {_sql.gate_reasons_cte('g', t, ex.key, ex.filled, order)}
+  SELECT split_part(_batch_id, '-', 1) AS source, _batch_id AS batch, reason, column_name FROM g WHERE reason IS NOT NULL)"""
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {_sql.DAILY_RATES_CTE},
+{_sql.CLEARING_CTE},
+refusals AS (
+  {" UNION ALL ".join(_refusals_sql(t) for t in EXTRACT_TABLES)}
+  UNION ALL SELECT 'clearing', path, reason, NULL FROM clearing_records WHERE reason IS NOT NULL
+)
+SELECT source, reason, CASE WHEN reason = 'null_value' THEN column_name END AS col, count(*), count(DISTINCT batch)
+FROM refusals GROUP BY source, reason, col
+"""
+
+
+def _committed_txn_sql() -> str:
+    ex = EXTRACTS["txn_log"]
+    cols = []
+    for c in list(DECLARED_COLUMNS["txn_log"]) + ["created_at", "updated_at", "is_deleted", "_batch_id", "_ingested_at"]:
+        cols.append(f"{_sql.token(c)} AS {c}" if c in ex.identifiers else c)
+    return f"""WITH {_sql.gate_cte('g', 'txn_log', ex.key, ex.filled)}
+SELECT {", ".join(cols)}, {_sql.batch_date()} AS ingest_date, _batch_id AS batch_id FROM g WHERE lands"""
+
+
+COMMITTED_TRANSACTIONS_SQL = _committed_txn_sql()
