@@ -73,6 +73,12 @@ REFERENCE_SQL = {
     "fx_exposure_daily": (_marts.fx_exposure_daily, _marts.FX_EXPOSURE_SQL),
     "settlement_breaks_eur": (_clearing.settlement_breaks_eur, _clearing.BREAKS_EUR_SQL),
     "source_freshness": (_feeds.source_freshness, _feeds.FRESHNESS_SQL),
+    "tokenised_clearing_payloads": (_clearing.tokenised_clearing_payloads, _clearing.PAYLOADS_SQL),
+    "settlement_revision_check": (_clearing.settlement_revision_check, _clearing.REVISION_CHECK_SQL),
+    "history_interval_check": (_quality.history_interval_check, _quality.HISTORY_INTERVALS_SQL),
+    "measure_only_versions_check": (_quality.measure_only_versions_check, _quality.MEASURE_ONLY_SQL),
+    "sanctions_screening": (_privacy.sanctions_screening, _privacy.SCREENING_SQL),
+    "sanctions_exposure": (_privacy.sanctions_exposure, _privacy.EXPOSURE_SQL),
     "quarantine_summary": (_ops.quarantine_summary, _ops.QUARANTINE_SUMMARY_SQL),
     "read_committed_bronze": (_ops.read_committed_bronze, _ops.COMMITTED_TRANSACTIONS_SQL),
     "sanctions_versions_check": (_feeds.sanctions_versions_check, _feeds.SANCTION_VERSIONS_SQL),
@@ -94,6 +100,7 @@ REFERENCE_SQL = {
     "ingest_fx_rates": (_rates.ingest_fx_rates, _rates.LANDED_RATES_SQL),
     "fx_publication_schedule": (_rates.fx_publication_schedule, _rates.PUBLICATIONS_SQL),
     "daily_fx_rates": (_rates.daily_fx_rates, _rates.RATE_PER_DAY_SQL),
+    "ingest_rate_history": (_rates.ingest_rate_history, _rates.RATE_HISTORY_SQL),
     "silver_transactions": (_silver.silver_transactions, _silver.CONVERTED_TRANSACTIONS_SQL),
     "silver_payments": (_silver.silver_payments, _silver.CONVERTED_PAYMENTS_SQL),
     "monthly_eur_volume": (_marts.monthly_eur_volume, _marts.MONTHLY_EUR_VOLUME_SQL),

@@ -519,3 +519,38 @@ SELECT rec.sd, rec.nw, rec.cc, rec.severity, rec.diff,
 FROM rec LEFT JOIN rates ON rates.quote_currency = rec.cc AND rates.rate_day = rec.sd
 WHERE rec.severity IS NOT NULL
 """
+
+PAYLOADS_SQL = f"""
+WITH {_sql.CLEARING_CTE},
+p AS (
+  SELECT path, line_number, cols, fields, len(fields) = len(cols) AS fits,
+         CASE WHEN len(fields) = len(cols) THEN fields[list_position(cols, 'card_reference')] END AS ref,
+         CASE WHEN len(fields) = len(cols)
+              THEN list_transform(fields, lambda f, i: CASE WHEN i = list_position(cols, 'card_reference') THEN {_sql.token('f')} ELSE f END)
+              ELSE list_transform(fields, lambda f, i: CASE WHEN i > 1 AND f <> '' THEN {_sql.token('f')} ELSE f END) END AS t
+  FROM clearing_records
+),
+q AS (SELECT path, line_number, ref,
+             array_to_string(list_transform(t, lambda f: CASE WHEN regexp_matches(f, '[,"\\n\\r]')
+                                                             THEN '"' || replace(f, '"', '""') || '"' ELSE f END), ',') AS payload
+      FROM p),
+leaks AS (SELECT DISTINCT a.path FROM q a JOIN q b ON a.path = b.path
+          WHERE length(b.ref) >= 4 AND contains(a.payload, b.ref))
+SELECT path, line_number, payload FROM q WHERE path NOT IN (SELECT path FROM leaks)
+"""
+
+REVISION_CHECK_SQL = f"""
+WITH {_WINNING_CTE},
+both_sides AS (SELECT settlement_date, file_sequence, revision, path FROM clearing_landed
+               UNION ALL SELECT settlement_date, file_sequence, revision, path FROM clearing_trailers),
+split AS (SELECT b.settlement_date, b.file_sequence FROM both_sides b JOIN winners w USING (settlement_date, file_sequence, revision)
+          GROUP BY ALL HAVING count(DISTINCT b.path) > 1),
+kept AS (SELECT DISTINCT settlement_date, file_sequence FROM win_records
+         UNION SELECT DISTINCT settlement_date, file_sequence FROM win_trailers),
+lost AS (SELECT DISTINCT settlement_date, file_sequence FROM both_sides
+         EXCEPT SELECT settlement_date, file_sequence FROM kept)
+SELECT 'split', settlement_date, file_sequence, NULL, NULL FROM split
+UNION ALL SELECT 'lost_sequence', settlement_date, file_sequence, NULL, NULL FROM lost
+UNION ALL SELECT 'wrong_lag', settlement_date, file_sequence, path, line_number FROM win_records
+  WHERE settlement_date <> CAST(clearing_date + INTERVAL 1 DAY AS DATE)
+"""
