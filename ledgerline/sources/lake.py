@@ -165,8 +165,11 @@ def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake
         todo = df.join(committed, df["_batch_id"] == committed["batch_id"], "left_anti")
         validated, landed, refused = landed_and_refused(todo, ex, token_key)
         validated = validated.persist()
+        # Rebalance by the output partition so each batch directory gets few,
+        # reasonably sized files; adaptive execution splits an oversized batch.
         (landed.withColumn("ingest_date", batch_date("_batch_id"))
          .withColumn("batch_id", F.col("_batch_id"))
+         .hint("rebalance", "ingest_date", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingest_date", "batch_id")
          .parquet(f"{lake}/bronze/{ex.entity}"))
@@ -178,7 +181,9 @@ def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake
         )
         if sightings is not None:
             merge_vault(read_vault(spark, lake), sightings).write.mode("append").parquet(f"{lake}/vault")
-        ledger_rows.append(batch_counts(validated, ex.entity))
+        ledger_rows.append(batch_counts(validated, ex.entity).persist())
+        ledger_rows[-1].count()
+        validated.unpersist()
     if not ledger_rows:
         return read_ledger(spark, lake).limit(0)
     new = reduce(DataFrame.unionByName, ledger_rows)
