@@ -225,3 +225,50 @@ def read_committed(spark: SparkSession, lake: str, entity: str, schema: StructTy
     # The ledger holds one row per batch (bounded by entities x days), so it is broadcast.
     ledger = read_ledger(spark, lake).where(F.col("entity") == entity).select("batch_id")
     return rows.join(F.broadcast(ledger), "batch_id", "left_semi").select(*[f.name for f in full.fields])
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Rebuild a table in full at ``path`` and return it as stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def register_feed_batches(spark: SparkSession, lake: str, entity: str, batches: DataFrame) -> None:
+    """Append one ledger row per landed delivery: (batch_id, ingest_date, rows_landed, rows_quarantined)."""
+    rows = batches.select(
+        "batch_id",
+        F.lit(entity).alias("entity"),
+        "ingest_date",
+        (F.col("rows_landed") + F.col("rows_quarantined")).cast("bigint").alias("rows_read"),
+        F.col("rows_landed").cast("bigint"),
+        F.col("rows_quarantined").cast("bigint"),
+        F.lit(None).cast("timestamp").alias("watermark_from"),
+        F.lit(None).cast("timestamp").alias("watermark_to"),
+        F.lit("registered").alias("status"),
+        F.current_timestamp().alias("registered_at"),
+    )
+    rows.write.mode("append").parquet(f"{lake}/ledger")
+
+
+ERASURE_SCHEMA = StructType([StructField("token", StringType()), StructField("erased_at", TimestampType())])
+
+
+def erase_tokens(spark: SparkSession, lake: str, tokens: DataFrame) -> DataFrame:
+    """Log erased tokens (with the erasure time) that the vault holds; returns this run's log rows.
+
+    Readers of the vault drop logged tokens, so their raw values no longer
+    resolve; landed, tokenised data is left untouched.  Erasing a token
+    twice logs it once.
+    """
+    done = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
+    held = _read_or_empty(spark, f"{lake}/vault", VAULT_SCHEMA).select("token")
+    fresh = (tokens.select("token").distinct().join(held, "token", "left_semi")
+             .join(done, "token", "left_anti").withColumn("erased_at", F.current_timestamp()))
+    fresh.write.mode("append").parquet(f"{lake}/vault_erasures")
+    return fresh
+
+
+def live_vault(spark: SparkSession, lake: str) -> DataFrame:
+    """The vault without erased tokens."""
+    erased = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
+    return read_vault(spark, lake).join(erased, "token", "left_anti")
