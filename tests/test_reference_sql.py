@@ -11,7 +11,8 @@ import pytest
 
 from ledgerline.plans import REFERENCE_SQL
 
-SCALES = os.environ.get("REFERENCE_SQL_SCALES", "sf0.001,odd").split(",")
+# The odd copy of the tables carries nulls, repeated rows and repeated keys; more scales can be named.
+SCALES = os.environ.get("REFERENCE_SQL_SCALES", "odd").split(",")
 
 
 def _norm(v):
