@@ -66,6 +66,8 @@ REFERENCE_SQL = {
     "flag_split_check": (_quality.flag_split_check, _quality.FLAG_SPLIT_SQL),
     "token_format_check": (_quality.token_format_check, _quality.TOKEN_FORMAT_SQL),
     "fx_provenance_check": (_quality.fx_provenance_check, _quality.FX_PROVENANCE_SQL),
+    "soft_quality_expectations": (_quality.soft_quality_expectations, _quality.SOFT_EXPECTATIONS_SQL),
+    "daily_rates_check": (_quality.daily_rates_check, _quality.DAILY_RATES_PROBLEMS_SQL),
     "duplicate_customer_candidates": (_privacy.duplicate_customer_candidates, _privacy.DUPLICATE_CANDIDATES_SQL),
     "token_vault_coverage": (_privacy.token_vault_coverage, _privacy.COVERAGE_SQL),
     "balance_allocation_by_owner": (_marts.balance_allocation_by_owner, _marts.ALLOCATION_SQL),

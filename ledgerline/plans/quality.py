@@ -415,3 +415,113 @@ SELECT f.account_id, f.updated_at, 'measure_only' FROM flagged f
 WHERE f.measure_only AND EXISTS (SELECT 1 FROM v WHERE v.account_id = f.account_id AND v.valid_from = f.updated_at
                                  AND v.valid_from <> {_sql.START_TS})
 """
+
+
+def soft_quality_expectations(spark: SparkSession, root: str) -> DataFrame:
+    """Soft expectations on current data: invalid IBANs, missing emails, lapsed KYC of active holders."""
+    from ledgerline.functions.checks import iban_mod97_valid
+    from ledgerline.plans.coherence import holdings
+    from ledgerline.plans.silver import latest
+
+    def expectation(name: str, df: DataFrame, failing: F.Column) -> DataFrame:
+        return df.agg(F.count_if(failing).alias("failing"), F.count("*").alias("total")).select(
+            F.lit(name).alias("expectation"), "failing", "total",
+            F.when(F.col("total") > 0, F.col("failing") / F.col("total")).alias("share"))
+
+    acc = latest(spark, root, "account_log")
+    pay = latest(spark, root, "payment_log")
+    cust = latest(spark, root, "customer_log")
+    active = acc.where(F.col("account_status_code") == "active").select("account_id")
+    holders = holdings(spark, root).join(active, "account_id", "left_semi").select("customer_id").distinct()
+    parts = [
+        expectation("iban_invalid", acc.where(F.col("iban").isNotNull()), ~iban_mod97_valid(F.col("iban"))),
+        expectation("counterparty_iban_invalid", pay.where(F.col("counterparty_iban").isNotNull()),
+                    ~iban_mod97_valid(F.col("counterparty_iban"))),
+        expectation("email_missing", cust, F.col("email").isNull()),
+        expectation("kyc_lapsed", cust.join(holders, "customer_id", "left_semi"), F.col("kyc_status_code") == "expired"),
+    ]
+    return declared(reduce(DataFrame.unionByName, parts), "expectation string, failing bigint, total bigint, share double")
+
+
+def daily_rates_check(spark: SparkSession, root: str) -> DataFrame:
+    """Days missing from the daily rate table, non-euro quotes, and rows disagreeing with the rule.
+
+    The rule is derived again from the landed rates alone: per currency, the
+    latest landed rate whose 16:00 Berlin publication is at or before the
+    day's 23:59:59 UTC.  Landed rates and daily rows are unioned per currency
+    and a running ``last`` carries the rate in force; the table is bounded
+    by currencies x calendar days.
+    """
+    from ledgerline.operators.fx import berlin_16h
+    from ledgerline.plans.rates import daily_fx_rates
+    from ledgerline.plans.silver import fx_rates
+
+    daily = daily_fx_rates(spark, root)
+    landed = fx_rates(spark, root)
+    w = Window.partitionBy("quote_currency").orderBy("rate_day")
+    gaps = daily.select("quote_currency", "rate_day", F.lead("rate_day").over(w).alias("_next")).where(
+        F.datediff("_next", "rate_day") > 1).select(
+        "quote_currency", F.explode(F.sequence(F.date_add("rate_day", 1), F.date_sub("_next", 1))).alias("rate_day"),
+        F.lit("missing_day").alias("problem"))
+    base = landed.where(F.col("base_currency") != "EUR").select("quote_currency", F.col("rate_date").alias("rate_day"))
+    bad_base = daily.where(F.col("quote_currency") == "EUR").select("quote_currency", "rate_day").unionByName(base).select(
+        "quote_currency", "rate_day", F.lit("bad_base").alias("problem"))
+    end_of_day = F.col("rate_day").cast("timestamp") + F.expr("INTERVAL 86399 SECONDS")
+    events = landed.select(
+        "quote_currency", berlin_16h(F.col("rate_date")).alias("_t"), F.lit(0).alias("_kind"),
+        F.struct("rate", "rate_date").alias("_pub"), F.lit(None).cast("date").alias("rate_day"),
+        F.lit(None).cast("decimal(18,8)").alias("_rate"), F.lit(None).cast("date").alias("_rate_date"),
+    ).unionByName(daily.select(
+        "quote_currency", end_of_day.alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("struct<rate:decimal(18,8),rate_date:date>").alias("_pub"), "rate_day",
+        F.col("rate").alias("_rate"), F.col("rate_date").alias("_rate_date"),
+    ))
+    wt = Window.partitionBy("quote_currency").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    ruled = events.withColumn("_in_force", F.last("_pub", ignorenulls=True).over(wt)).where("_kind = 1")
+    disagrees = ruled.where(
+        ~F.col("_rate").eqNullSafe(F.col("_in_force.rate")) | ~F.col("_rate_date").eqNullSafe(F.col("_in_force.rate_date"))
+    ).select("quote_currency", "rate_day", F.lit("disagrees").alias("problem"))
+    out = gaps.unionByName(bad_base).unionByName(disagrees).distinct()
+    return declared(out, "quote_currency string, rate_day date, problem string")
+
+
+def _mod97_ok_sql(col: str) -> str:
+    moved = f"(substr({col}, 5) || substr({col}, 1, 4))"
+    digits = (f"array_to_string(list_transform(string_split({moved}, ''), lambda c: CASE WHEN c BETWEEN '0' AND '9' "
+              f"THEN c ELSE CAST(ascii(c) - 55 AS VARCHAR) END), '')")
+    rem = f"list_reduce(list_transform(string_split({digits}, ''), lambda d: CAST(d AS INTEGER)), lambda acc, d: (acc * 10 + d) % 97, 0)"
+    return f"(regexp_full_match({moved}, '[0-9A-Z]+') AND {rem} = 1)"
+
+
+SOFT_EXPECTATIONS_SQL = f"""
+WITH acc AS {_sql.latest('account_log', 'account_id')},
+pay AS {_sql.latest('payment_log', 'payment_id')},
+cust AS {_sql.latest('customer_log', 'customer_id')},
+holders AS (SELECT DISTINCT h.customer_id FROM {_sql.latest('holder_log', 'account_holder_id')} h
+            JOIN acc ON acc.account_id = h.account_id WHERE acc.account_status_code = 'active'),
+e AS (
+  SELECT 'iban_invalid' AS x, count(*) FILTER (WHERE NOT {_mod97_ok_sql('iban')}) AS f, count(*) AS t FROM acc WHERE iban IS NOT NULL
+  UNION ALL
+  SELECT 'counterparty_iban_invalid', count(*) FILTER (WHERE NOT {_mod97_ok_sql('counterparty_iban')}), count(*)
+  FROM pay WHERE counterparty_iban IS NOT NULL
+  UNION ALL SELECT 'email_missing', count(*) FILTER (WHERE email IS NULL), count(*) FROM cust
+  UNION ALL SELECT 'kyc_lapsed', count(*) FILTER (WHERE kyc_status_code = 'expired'), count(*)
+  FROM cust WHERE customer_id IN (SELECT customer_id FROM holders)
+)
+SELECT x, f, t, CASE WHEN t > 0 THEN f / t END FROM e
+"""
+
+DAILY_RATES_PROBLEMS_SQL = f"""
+WITH {_sql.DAILY_RATES_CTE},
+last_fact AS (SELECT max({_sql.utc_date('booked_at')}) AS d FROM txn_log),
+spans AS (SELECT quote_currency, min(rate_date) AS first_day, greatest(max(rate_date), (SELECT d FROM last_fact)) AS last_day
+          FROM schedule GROUP BY quote_currency),
+rdays AS (SELECT quote_currency, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS rate_day FROM spans),
+daily AS (SELECT d.quote_currency, d.rate_day, s.rate, s.rate_date FROM rdays d ASOF JOIN schedule s
+            ON d.quote_currency = s.quote_currency AND timezone('UTC', d.rate_day + INTERVAL '23:59:59') >= s.published_at),
+ruled AS (SELECT d.*, l.rate AS r2, l.rate_date AS d2 FROM daily d ASOF LEFT JOIN
+            (SELECT *, timezone('Europe/Berlin', rate_date + INTERVAL 16 HOUR) AS pub FROM landed_rates) l
+            ON d.quote_currency = l.quote_currency AND timezone('UTC', d.rate_day + INTERVAL '23:59:59') >= l.pub)
+SELECT quote_currency, rate_day, 'disagrees' FROM ruled WHERE rate IS DISTINCT FROM r2 OR rate_date IS DISTINCT FROM d2
+UNION ALL SELECT quote_currency, rate_day, 'bad_base' FROM daily WHERE quote_currency = 'EUR'
+"""
