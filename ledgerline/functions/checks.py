@@ -73,3 +73,35 @@ def month_start(ts: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     return F.to_date(ts)
+
+
+STRICT_PATTERNS = {
+    "int": PLAIN_INTEGER, "bigint": PLAIN_INTEGER, "smallint": PLAIN_INTEGER,
+    "date": ISO_DATE,
+    "boolean": r"\A(true|false)\z",
+    "timestamp": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z",
+}
+
+
+def strict_cast(col: Column, target: str, null_markers: tuple[str, ...] = ("",)) -> Column:
+    """A string cast to ``target`` with no trimming or guessing; null when it does not fit.
+
+    Plain integers and decimals (at most the target's scale), real
+    YYYY-MM-DD dates, timestamps with an offset and true/false are
+    accepted; empty text and the given markers are null.  ``try_cast``
+    alone accepts padding, exponents and offset-less times, so an anchored
+    pattern guards it.
+    """
+    t = target.replace(" ", "").lower()
+    if t.startswith("decimal"):
+        scale = int(t.split(",")[1].rstrip(")"))
+        pattern = r"\A-?[0-9]+(\.[0-9]{1,%d})?\z" % scale if scale else PLAIN_INTEGER
+    else:
+        pattern = STRICT_PATTERNS.get(t)
+    cast = F.when(col.rlike(pattern), col.try_cast(target)) if pattern else col.try_cast(target)
+    return F.when(col.isin(*null_markers), F.lit(None).cast(target)).otherwise(cast)
+
+
+def strict_cast_refused(col: Column, target: str, null_markers: tuple[str, ...] = ("",)) -> Column:
+    """True when a non-null, non-marker value does not cast strictly."""
+    return col.isNotNull() & ~col.isin(*null_markers) & strict_cast(col, target, null_markers).isNull()
