@@ -74,10 +74,25 @@ def first_field(line: Column) -> Column:
     return F.regexp_extract(line, r"^([^,]*)", 1)
 
 
+# Contract versions of the clearing layout: (version, in force from, column names).
+LAYOUT_VERSIONS = ((1, None, LAYOUT_1), (2, LAYOUT_2_FROM, LAYOUT_2))
+
+
 def expected_layout(modified_at: Column) -> tuple[Column, Column]:
-    """(layout number, expected column names) in force on modified_at's UTC date."""
-    v2 = F.to_date(modified_at) >= F.lit(LAYOUT_2_FROM).cast("date")
-    return F.when(v2, F.lit(2)).otherwise(F.lit(1)), F.when(v2, _lit_array(LAYOUT_2)).otherwise(_lit_array(LAYOUT_1))
+    """(layout version, expected column names) in force on modified_at's UTC date.
+
+    The highest version whose in-force date is null or on or before that day
+    applies; the layout table is small and fixed, so it becomes a CASE
+    expression rather than a join.
+    """
+    day = F.to_date(modified_at)
+    version, names = None, None
+    for number, start, columns in sorted(LAYOUT_VERSIONS, key=lambda v: v[0]):
+        applies = F.lit(True) if start is None else day >= F.lit(start).cast("date")
+        version = F.when(applies, F.lit(number)) if version is None else F.when(applies, F.lit(number)).otherwise(version)
+        names = (F.when(applies, _lit_array(columns)) if names is None
+                 else F.when(applies, _lit_array(columns)).otherwise(names))
+    return version, names
 
 
 def clearing_files(feed: DataFrame) -> DataFrame:
