@@ -18,7 +18,7 @@ from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import latest
 from ledgerline.session import shared_dir
 from ledgerline.sources.extracts import (
-    DECLARED_COLUMNS, EXTRACT_TABLES, EXTRACTS, batch_date, batch_entity, read_table,
+    DECLARED_COLUMNS, EXTRACT_TABLES, EXTRACTS, batch_date, batch_entity, declared_type, read_table,
     read_table_or_none,
 )
 from ledgerline.sources.lake import (
@@ -357,30 +357,6 @@ def decision_lag_profile(spark: SparkSession, root: str, horizon_days: int = 14)
     return declared(out, "scope string, min_lag int, mean_lag double, max_lag int, applications bigint")
 
 
-MONEY_COLUMNS = {"amount"}
-
-
-def declared_type(column: str) -> str:
-    """Declared type of a column by the naming rules of the extracts."""
-    if column.endswith("_amount") or column in MONEY_COLUMNS:
-        return "decimal(18,4)"
-    if column in ("ownership_weight", "nominal_annual_rate"):
-        return "decimal(18,8)"
-    if column in ("term_months", "installment_number"):
-        return "smallint"
-    if column.startswith("is_"):
-        return "boolean"
-    if column == "content":
-        return "binary"
-    if column.endswith("_at"):
-        return "timestamp"
-    if column.endswith("_date"):
-        return "date"
-    if column == "length" or (column.endswith("_id") and not column.startswith("_")):
-        return "bigint"
-    return "string"
-
-
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Stored schemas against the declared contracts: additive or breaking differences."""
     declared_rows, observed_rows = [], []

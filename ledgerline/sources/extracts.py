@@ -178,3 +178,27 @@ def batch_entity(col="_batch_id"):
 def batch_date(col="_batch_id"):
     """Logical ingest date written in a batch id ({entity}-{yyyyMMdd}T...)."""
     return F.to_date(F.regexp_extract(F.col(col), r"-(\d{8})T", 1), "yyyyMMdd")
+
+
+MONEY_COLUMNS = {"amount"}
+
+
+def declared_type(column: str) -> str:
+    """Declared type of a column by the naming rules of the extracts."""
+    if column.endswith("_amount") or column in MONEY_COLUMNS:
+        return "decimal(18,4)"
+    if column in ("ownership_weight", "nominal_annual_rate"):
+        return "decimal(18,8)"
+    if column in ("term_months", "installment_number"):
+        return "smallint"
+    if column.startswith("is_"):
+        return "boolean"
+    if column == "content":
+        return "binary"
+    if column.endswith("_at"):
+        return "timestamp"
+    if column.endswith("_date"):
+        return "date"
+    if column == "length" or (column.endswith("_id") and not column.startswith("_")):
+        return "bigint"
+    return "string"

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 
 from ledgerline.functions.tokens import token
 from ledgerline.operators.gate import quarantine_records, tokenise, validate
-from ledgerline.sources.extracts import EXTRACTS, Extract, batch_date
+from ledgerline.sources.extracts import AUDIT_COLUMNS, EXTRACTS, Extract, batch_date, declared_type
 
 LEDGER_SCHEMA = StructType([
     StructField("batch_id", StringType()),
@@ -41,6 +41,7 @@ LEDGER_SCHEMA = StructType([
     StructField("watermark_to", TimestampType()),
     StructField("status", StringType()),
     StructField("registered_at", TimestampType()),
+    StructField("failure_reason", StringType()),
 ])
 
 VAULT_SCHEMA = StructType([
@@ -158,10 +159,18 @@ def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake
     committed batch twice; partitions of uncommitted batches are replaced.
     Returns the ledger rows written by this run.
     """
-    committed = read_ledger(spark, lake).select("batch_id")
-    ledger_rows = []
+    committed = read_ledger(spark, lake).where(F.col("status") == "registered").select("batch_id")
+    ledger_rows, failed = [], []
     for table, df in root_tables.items():
         ex = EXTRACTS[table]
+        breaking = breaking_drift(df, ex)
+        if breaking:
+            # Breaking drift fails this entity's batches and no other; nothing lands.
+            failed.append(df.join(committed, df["_batch_id"] == committed["batch_id"], "left_anti")
+                          .select(F.col("_batch_id").alias("batch_id")).distinct()
+                          .withColumn("failure_reason", F.lit("; ".join(breaking))))
+            continue
+        df = df.select(*[c for c in df.columns if c in set(ex.columns) | set(AUDIT_COLUMNS)])
         todo = df.join(committed, df["_batch_id"] == committed["batch_id"], "left_anti")
         validated, landed, refused = landed_and_refused(todo, ex, token_key)
         validated = validated.persist()
@@ -184,19 +193,46 @@ def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake
         ledger_rows.append(batch_counts(validated, ex.entity).persist())
         ledger_rows[-1].count()
         validated.unpersist()
+    if failed:
+        reduce(DataFrame.unionByName, failed).select(
+            "batch_id", F.substring_index("batch_id", "-", 1).alias("entity"), batch_date("batch_id").alias("ingest_date"),
+            *[F.lit(None).cast("bigint").alias(c) for c in ("rows_read", "rows_landed", "rows_quarantined")],
+            F.lit(None).cast("timestamp").alias("watermark_from"), F.lit(None).cast("timestamp").alias("watermark_to"),
+            F.lit("failed").alias("status"), F.current_timestamp().alias("registered_at"), "failure_reason",
+        ).write.mode("append").parquet(f"{lake}/ledger")
     if not ledger_rows:
         return read_ledger(spark, lake).limit(0)
     new = reduce(DataFrame.unionByName, ledger_rows)
-    new = with_watermarks(new, read_ledger(spark, lake))
+    new = with_watermarks(new, read_ledger(spark, lake).where(F.col("status") == "registered"))
     new = new.select(
         "batch_id", "entity", "ingest_date", "rows_read", "rows_landed", "rows_quarantined",
         "watermark_from", "watermark_to", F.lit("registered").alias("status"),
-        F.current_timestamp().alias("registered_at"),
+        F.current_timestamp().alias("registered_at"), F.lit(None).cast("string").alias("failure_reason"),
     )
     new.write.mode("append").parquet(f"{lake}/ledger")
     return new
 
 
+def breaking_drift(df: DataFrame, extract: Extract) -> list[str]:
+    """Breaking differences between a delivered extract and its contract.
+
+    A declared column that is missing, or present with another type, is
+    breaking; an added column is not (it is dropped before landing).
+    """
+    observed = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    problems = []
+    for column in list(extract.columns) + list(AUDIT_COLUMNS):
+        if column not in observed:
+            problems.append(f"{column} removed")
+        elif observed[column] != declared_type(column) and column not in TYPE_EXCEPTIONS:
+            problems.append(f"{column} is {observed[column]}, declared {declared_type(column)}")
+    return problems
+
+
+# Columns whose stored type the naming rule does not describe.
+TYPE_EXCEPTIONS = ("date_of_birth",)
+
+
 def with_watermarks(new_batches: DataFrame, ledger: DataFrame) -> DataFrame:
     """watermark_from/to per batch, carried on from the committed ledger.
 
@@ -246,6 +282,7 @@ def register_feed_batches(spark: SparkSession, lake: str, entity: str, batches:
         F.lit(None).cast("timestamp").alias("watermark_to"),
         F.lit("registered").alias("status"),
         F.current_timestamp().alias("registered_at"),
+        F.lit(None).cast("string").alias("failure_reason"),
     )
     rows.write.mode("append").parquet(f"{lake}/ledger")
 

@@ -79,3 +79,19 @@ def test_erasure_is_logged_and_idempotent(spark, scratch):
     assert after.where(F.col("raw_value") == "Ben").count() == 1
     assert spark.read.parquet(f"{lake}/vault_erasures").count() == 1
     assert FILLED_COLUMNS["customer_log"]
+
+
+def test_breaking_drift_fails_only_that_entity(spark, scratch):
+    lake = f"{scratch}/lake"
+    good = _df(spark, [_row(1, "Anna", 1, 2)])
+    dropped = good.drop("email")
+    added = good.withColumn("nickname", F.lit("x"))
+    from ledgerline.sources.lake import ingest_extracts as land
+    land(spark, {"customer_log": dropped}, lake, "k")
+    ledger = read_ledger(spark, lake).collect()
+    assert [(r.status, "email removed" in r.failure_reason) for r in ledger] == [("failed", True)]
+    land(spark, {"customer_log": added}, lake, "k")
+    statuses = sorted(r.status for r in read_ledger(spark, lake).collect())
+    assert statuses == ["failed", "registered"]
+    landed = spark.read.parquet(f"{lake}/bronze/customers")
+    assert "nickname" not in landed.columns and landed.count() == 1
