@@ -127,7 +127,7 @@ def partition_agreement(spark: SparkSession, lake: str, entity: str) -> DataFram
         F.count("*").alias("held"),
         F.count_if(F.col("_batch_id") != F.col("batch_id")).alias("foreign_rows"),
     )
-    ledger = read_ledger(spark, lake).where(F.col("entity") == entity).select(
+    ledger = read_ledger(spark, lake).where((F.col("entity") == entity) & (F.col("status") == "registered")).select(
         F.col("batch_id").alias("path_batch"), F.col("ingest_date").alias("ledger_date"), "rows_landed"
     )
     j = held.join(ledger, "path_batch", "full")
@@ -434,7 +434,7 @@ def source_constraint_report(spark: SparkSession, root: str) -> DataFrame:
 def lake_integrity(spark: SparkSession, lake: str, entities: list[str]) -> DataFrame:
     """Problems of a landed lake: one row per (check, entity, batch) found.
 
-    open_batch: a ledger row not registered.  registered_without_files: a
+    open_batch: a ledger row neither registered nor failed.  registered_without_files: a
     registered batch with landed rows but no bronze partition.  orphan_files:
     a bronze partition with no ledger row (informational).  watermark_ahead:
     a ledger watermark later than the greatest landed audit time so far.
@@ -442,8 +442,9 @@ def lake_integrity(spark: SparkSession, lake: str, entities: list[str]) -> DataF
     """
     ledger = read_ledger(spark, lake)
     quarantine = read_quarantine(spark, lake).groupBy("entity", "batch_id").agg(F.count("*").alias("_q"))
-    parts = [ledger.where(F.col("status") != "registered").select(
+    parts = [ledger.where(~F.col("status").isin("registered", "failed")).select(
         F.lit("open_batch").alias("check"), "entity", "batch_id")]
+    ledger = ledger.where(F.col("status") == "registered")
     for entity in entities:
         bronze = spark.read.parquet(f"{lake}/bronze/{entity}")
         held = bronze.groupBy("batch_id").agg(F.count("*").alias("_held"), F.max("updated_at").alias("_max"))

@@ -259,7 +259,8 @@ def read_committed(spark: SparkSession, lake: str, entity: str, schema: StructTy
     ])
     rows = _read_or_empty(spark, f"{lake}/bronze/{entity}", full)
     # The ledger holds one row per batch (bounded by entities x days), so it is broadcast.
-    ledger = read_ledger(spark, lake).where(F.col("entity") == entity).select("batch_id")
+    ledger = read_ledger(spark, lake).where((F.col("entity") == entity) & (F.col("status") == "registered")).select(
+        "batch_id")
     return rows.join(F.broadcast(ledger), "batch_id", "left_semi").select(*[f.name for f in full.fields])
 
 
