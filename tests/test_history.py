@@ -114,3 +114,23 @@ def test_winning_revision(spark):
         (date(2026, 8, 3), 1, 2), (date(2026, 8, 4), 1, 1), (date(2026, 8, 4), 2, 1),
         (date(2026, 8, 5), 1, 3), (date(2026, 8, 6), 1, 2),
     }
+
+
+def test_interval_problems_find_planted_defects(spark):
+    from ledgerline.plans.quality import interval_problems
+
+    end = END_OF_TIME
+    versions = spark.createDataFrame(
+        [
+            (1, START_OF_TIME, jul(5), False), (1, jul(5), end, True),            # clean
+            (2, jul(1), jul(5), False), (2, jul(4), end, True),                   # late start and overlap
+            (3, START_OF_TIME, jul(5), False), (3, jul(7), end, False),           # gap and wrong current
+            (4, START_OF_TIME, jul(9), True),                                     # open tail, wrong current
+            (5, START_OF_TIME, jul(5), False), (5, jul(8), end, True),            # gap explained by a delete
+        ],
+        "k long, valid_from timestamp, valid_to timestamp, is_current boolean",
+    )
+    deletes = spark.createDataFrame([(5, jul(5))], "_k long, _del_at timestamp")
+    got = {(r.record_key, r.problem) for r in interval_problems(versions, deletes, "h", "k").collect()}
+    assert got == {(2, "late_start"), (2, "overlap"), (3, "gap"), (3, "wrong_current"),
+                   (4, "open_tail"), (4, "wrong_current")}

@@ -95,3 +95,16 @@ def test_breaking_drift_fails_only_that_entity(spark, scratch):
     assert statuses == ["failed", "registered"]
     landed = spark.read.parquet(f"{lake}/bronze/customers")
     assert "nickname" not in landed.columns and landed.count() == 1
+
+
+def test_lake_integrity_finds_planted_defects(spark, scratch):
+    from ledgerline.plans.operations import lake_integrity
+
+    lake = f"{scratch}/lake"
+    ingest_extracts(spark, {"customer_log": _df(spark, [_row(1, "Anna", 1, 2), _row(2, "Ben", 1, 3)])}, lake, "k")
+    assert lake_integrity(spark, lake, ["customers"]).count() == 0
+    stray = _df(spark, [_row(9, "Stray", 5, 6)]).withColumn("ingest_date", F.lit("2025-01-06").cast("date")) \
+        .withColumn("batch_id", F.col("_batch_id"))
+    stray.write.mode("append").partitionBy("ingest_date", "batch_id").parquet(f"{lake}/bronze/customers")
+    found = {(r.check, r.batch_id) for r in lake_integrity(spark, lake, ["customers"]).collect()}
+    assert found == {("orphan_files", "customers-20250106T020000-01")}
