@@ -9,6 +9,7 @@ join only when the runtime size of a side proves small.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,18 +45,19 @@ def local_session(app_name: str = "ledgerline", cores: str = "*") -> SparkSessio
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder for written tables and stream checkpoints.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session names none (a local test run) is a fresh folder made
-    and registered as the checkpoint folder.
+    The session names it in ``spark.checkpoint.dir``; the value is used as it
+    stands, scheme included, so that every executor resolves it alike.  A
+    session without one gets a fresh temporary folder when it runs inside a
+    single process (``local[n]``, as in tests).  On a cluster that would be a
+    folder only one machine sees, so a missing setting is an error there.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.removeprefix("file:")
-    folder = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.match(r"local(\[|$)", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+    return context.getCheckpointDir()
