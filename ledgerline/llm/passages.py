@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.store import stored
+
 BETWEEN = re.compile(r"\s*\n\s*|(?<=[.!?])\s+|\s+(?=[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ])")
 
 
@@ -81,9 +83,13 @@ def remove_repeats(docs: DataFrame, words: int = 10) -> DataFrame:
         return pd.DataFrame({"text": [t for t, _ in rows], "removed": [g for _, g in rows]}, dtype=object)
 
     key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    found = docs.select(key.alias("doc"), F.posexplode(hashed("text")).alias("unit", "digest"))
+    found = stored(docs.select(key.alias("doc"), hashed("text").alias("digests")), "digests").select(
+        "doc", F.posexplode("digests").alias("unit", "digest")
+    )
     first = found.groupBy("digest").agg(F.min(F.struct("doc", "unit")).alias("first"), F.count("*").alias("n"))
-    again = found.join(first.where("n > 1").select("digest", "first"), "digest").where(
+    # Stored, the join starts from plain rows on both sides and Spark can split a digest that very many documents hold.
+    shared = stored(first.where("n > 1").select("digest", "first"), "repeated")
+    again = found.join(shared, "digest").where(
         (F.col("doc") != F.col("first.doc")) | (F.col("unit") != F.col("first.unit"))
     )
     repeated = again.groupBy("doc").agg(F.collect_list("unit").alias("repeated"))
