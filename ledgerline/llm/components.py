@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if larger:
             both = both.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        joined = both.join(least, "a")
+        # Stored, the join starts from plain rows on both sides and Spark can split a hub.
+        joined = both.join(stored(least, "least"), "a")
         if larger:
             return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         # Here b < a for every pair: the smaller neighbours and the node itself join the least.
