@@ -128,7 +128,9 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
         (((1 << high) - (1 << low)) ^ (1 << bit)) for low, high in zip(edges, edges[1:]) for bit in range(low, high)
     ]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    variants = fingerprints.select(
+    # Each row becomes 64: without a fixed number of partitions the few bytes before would all go to one or two tasks.
+    parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = fingerprints.repartition(parts).select(
         "fp", F.posexplode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("slot", "mask")
     ).select("slot", F.col("mask").bitwiseAND(F.col("fp")).alias("key"), "fp")
     shared = variants.groupBy("slot", "key").count().where("count > 1")
