@@ -33,7 +33,7 @@ class _Hashes(dict):
     """Word hashes, remembered while the vocabulary stays small."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 200_000:
+        if len(self) > 50_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, language, mixing, pages, passages, quality, simhash, toxicity
+from ledgerline.session import configure
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}.parquet")
+    return configure(spark).read.parquet(f"{root}/{name}.parquet")
 
 
 def held_out(fold: int, folds: int) -> Column:

@@ -32,7 +32,7 @@ class _Places(dict):
     """Buckets of a word and of its shape (``Word!!`` has the shape ``Xx!``), remembered while they are few."""
 
     def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) > 200_000:
+        if len(self) > 50_000:
             self.clear()
         self[word] = places = bucket(word.lower()), bucket("shape " + RUNS.sub(r"\1", word.translate(SHAPE))[:8])
         return places
