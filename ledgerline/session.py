@@ -19,6 +19,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows sent to a Python worker at once: texts are long, and workers hold a batch several times over.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
