@@ -44,7 +44,7 @@ class CrossParser:
             tables.append(following * self.width * 2 + ended)
             self.roots.append(states * self.width * 2)
             states += len(table)
-        self.table = np.concatenate(tables).astype(np.int64 if states * self.width * 2 >= 1 << 31 else np.int32).ravel()
+        self.table = np.concatenate([*tables, np.empty((0, self.width), np.int64)]).astype(np.int64 if states * self.width * 2 >= 1 << 31 else np.int32).ravel()
 
     def encode(self, text: str) -> np.ndarray:
         """Letters as symbols; everything between two words is one space."""
