@@ -28,7 +28,7 @@ def iban_mod97_valid(col: Column) -> Column:
     the remainder of the resulting number mod 97 must be 1.  The remainder is
     folded digit by digit, so numbers of any length stay exact.
     """
-    moved = F.concat(F.substring(col, 5, 1000), F.substring(col, 1, 4))
+    moved = F.concat(F.substring(col, 5, 2**31 - 1), F.substring(col, 1, 4))
     chars = F.split(moved, "")
     digits = F.array_join(
         F.transform(

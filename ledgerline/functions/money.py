@@ -1,13 +1,10 @@
 """Exact decimal money arithmetic.
 
 Money is decimal(18,4) and rates decimal(18,8).  ``amount / rate`` rounded
-half away from zero to 4 places is computed on integers: with a and r the
-amount and rate in units of 1e-4 and 1e-8,
-
-    eur_units = sign(a) * ((2 * |a| * 1e8 + r) div (2 * r))
-
-which never passes through binary floating point and avoids the intermediate
-rounding of Spark's decimal division.
+half away from zero to 4 places is computed on integers: the amount in units
+of 1e-12 is divided by the rate in units of 1e-8, and a remainder of half the
+rate or more adds one.  That never passes through binary floating point and
+avoids the intermediate rounding of Spark's decimal division.
 """
 
 from __future__ import annotations
@@ -38,8 +35,10 @@ def divide_round4(amount: Column | str, rate: Column | str, result_type: str = M
     """
     a = (_col(amount).cast("decimal(28,4)") * F.lit(10000)).cast("decimal(38,0)")
     r = (_col(rate).cast("decimal(28,8)") * F.lit(100000000)).cast("decimal(38,0)")
-    numerator = (F.abs(a) * F.lit(200000000) + r).cast("decimal(38,0)")
-    units = integral_divide(numerator, (r * F.lit(2)).cast("decimal(38,0)"))
+    shifted = (F.abs(a) * F.lit(100000000)).cast("decimal(38,0)")
+    whole = integral_divide(shifted, r)
+    remainder = shifted - whole * r
+    units = whole + F.when(remainder * 2 >= r, 1).otherwise(0)
     signed = F.when(a < 0, -units).otherwise(units)
     return (signed.cast("decimal(38,0)") * F.lit(Decimal("0.0001"))).cast(result_type)
 

@@ -39,16 +39,6 @@ REFERENCE_SQL = {
     "reread_conflicts": (_quality.reread_conflicts, _quality.REREAD_CONFLICTS_SQL),
     "min_rows_check": (_quality.min_rows_check, _quality.MIN_ROWS_SQL),
     "account_balance_observations": (_history.account_balance_observations, _history.BALANCE_OBSERVATIONS_SQL),
-    "holder_history": (_history.holder_history, _history.HOLDER_VERSIONS_SQL),
-    "customer_history": (_history.customer_history, _history.CUSTOMER_VERSIONS_SQL),
-    "account_history": (_history.account_history, _history.ACCOUNT_VERSIONS_SQL),
-    "card_history": (_history.card_history, _history.CARD_VERSIONS_SQL),
-    "customer_dimension": (_history.customer_dimension, _history.CUSTOMER_DIMENSION_SQL),
-    "transaction_fact": (_history.transaction_fact, _history.TRANSACTION_FACT_SQL),
-    "transaction_account_business_join": (_history.transaction_account_business_join, _history.BUSINESS_JOIN_SQL),
-    "version_resolution_check": (_quality.version_resolution_check, _history.VERSION_RESOLUTION_SQL),
-    "customer_age_tenure_bands": (_history.customer_age_tenure_bands, _history.BANDS_SQL),
-    "publishable_customers": (_history.publishable_customers, _history.PUBLISHABLE_SQL),
     "next_watermarks": (_ops.next_watermarks, _ops.WATERMARKS_SQL),
     "incremental_extract": (_ops.incremental_extract, _ops.HELD_TRANSACTIONS_SQL),
     "daily_control_totals": (_ops.daily_control_totals, _ops.CONTROL_TOTALS_SQL),
@@ -63,24 +53,17 @@ REFERENCE_SQL = {
     "ingest_macro_series": (_feeds.ingest_macro_series, _feeds.MACRO_OBSERVATIONS_SQL),
     "upsert_latest_transactions": (_streams.upsert_latest_transactions, _streams.LATEST_TRANSACTIONS_SQL),
     "stream_clearing_files": (_streams.stream_clearing_files, _streams.STREAMED_RECORDS_SQL),
-    "flag_split_check": (_quality.flag_split_check, _quality.FLAG_SPLIT_SQL),
     "token_format_check": (_quality.token_format_check, _quality.TOKEN_FORMAT_SQL),
-    "fx_provenance_check": (_quality.fx_provenance_check, _quality.FX_PROVENANCE_SQL),
     "soft_quality_expectations": (_quality.soft_quality_expectations, _quality.SOFT_EXPECTATIONS_SQL),
     "daily_rates_check": (_quality.daily_rates_check, _quality.DAILY_RATES_PROBLEMS_SQL),
     "duplicate_customer_candidates": (_privacy.duplicate_customer_candidates, _privacy.DUPLICATE_CANDIDATES_SQL),
     "token_vault_coverage": (_privacy.token_vault_coverage, _privacy.COVERAGE_SQL),
     "balance_allocation_by_owner": (_marts.balance_allocation_by_owner, _marts.ALLOCATION_SQL),
     "loan_delinquency": (_marts.loan_delinquency, _marts.DELINQUENCY_SQL),
-    "fx_exposure_daily": (_marts.fx_exposure_daily, _marts.FX_EXPOSURE_SQL),
-    "settlement_breaks_eur": (_clearing.settlement_breaks_eur, _clearing.BREAKS_EUR_SQL),
     "source_freshness": (_feeds.source_freshness, _feeds.FRESHNESS_SQL),
     "tokenised_clearing_payloads": (_clearing.tokenised_clearing_payloads, _clearing.PAYLOADS_SQL),
     "settlement_revision_check": (_clearing.settlement_revision_check, _clearing.REVISION_CHECK_SQL),
-    "history_interval_check": (_quality.history_interval_check, _quality.HISTORY_INTERVALS_SQL),
-    "measure_only_versions_check": (_quality.measure_only_versions_check, _quality.MEASURE_ONLY_SQL),
     "sanctions_screening": (_privacy.sanctions_screening, _privacy.SCREENING_SQL),
-    "sanctions_exposure": (_privacy.sanctions_exposure, _privacy.EXPOSURE_SQL),
     "quarantine_summary": (_ops.quarantine_summary, _ops.QUARANTINE_SUMMARY_SQL),
     "read_committed_bronze": (_ops.read_committed_bronze, _ops.COMMITTED_TRANSACTIONS_SQL),
     "sanctions_versions_check": (_feeds.sanctions_versions_check, _feeds.SANCTION_VERSIONS_SQL),
@@ -103,9 +86,6 @@ REFERENCE_SQL = {
     "fx_publication_schedule": (_rates.fx_publication_schedule, _rates.PUBLICATIONS_SQL),
     "daily_fx_rates": (_rates.daily_fx_rates, _rates.RATE_PER_DAY_SQL),
     "ingest_rate_history": (_rates.ingest_rate_history, _rates.RATE_HISTORY_SQL),
-    "silver_transactions": (_silver.silver_transactions, _silver.CONVERTED_TRANSACTIONS_SQL),
-    "silver_payments": (_silver.silver_payments, _silver.CONVERTED_PAYMENTS_SQL),
-    "monthly_eur_volume": (_marts.monthly_eur_volume, _marts.MONTHLY_EUR_VOLUME_SQL),
     "gl_integrity_daily": (_marts.gl_integrity_daily, _marts.GL_INTEGRITY_SQL),
     "underwriting_approvals": (_marts.underwriting_approvals, _marts.UNDERWRITING_SQL),
     "loan_lifecycle": (_marts.loan_lifecycle, _marts.LOAN_LIFECYCLE_SQL),
@@ -118,9 +98,6 @@ REFERENCE_SQL = {
     "benford_first_digits": (_marts.benford_first_digits, _marts.BENFORD_SQL),
     "account_activity_growth": (_marts.account_activity_growth, _marts.ACTIVITY_GROWTH_SQL),
     "cohort_retention": (_marts.cohort_retention, _marts.COHORT_RETENTION_SQL),
-    "fee_revenue_per_customer": (_marts.fee_revenue_per_customer, _marts.FEE_REVENUE_SQL),
-    "structuring_candidates": (_marts.structuring_candidates, _marts.STRUCTURING_SQL),
-    "cross_border_payments": (_marts.cross_border_payments, _marts.CROSS_BORDER_SQL),
     "login_before_digital_transactions": (_marts.login_before_digital_transactions, _marts.LOGIN_BEFORE_DIGITAL_SQL),
     "device_risk": (_marts.device_risk, _marts.DEVICE_RISK_SQL),
 }

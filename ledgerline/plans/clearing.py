@@ -506,19 +506,6 @@ SELECT merchant_name, {_sql.normalised_name('merchant_name')}, count(*) FROM cle
 WHERE merchant_name IS NOT NULL AND merchant_name <> '' GROUP BY merchant_name
 """
 
-BREAKS_EUR_SQL = f"""
-WITH {_RECONCILED_CTE},
-last_fact AS (SELECT max({_sql.utc_date('booked_at')}) AS d FROM txn_log),
-spans AS (SELECT quote_currency, min(rate_date) AS first_day, greatest(max(rate_date), (SELECT d FROM last_fact)) AS last_day
-          FROM schedule GROUP BY quote_currency),
-rdays AS (SELECT quote_currency, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS rate_day FROM spans),
-rates AS (SELECT d.quote_currency, d.rate_day, s.rate FROM rdays d ASOF JOIN schedule s ON d.quote_currency = s.quote_currency
-            AND timezone('UTC', d.rate_day + INTERVAL '23:59:59') >= s.published_at)
-SELECT rec.sd, rec.nw, rec.cc, rec.severity, rec.diff,
-       CASE WHEN rec.cc = 'EUR' THEN rec.diff ELSE {_sql.exact_div4('rec.diff', 'rates.rate')} END
-FROM rec LEFT JOIN rates ON rates.quote_currency = rec.cc AND rates.rate_day = rec.sd
-WHERE rec.severity IS NOT NULL
-"""
 
 PAYLOADS_SQL = f"""
 WITH {_sql.CLEARING_CTE},

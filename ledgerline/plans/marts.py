@@ -16,7 +16,7 @@ from ledgerline.plans.rates import daily_fx_rates
 from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import (
-    CONVERTED_PAYMENTS_CTE, CONVERTED_TRANSACTIONS_CTE, CREDIT_PAYMENT_TYPES, CUSTOMER_INITIATED_TRANSACTION_TYPES,
+    CREDIT_PAYMENT_TYPES, CUSTOMER_INITIATED_TRANSACTION_TYPES,
     POSTED_PAYMENT_STATUSES, POSTED_TRANSACTION_STATUSES,
     SCHEME_PAYMENT_TYPES, latest,
     signed_payment_amount, silver_payments, silver_transactions,
@@ -581,18 +581,24 @@ def amortise(loans: DataFrame) -> DataFrame:
 
     m = annual rate / 12 and f = (1 + m)^n are built by decimal
     multiplication (26 decimal places), never ``pow``; payment =
-    cents(P*m*f/(f-1)), or cents(P/n) at a zero rate.  Each month's interest
+    cents(P*m*f/(f-1)), or cents(P/n) at a zero rate.  Spark gives such a
+    quotient nine decimals only, so its remainder is divided once more for
+    the next nine.  Each month's interest
     is cents(balance * m) on the opening balance.  Cents round half up.
     """
     m = (F.col("nominal_annual_rate").cast("decimal(38,30)") / F.lit(12)).cast("decimal(27,26)")
     one_plus = (F.lit(1) + m).cast("decimal(28,26)")
     f = F.aggregate(
         F.sequence(F.lit(1), F.col("term_months").cast("int")),
-        F.lit(1).cast("decimal(29,26)"),
-        lambda acc, _: (acc * one_plus).cast("decimal(29,26)"),
+        F.lit(1).cast("decimal(32,26)"),
+        lambda acc, _: (acc * one_plus).cast("decimal(32,26)"),
     )
     p = F.col("principal_amount")
-    level = F.round((p.cast("decimal(20,4)") * m * (f / (f - 1)).cast("decimal(30,24)")), 2)
+    above = (f - 1).cast("decimal(32,26)")
+    first = (f / above).cast("decimal(15,9)")
+    rest = ((f - (first * above).cast("decimal(32,26)")).cast("decimal(27,26)") * F.lit(10**9)).cast("decimal(28,17)")
+    quotient = first.cast("decimal(24,18)") + ((rest / above).cast("decimal(20,9)") * F.lit("0.000000001").cast("decimal(9,9)")).cast("decimal(24,18)")
+    level = F.round((p.cast("decimal(14,4)") * m).cast("decimal(34,24)") * quotient.cast("decimal(24,18)"), 2)
     payment = F.when(F.col("nominal_annual_rate") == 0, F.round(p / F.col("term_months"), 2)).otherwise(level).cast("decimal(18,4)")
     staged = loans.select("loan_id", "disbursed_date", p.alias("principal"), F.col("term_months").cast("int").alias("n"),
                           m.alias("m"), payment.alias("payment"))
@@ -634,12 +640,6 @@ def loan_amortisation_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 _POSTED_T = _sql.sql_list(POSTED_TRANSACTION_STATUSES)
 
-MONTHLY_EUR_VOLUME_SQL = CONVERTED_TRANSACTIONS_CTE + f"""
-SELECT {_sql.utc_month('booked_at')}, transaction_currency_code, count(*), sum(transaction_amount), sum(amount_eur),
-       count(*) FILTER (WHERE is_fx_carried), count(*) FILTER (WHERE is_fx_missing),
-       count(*) FILTER (WHERE is_fx_provisional)
-FROM silver_txn WHERE transaction_status_code IN ({_POSTED_T}) GROUP BY ALL
-"""
 
 GL_INTEGRITY_SQL = f"""
 SELECT posting_date, entry_currency_code,
@@ -839,38 +839,6 @@ FROM grid g LEFT JOIN hits h ON h.cohort = g.cohort AND h.k = g.k
 WHERE CAST(g.cohort + to_months(CAST(g.k AS INTEGER)) AS DATE) <= DATE '2026-06-30'
 """
 
-FEE_REVENUE_SQL = CONVERTED_TRANSACTIONS_CTE.replace("WITH ", "WITH " + _ACTIVE_ACCOUNTS_CTE + ",\n", 1) + f"""
-, months AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS month),
-fees AS (SELECT {_sql.utc_month('booked_at')} AS month, sum(-amount_eur) AS fee,
-                count(*) FILTER (WHERE amount_eur IS NULL) AS unconverted
-         FROM silver_txn WHERE transaction_type_code IN ('account_fee', 'maintenance_fee', 'card_issue_fee')
-           AND transaction_status_code IN ({_POSTED_T}) GROUP BY ALL),
-act AS (SELECT month, count(*) AS n FROM active_customers GROUP BY ALL)
-SELECT m.month, coalesce(f.fee, 0), coalesce(a.n, 0),
-       CASE WHEN coalesce(a.n, 0) > 0 THEN CAST(coalesce(f.fee, 0) AS DOUBLE) / a.n END, coalesce(f.unconverted, 0)
-FROM months m LEFT JOIN fees f ON f.month = m.month LEFT JOIN act a ON a.month = m.month
-"""
-
-STRUCTURING_SQL = CONVERTED_TRANSACTIONS_CTE + f"""
-, dep AS (SELECT account_id, {_sql.utc_date('booked_at')} AS day, amount_eur FROM silver_txn
-          WHERE transaction_type_code = 'agent_deposit' AND transaction_status_code IN ({_POSTED_T})
-            AND amount_eur IS NOT NULL AND amount_eur < 10000),
-prim AS (SELECT account_id, customer_id FROM {_sql.latest('holder_log', 'account_holder_id')} WHERE holder_role_code = 'primary'),
-per AS (SELECT p.customer_id, d.day, d.amount_eur FROM dep d JOIN prim p ON p.account_id = d.account_id),
-ends AS (SELECT DISTINCT customer_id, CAST(unnest(generate_series(day, day + INTERVAL 6 DAY, INTERVAL 1 DAY)) AS DATE) AS window_end FROM per)
-SELECT e.customer_id, e.window_end, count(*), sum(p.amount_eur)
-FROM ends e JOIN per p ON p.customer_id = e.customer_id AND p.day BETWEEN e.window_end - 6 AND e.window_end
-GROUP BY ALL HAVING count(*) >= 3 AND sum(p.amount_eur) >= 10000
-"""
-
-CROSS_BORDER_SQL = CONVERTED_PAYMENTS_CTE + f"""
-SELECT {_sql.utc_month('p.initiated_at')}, a.country_code, p.counterparty_country_code,
-       p.payment_scheme_code IN ({_sql.sql_list(SEPA_SCHEMES)}), count(*) AS n,
-       count(*) FILTER (WHERE p.payment_status_code IN ('rejected', 'returned')) AS d, d / n, sum(p.amount_eur)
-FROM silver_pay p JOIN {_sql.latest('account_log', 'account_id')} a ON a.account_id = p.account_id
-WHERE p.counterparty_country_code IS NOT NULL AND p.counterparty_country_code <> a.country_code
-GROUP BY ALL
-"""
 
 LOGIN_BEFORE_DIGITAL_SQL = f"""
 WITH t AS (SELECT transaction_id, account_id, booked_at FROM {_sql.latest('txn_log', 'transaction_id')}
@@ -927,17 +895,3 @@ SELECT balance_date, vintage, count(*), sum(outstanding),
 FROM d GROUP BY ALL
 """
 
-FX_EXPOSURE_SQL = f"""
-WITH {_ACCOUNT_MOVEMENTS_CTE},
-{_sql.DAILY_RATES_CTE},
-last_fact AS (SELECT max({_sql.utc_date('booked_at')}) AS d FROM txn_log),
-spans AS (SELECT quote_currency, min(rate_date) AS first_day, greatest(max(rate_date), (SELECT d FROM last_fact)) AS last_day
-          FROM schedule GROUP BY quote_currency),
-rdays AS (SELECT quote_currency, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS rate_day FROM spans),
-rates AS (SELECT d.quote_currency, d.rate_day, s.rate FROM rdays d ASOF JOIN schedule s ON d.quote_currency = s.quote_currency
-            AND timezone('UTC', d.rate_day + INTERVAL '23:59:59') >= s.published_at),
-pos AS (SELECT b.balance_date, a.currency_code, sum(b.balance) AS position
-        FROM balances b JOIN acc a ON a.account_id = b.account_id WHERE a.currency_code <> 'EUR' GROUP BY ALL)
-SELECT p.balance_date, p.currency_code, p.position, r.rate, {_sql.exact_div4('p.position', 'r.rate')}
-FROM pos p LEFT JOIN rates r ON r.quote_currency = p.currency_code AND r.rate_day = p.balance_date
-"""

@@ -17,7 +17,7 @@ from ledgerline.plans.history import ACCOUNT_MEASURES, _tracked, account_version
 from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import (
-    CONVERTED_PAYMENTS_CTE, CONVERTED_TRANSACTIONS_CTE, silver_payments, silver_transactions,
+    silver_payments, silver_transactions,
 )
 from ledgerline.sources.extracts import (
     AUDIT_COLUMNS, DECLARED_COLUMNS, EXTRACT_TABLES, EXTRACTS, FEED_FILES_FILLED, read_table, read_table_or_none,
@@ -326,23 +326,6 @@ MIN_ROWS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     for t in EXTRACT_TABLES + ("feed_files",)
 ) + "\n) WHERE row_count < minimum"
 
-_SILVER_FLAGS = """
-SELECT 'silver_transactions', 'is_customer_initiated', count(*) FILTER (WHERE is_customer_initiated IS NULL),
-       count(*) FILTER (WHERE is_customer_initiated), count(*) FILTER (WHERE NOT is_customer_initiated) FROM silver_txn
-UNION ALL
-SELECT 'silver_transactions', 'is_fx_carried', count(*) FILTER (WHERE is_fx_carried IS NULL),
-       count(*) FILTER (WHERE is_fx_carried), count(*) FILTER (WHERE NOT is_fx_carried) FROM silver_txn
-"""
-
-FLAG_SPLIT_SQL = f"""
-WITH t AS ({CONVERTED_TRANSACTIONS_CTE} {_SILVER_FLAGS}),
-p AS ({CONVERTED_PAYMENTS_CTE}
-      SELECT 'silver_payments', 'is_customer_initiated', count(*) FILTER (WHERE is_customer_initiated IS NULL),
-             count(*) FILTER (WHERE is_customer_initiated), count(*) FILTER (WHERE NOT is_customer_initiated) FROM silver_pay),
-u AS (SELECT * FROM t UNION ALL SELECT * FROM p)
-SELECT u.*, u.n = 0 AND u.t >= 1 AND u.f >= 1 FROM (SELECT * FROM u) u(s, c, n, t, f)
-"""
-
 
 def _token_format_sql(t: str) -> str:
     ex = EXTRACTS[t]
@@ -354,68 +337,6 @@ def _token_format_sql(t: str) -> str:
 
 TOKEN_FORMAT_SQL = "\nUNION ALL\n".join(_token_format_sql(t) for t in IDENTIFIER_TABLES)
 
-FX_PROVENANCE_SQL = f"""
-WITH t AS ({CONVERTED_TRANSACTIONS_CTE}
-  SELECT 'transaction' AS source, transaction_id AS id, transaction_amount AS amount, transaction_currency_code AS ccy,
-         booked_at AS fact_at, amount_eur, fx_rate, fx_rate_date, is_fx_carried, is_fx_missing, is_fx_provisional FROM silver_txn),
-p AS ({CONVERTED_PAYMENTS_CTE}
-  SELECT 'payment', payment_id, payment_amount, payment_currency_code, initiated_at, amount_eur, fx_rate, fx_rate_date,
-         is_fx_carried, is_fx_missing, is_fx_provisional FROM silver_pay),
-u AS (SELECT * FROM t UNION ALL SELECT * FROM p)
-SELECT source, id, 'eur_rule' FROM u
-  WHERE ccy = 'EUR' AND (fx_rate <> 1 OR fx_rate_date IS NOT NULL OR is_fx_carried OR is_fx_missing OR is_fx_provisional)
-UNION ALL SELECT source, id, 'missing_rule' FROM u
-  WHERE is_fx_missing <> (amount_eur IS NULL) OR (is_fx_missing AND fx_rate IS NOT NULL)
-UNION ALL SELECT source, id, 'carried_rule' FROM u
-  WHERE ccy <> 'EUR' AND NOT is_fx_missing AND is_fx_carried <> (fx_rate_date IS DISTINCT FROM {_sql.utc_date('fact_at')})
-UNION ALL SELECT source, id, 'provisional_missing' FROM u WHERE is_fx_provisional AND is_fx_missing
-UNION ALL SELECT source, id, 'amount_rule' FROM u
-  WHERE amount_eur IS NOT NULL AND amount_eur IS DISTINCT FROM {_sql.exact_div4('amount', 'fx_rate')}
-"""
-
-_VERSIONS_SQL = {
-    "customer_history": ("customer_log", "customer_id", _tracked("customer_log"), ()),
-    "account_history": ("account_log", "account_id", _tracked("account_log", ACCOUNT_MEASURES), ACCOUNT_MEASURES),
-    "holder_history": ("holder_log", "account_holder_id", _tracked("holder_log"), ()),
-    "card_history": ("card_log", "card_id", _tracked("card_log"), ()),
-}
-
-
-def _interval_check_sql(history: str) -> str:
-    table, key, tracked, excluded = _VERSIONS_SQL[history]
-    return f"""SELECT * FROM (WITH {_sql.versions_cte('v', table, key, tracked, excluded)},
-dels AS (SELECT DISTINCT {key} AS k, updated_at AS at FROM v_obs WHERE is_deleted),
-n AS (SELECT v.*, lead(valid_from) OVER w AS nxt, row_number() OVER w = 1 AS first,
-             EXISTS (SELECT 1 FROM dels d WHERE d.k = v.{key} AND d.at = v.valid_to) AS del_at_end
-      FROM v WINDOW w AS (PARTITION BY {key} ORDER BY valid_from))
-SELECT '{history}', {key}, valid_from, 'empty' FROM n WHERE valid_from >= valid_to
-UNION ALL SELECT '{history}', {key}, valid_from, 'late_start' FROM n WHERE first AND valid_from <> {_sql.START_TS}
-UNION ALL SELECT '{history}', {key}, valid_from, 'overlap' FROM n WHERE nxt < valid_to
-UNION ALL SELECT '{history}', {key}, valid_from, 'gap' FROM n WHERE nxt > valid_to AND NOT del_at_end
-UNION ALL SELECT '{history}', {key}, valid_from, 'wrong_current' FROM n WHERE is_current <> (valid_to = {_sql.END_TS})
-UNION ALL SELECT '{history}', {key}, valid_from, 'open_tail' FROM n
-  WHERE nxt IS NULL AND valid_to <> {_sql.END_TS} AND NOT del_at_end)"""
-
-
-HISTORY_INTERVALS_SQL = "\nUNION ALL\n".join(_interval_check_sql(h) for h in _VERSIONS_SQL)
-
-_SAME_TRACKED = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in _tracked("account_log", ACCOUNT_MEASURES))
-
-MEASURE_ONLY_SQL = f"""
-WITH {_sql.versions_cte('v', 'account_log', 'account_id', _tracked('account_log', ACCOUNT_MEASURES), ACCOUNT_MEASURES)},
-flagged AS (SELECT account_id, updated_at,
-              row_number() OVER w > 1 AND {_SAME_TRACKED} AND is_deleted IS NOT DISTINCT FROM lag(is_deleted) OVER w
-              AND current_balance_amount IS DISTINCT FROM lag(current_balance_amount) OVER w AS measure_only
-            FROM v_obs WINDOW w AS (PARTITION BY account_id ORDER BY updated_at))
-SELECT o.account_id, o.updated_at, 'unversioned' FROM v_obs o
-WHERE NOT o.is_deleted AND NOT EXISTS (SELECT 1 FROM v WHERE v.account_id = o.account_id
-                                       AND v.valid_from <= o.updated_at AND o.updated_at < v.valid_to)
-UNION ALL
-SELECT f.account_id, f.updated_at, 'measure_only' FROM flagged f
-WHERE f.measure_only AND EXISTS (SELECT 1 FROM v WHERE v.account_id = f.account_id AND v.valid_from = f.updated_at
-                                 AND v.valid_from <> {_sql.START_TS})
-"""
-
 
 def soft_quality_expectations(spark: SparkSession, root: str) -> DataFrame:
     """Soft expectations on current data: invalid IBANs, missing emails, lapsed KYC of active holders."""

@@ -178,36 +178,4 @@ SELECT login_session_id, customer_id, channel_code, login_outcome_code, started_
 FROM {_sql.latest('session_log', 'login_session_id')}
 """
 
-_CUSTOMER_TYPES = _sql.sql_list(CUSTOMER_INITIATED_TRANSACTION_TYPES)
-_CREDIT_TYPES = _sql.sql_list(CREDIT_PAYMENT_TYPES)
-_SCHEME_TYPES = _sql.sql_list(SCHEME_PAYMENT_TYPES)
-
-CONVERTED_TRANSACTIONS_CTE = f"""
-WITH {_sql.DAILY_RATES_CTE},
-txn AS (SELECT *, transaction_type_code IN ({_CUSTOMER_TYPES}) AS is_customer_initiated
-        FROM {_sql.latest('txn_log', 'transaction_id')}),
-silver_txn AS {_sql.converted('txn', 'transaction_amount', 'transaction_currency_code', 'booked_at')}
-"""
-
-CONVERTED_TRANSACTIONS_SQL = CONVERTED_TRANSACTIONS_CTE + """
-SELECT transaction_id, account_id, card_id, merchant_id, agent_location_id, transaction_type_code, channel_code,
-       transaction_status_code, booked_at, value_date, transaction_amount, transaction_currency_code,
-       reversal_of_transaction_id, is_customer_initiated, amount_eur, fx_rate, fx_rate_date, is_fx_carried,
-       is_fx_missing, is_fx_provisional
-FROM silver_txn
-"""
 
-CONVERTED_PAYMENTS_CTE = f"""
-WITH {_sql.DAILY_RATES_CTE},
-pay AS (SELECT *, CASE WHEN payment_type_code IN ({_CREDIT_TYPES}) THEN 'credit' ELSE 'debit' END AS direction,
-               payment_type_code NOT IN ({_SCHEME_TYPES}) AS is_customer_initiated
-        FROM {_sql.latest('payment_log', 'payment_id')}),
-silver_pay AS {_sql.converted('pay', 'payment_amount', 'payment_currency_code', 'initiated_at')}
-"""
-
-CONVERTED_PAYMENTS_SQL = CONVERTED_PAYMENTS_CTE + """
-SELECT payment_id, account_id, payment_type_code, payment_scheme_code, payment_status_code, initiated_at,
-       booked_at, settled_at, payment_amount, payment_currency_code, counterparty_country_code, direction,
-       is_customer_initiated, amount_eur, fx_rate, fx_rate_date, is_fx_carried, is_fx_missing, is_fx_provisional
-FROM silver_pay
-"""

@@ -43,14 +43,6 @@ def sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
-def exact_div4(amount: str, rate: str) -> str:
-    """amount / rate rounded half away from zero to 4 places, on integers."""
-    a = f"CAST(CAST({amount} AS DECIMAL(38,4)) * 10000 AS HUGEINT)"
-    r = f"CAST(CAST({rate} AS DECIMAL(38,8)) * 100000000 AS HUGEINT)"
-    units = f"((2 * abs({a}) * 100000000 + {r}) // (2 * {r}))"
-    return f"(CAST(CASE WHEN {a} < 0 THEN -{units} ELSE {units} END AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)))"
-
-
 DAILY_RATES_CTE = r"""
 responses AS (
   SELECT path, modified_at, CAST(decode(content) AS JSON) AS doc,
@@ -80,49 +72,10 @@ schedule AS (
 )"""
 
 
-def converted(facts: str, amount: str, currency: str, at: str) -> str:
-    """Facts joined as of ``at`` to the schedule, with the conversion columns."""
-    return f"""(SELECT f.*,
-    CASE WHEN f.{currency} = 'EUR' THEN CAST(f.{amount} AS DECIMAL(18,4))
-         ELSE CAST({exact_div4('f.' + amount, 's.rate')} AS DECIMAL(18,4)) END AS amount_eur,
-    CASE WHEN f.{currency} = 'EUR' THEN CAST(1 AS DECIMAL(18,8)) ELSE s.rate END AS fx_rate,
-    CASE WHEN f.{currency} = 'EUR' THEN NULL ELSE s.rate_date END AS fx_rate_date,
-    CASE WHEN f.{currency} = 'EUR' OR s.rate IS NULL THEN false ELSE s.rate_date <> {utc_date('f.' + at)} END AS is_fx_carried,
-    f.{currency} <> 'EUR' AND s.rate IS NULL AS is_fx_missing,
-    CASE WHEN f.{currency} = 'EUR' OR s.rate IS NULL THEN false ELSE s.is_latest_date AND f.{at} > s.next_published_at END
-      AS is_fx_provisional
-  FROM {facts} f ASOF LEFT JOIN schedule s ON f.{currency} = s.quote_currency AND f.{at} >= s.published_at)"""
-
-
 END_TS = "TIMESTAMPTZ '9999-12-31 00:00:00+00'"
 START_TS = "TIMESTAMPTZ '1900-01-01 00:00:00+00'"
 
 
-def versions_cte(name: str, table: str, key: str, tracked, excluded=()) -> str:
-    """A CTE ``name`` with the SCD2 versions of ``table`` (all columns plus valid_from/valid_to/is_current)."""
-    changed = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in tracked) or "false"
-    same = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in excluded)
-    live_keep = f"({changed}) OR ({same})" if excluded else "true"
-    return f"""{name}_obs AS (
-  SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key}, updated_at ORDER BY _batch_id) = 1
-),
-{name}_flag AS (
-  SELECT *, row_number() OVER w = 1 AS is_first, is_deleted IS DISTINCT FROM lag(is_deleted) OVER w AS flipped,
-         {live_keep} AS live_keep
-  FROM {name}_obs WINDOW w AS (PARTITION BY {key} ORDER BY updated_at)
-),
-{name}_kept AS (
-  SELECT *, coalesce(lead(updated_at) OVER (PARTITION BY {key} ORDER BY updated_at), {END_TS}) AS valid_to
-  FROM {name}_flag WHERE is_first OR flipped OR (NOT is_deleted AND live_keep)
-),
-{name} AS (
-  SELECT *, CASE WHEN row_number() OVER (PARTITION BY {key} ORDER BY updated_at) = 1 THEN {START_TS}
-                 ELSE updated_at END AS valid_from,
-         valid_to = {END_TS} AS is_current
-  FROM {name}_kept WHERE NOT is_deleted
-)"""
-
-
 def surrogate_key(id_col: str, valid_from: str) -> str:
     h = f"md5(CAST({id_col} AS VARCHAR) || '|' || strftime(timezone('UTC', {valid_from}), '%Y-%m-%d %H:%M:%S'))"
     return f"CAST((('0x' || substr({h}, 1, 16))::UBIGINT & 9223372036854775807::UBIGINT) AS BIGINT)"

@@ -1,4 +1,5 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -12,68 +13,65 @@ from ledgerline.operators.history import (
 )
 
 
+START = datetime(2024, 3, 1)
+
+
 def jul(day):
     return datetime(2026, 7, day)
 
 
-def _obs(spark, rows):
-    return spark.createDataFrame(
-        rows,
-        "account_id long, label string, balance int, created_at timestamp, updated_at timestamp, "
-        "is_deleted boolean, _batch_id string",
-    )
+def _random_observations(seed, keys=40):
+    """Made-up reads of accounts: labels and balances that change or not, deletes, returns and repeated reads."""
+    rng, rows = random.Random(seed), []
+    for key in range(keys):
+        for hour in sorted(rng.sample(range(200), rng.randint(1, 8))):
+            state = (rng.choice(["north", "south", None]), rng.randint(1, 2), rng.random() < 0.25)
+            for read in range(rng.choice([1, 1, 2])):
+                label, balance, deleted = state
+                rows.append((key, label, balance, START, START + timedelta(hours=hour), deleted, f"batch-{hour:03}-{read}"))
+    rng.shuffle(rows)
+    return rows
 
 
-def test_scd2_version_rule(spark):
-    rows = [
-        (1, "a", 10, jul(1), jul(20), False, "b1"),
-        (1, "a", 25, jul(1), jul(21), False, "b2"),
-        (1, "b", 25, jul(1), jul(22), False, "b3"),
-        (2, "m", 0, jul(1), jul(20), False, "b1"),
-        (2, "m", 0, jul(1), jul(23), False, "b4"),
-        (3, "c", 1, jul(1), jul(21), False, "b2"),
-        (3, "c", 1, jul(1), jul(21), False, "b3"),
-        (4, "d", 1, jul(1), jul(20), False, "b1"),
-        (4, "d", 1, jul(1), jul(24), True, "b5"),
-        (4, "d", 5, jul(1), jul(25), True, "b6"),
-        (5, "e", 1, jul(1), jul(20), False, "b1"),
-        (5, "e", 1, jul(1), jul(21), True, "b2"),
-        (5, "e", 1, jul(1), jul(22), False, "b3"),
-        (6, None, 1, jul(1), jul(20), False, "b1"),
-        (6, None, 2, jul(1), jul(21), False, "b2"),
-        (6, "x", 3, jul(1), jul(22), False, "b3"),
-    ]
-    got = {
-        (r.account_id, r.label, r.valid_from, r.valid_to, r.is_current, r._batch_id)
-        for r in scd2(_obs(spark, rows), "account_id", ["label"], excluded=["balance"]).collect()
-    }
-    want = {
-        (1, "a", START_OF_TIME, jul(22), False, "b1"),
-        (1, "b", jul(22), END_OF_TIME, True, "b3"),
-        (2, "m", START_OF_TIME, jul(23), False, "b1"),
-        (2, "m", jul(23), END_OF_TIME, True, "b4"),
-        (3, "c", START_OF_TIME, END_OF_TIME, True, "b2"),
-        (4, "d", START_OF_TIME, jul(24), False, "b1"),
-        (5, "e", START_OF_TIME, jul(21), False, "b1"),
-        (5, "e", jul(22), END_OF_TIME, True, "b3"),
-        (6, None, START_OF_TIME, jul(22), False, "b1"),
-        (6, "x", jul(22), END_OF_TIME, True, "b3"),
-    }
-    assert got == want
+def _histories(rows):
+    """First read of each state per key, oldest first."""
+    seen = {}
+    for row in sorted(rows, key=lambda r: r[6]):
+        seen.setdefault((row[0], row[4]), row)
+    by_key = {}
+    for row in sorted(seen.values(), key=lambda r: r[4]):
+        by_key.setdefault(row[0], []).append(row)
+    return by_key
 
 
-def test_latest_state(spark):
-    rows = [
-        (1, "pending", 0, jul(1), jul(1), False, "b1"),
-        (1, "posted", 0, jul(1), jul(2), False, "b2"),
-        (1, "posted", 0, jul(1), jul(2), False, "b3"),
-        (2, "x", 0, jul(1), jul(1), False, "b1"),
-        (2, "x", 0, jul(1), jul(2), True, "b2"),
-        (3, "y", 0, jul(1), jul(1), True, "b1"),
-        (3, "y", 0, jul(1), jul(2), False, "b2"),
-    ]
-    got = {(r.account_id, r.label, r._batch_id) for r in latest_state(_obs(spark, rows), "account_id").collect()}
-    assert got == {(1, "posted", "b2"), (3, "y", "b2")}
+def _obs(spark, rows):
+    schema = "account_id long, label string, balance int, created_at timestamp, updated_at timestamp, is_deleted boolean, _batch_id string"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_versions_follow_the_states_a_key_went_through(spark):
+    rows, want = _random_observations(11), set()
+    for key, states in _histories(rows).items():
+        opened, before = [], None
+        for state in states:
+            only_balance = before and state[1] == before[1] and state[2] != before[2]
+            if before is None or state[5] != before[5] or not state[5] and not only_balance:
+                opened.append(state)
+            before = state
+        ends = [s[4] for s in opened[1:]] + [END_OF_TIME]
+        live = [(s, end) for s, end in zip(opened, ends) if not s[5]]
+        for i, (s, end) in enumerate(live):
+            want.add((key, s[1], s[4] if i else START_OF_TIME, end, end == END_OF_TIME))
+    found = scd2(_obs(spark, rows), "account_id", ["label"], excluded=["balance"]).collect()
+    assert {(r.account_id, r.label, r.valid_from, r.valid_to, r.is_current) for r in found} == want
+    assert len(found) == len(want)
+
+
+def test_latest_state_is_the_newest_read_unless_deleted(spark):
+    rows = _random_observations(12)
+    want = {(k, states[-1][4], states[-1][1]) for k, states in _histories(rows).items() if not states[-1][5]}
+    found = latest_state(_obs(spark, rows), "account_id").collect()
+    assert {(r.account_id, r.updated_at, r.label) for r in found} == want and len(found) == len(want)
 
 
 def test_observed_intervals(spark):

@@ -1,24 +1,22 @@
 import hashlib
 import hmac
+import random
 import unicodedata
 
-from ledgerline.functions.names import normalise_name, trigram_key, trigrams
+from pyspark.sql import functions as F
+
+from ledgerline.functions.names import normalise_name, strip_marks, trigram_key, trigrams
 from ledgerline.functions.tokens import is_token, token
 
 
-def test_normalise_names(spark):
-    rows = [
-        ("Société  Générale", "SOCIETE GENERALE"),
-        ("Łódź Trading", "ŁODZ TRADING"),
-        ("\tCafé García\n", "CAFE GARCIA"),
-        ("Straße", "STRASSE"),
-        ("Ǿystein  \r Berg", "ØYSTEIN BERG"),
-        ("éclair", "ECLAIR"),
-        (None, None),
-    ]
-    df = spark.createDataFrame([(a,) for a, _ in rows], "n string")
-    got = [r.x for r in df.select(normalise_name("n").alias("x")).collect()]
-    assert got == [b for _, b in rows]
+def test_accents_go_as_in_the_unicode_database(spark):
+    rng = random.Random(3)
+    blocks = [(0x20, 0x250), (0x370, 0x1200), (0x1E00, 0x3100), (0xAC00, 0xD7A4), (0xF900, 0x11000)]
+    texts = ["".join(chr(rng.randrange(*rng.choice(blocks))) for _ in range(12)) for _ in range(500)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_marks(F.col("t")).alias("s")).collect()
+    for text, stripped in rows:
+        decomposed = unicodedata.normalize("NFD", text.replace("\u1e9e", "ß"))
+        assert stripped == "".join(c for c in decomposed if not unicodedata.combining(c))
 
 
 def test_normalise_is_idempotent(spark):
