@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import divide_round4
 
-BROADCAST_ROW_LIMIT = 2_000_000
 FAR_FUTURE = "9999-12-31 00:00:00"
 
 
@@ -43,12 +42,6 @@ def scalar(df: DataFrame, expr: Column):
     return df.agg(expr.alias("v")).first()["v"]
 
 
-def maybe_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the side is proven to hold at most ``row_limit`` rows."""
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 def publication_schedule(rates: DataFrame) -> DataFrame:
     """Publications: (quote_currency, rate_date, rate, published_at, next_published_at, is_latest_date)."""
     latest = scalar(rates, F.max("rate_date"))
@@ -141,8 +134,6 @@ def convert(facts: DataFrame, schedule: DataFrame, amount: str, currency: str, a
     weekday's 16:00 Berlin.  Conversion is exact (see ``divide_round4``).
     """
     by_day, last = _publication_intervals(schedule)
-    by_day = maybe_broadcast(by_day)
-    last = F.broadcast(last)  # one row per currency
     f = facts.withColumn("_fact_day", F.to_date(F.col(at)))
     joined = f.join(
         by_day,

@@ -334,7 +334,7 @@ def settlement_breaks_eur(spark: SparkSession, root: str) -> DataFrame:
         F.col("quote_currency").alias("_ccy"), F.col("rate_day").alias("_day"), "rate"
     )
     j = breaks.join(
-        F.broadcast(rates),
+        rates,
         (F.col("settlement_currency") == F.col("_ccy")) & (F.col("settlement_date") == F.col("_day")),
         "left",
     )

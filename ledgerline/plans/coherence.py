@@ -265,8 +265,10 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
             F.col(c.columns[0]).alias("child_key"),
             F.col(col).alias("missing_value"),
         )
-        keys = p.select(F.col(p.columns[0]).alias("missing_value")).distinct()
-        parts.append(refs.join(keys, "missing_value", "left_anti"))
+        # Missing parents are found among distinct values, so a parent with very many children costs one row.
+        keys = p.select(F.col(p.columns[0]).alias("missing_value"))
+        missing = refs.select("missing_value").distinct().join(keys, "missing_value", "left_anti")
+        parts.append(refs.join(missing, "missing_value").select("reference", "child_key", "missing_value"))
     out = reduce(DataFrame.unionByName, parts).distinct()
     return declared(out, "reference string, child_key bigint, missing_value bigint")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import divide_round4, integral_divide
@@ -49,6 +49,7 @@ def monthly_eur_volume(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Balances
 
+#: Days that balances and growth cover unless a caller names others.
 SPAN_START = "2025-01-01"
 SPAN_END = "2026-06-30"
 # Account types that take deposits.
@@ -64,29 +65,36 @@ def account_movements(spark: SparkSession, root: str) -> DataFrame:
     return t.unionByName(p)
 
 
-def _account_span(acc: DataFrame):
-    start = F.greatest(F.col("opened_date"), F.lit(SPAN_START).cast("date"))
-    end = F.least(F.coalesce(F.col("closed_date"), F.lit(SPAN_END).cast("date")), F.lit(SPAN_END).cast("date"))
+def _account_span(first: str, last: str):
+    start = F.greatest(F.col("opened_date"), F.lit(first).cast("date"))
+    end = F.least(F.coalesce(F.col("closed_date"), F.lit(last).cast("date")), F.lit(last).cast("date"))
     return start, end
 
 
-def account_balances(spark: SparkSession, root: str, month_ends_only: bool = False) -> DataFrame:
-    """End-of-day balance per account on every day of its life (or only month ends)."""
-    acc = latest(spark, root, "account_log")
-    start, end = _account_span(acc)
+def account_balances(spark: SparkSession, root: str, month_ends_only: bool = False, first: str = SPAN_START,
+                     last: str = SPAN_END, chosen: Column | None = None) -> DataFrame:
+    """End-of-day balance per account on every day of its life from ``first`` to ``last`` (or only month ends).
+
+    ``chosen`` is a condition on accounts; others and their movements are left out from the start.
+    """
+    acc, movements = latest(spark, root, "account_log"), account_movements(spark, root)
+    if chosen is not None:
+        acc = acc.where(chosen)
+        movements = movements.join(acc.select("account_id"), "account_id", "left_semi")
+    start, end = _account_span(first, last)
     spine = (month_end_spine if month_ends_only else date_spine)(acc, "account_id", start, end)
-    bal = running_total(spine, account_movements(spark, root), "account_id", "day", "amount")
+    bal = running_total(spine, movements, "account_id", "day", "amount")
     return bal.withColumnRenamed("day", "balance_date")
 
 
-def account_balance_daily(spark: SparkSession, root: str) -> DataFrame:
-    return declared(account_balances(spark, root), "account_id bigint, balance_date date, balance decimal(28,4)")
+def account_balance_daily(spark: SparkSession, root: str, first: str = SPAN_START, last: str = SPAN_END) -> DataFrame:
+    return declared(account_balances(spark, root, first=first, last=last), "account_id bigint, balance_date date, balance decimal(28,4)")
 
 
-def deposit_balances_month_end(spark: SparkSession, root: str) -> DataFrame:
+def deposit_balances_month_end(spark: SparkSession, root: str, first: str = SPAN_START, last: str = SPAN_END) -> DataFrame:
     acc = latest(spark, root, "account_log").where(F.col("account_type_code").isin(*DEPOSIT_ACCOUNT_TYPES)).select(
         F.col("account_id").alias("_acc"), "currency_code", "account_type_code")
-    bal = account_balances(spark, root, month_ends_only=True)
+    bal = account_balances(spark, root, month_ends_only=True, first=first, last=last)
     j = bal.join(acc, F.col("account_id") == F.col("_acc"))
     out = j.groupBy(F.col("balance_date").alias("month_end"), "currency_code", "account_type_code").agg(
         F.sum("balance").cast("decimal(28,4)").alias("balance_total"), F.count("*").alias("accounts"))
@@ -95,10 +103,10 @@ def deposit_balances_month_end(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def balance_allocation_by_owner(spark: SparkSession, root: str) -> DataFrame:
+def balance_allocation_by_owner(spark: SparkSession, root: str, first: str = SPAN_START, last: str = SPAN_END) -> DataFrame:
     acc = latest(spark, root, "account_log").where(F.col("account_type_code").isin(*DEPOSIT_ACCOUNT_TYPES)).select(
         F.col("account_id").alias("_acc"))
-    bal = account_balances(spark, root, month_ends_only=True).join(acc, F.col("account_id") == F.col("_acc"), "left_semi")
+    bal = account_balances(spark, root, month_ends_only=True, first=first, last=last).join(acc, F.col("account_id") == F.col("_acc"), "left_semi")
     h = holdings(spark, root).where(F.col("ownership_weight").isNotNull()).select(
         F.col("account_id").alias("_hacc"), "customer_id", "ownership_weight")
     j = bal.join(h, F.col("account_id") == F.col("_hacc"))
@@ -108,10 +116,10 @@ def balance_allocation_by_owner(spark: SparkSession, root: str) -> DataFrame:
     return declared(out, "month_end date, customer_id bigint, allocated decimal(28,4), accounts bigint")
 
 
-def loan_balances(spark: SparkSession, root: str, month_ends_only: bool = False) -> DataFrame:
+def loan_balances(spark: SparkSession, root: str, month_ends_only: bool = False, last: str = SPAN_END) -> DataFrame:
     """Outstanding principal per loan and day: principal less payments, floored at 0."""
     loans = latest(spark, root, "loan_log")
-    end = F.least(F.col("maturity_date"), F.lit(SPAN_END).cast("date"))
+    end = F.least(F.col("maturity_date"), F.lit(last).cast("date"))
     spine = (month_end_spine if month_ends_only else date_spine)(loans, "loan_id", F.col("disbursed_date"), end)
     paid = latest(spark, root, "installment_log").where(F.col("paid_at").isNotNull()).select(
         "loan_id", F.to_date("paid_at").alias("day"), F.col("paid_amount").alias("amount"))
@@ -122,8 +130,8 @@ def loan_balances(spark: SparkSession, root: str, month_ends_only: bool = False)
     return j.select("loan_id", F.col("day").alias("balance_date"), out.alias("outstanding"))
 
 
-def loan_balance_daily(spark: SparkSession, root: str) -> DataFrame:
-    return declared(loan_balances(spark, root), "loan_id bigint, balance_date date, outstanding decimal(28,4)")
+def loan_balance_daily(spark: SparkSession, root: str, last: str = SPAN_END) -> DataFrame:
+    return declared(loan_balances(spark, root, last=last), "loan_id bigint, balance_date date, outstanding decimal(28,4)")
 
 
 def interest_income(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +428,7 @@ def cross_border_payments(spark: SparkSession, root: str) -> DataFrame:
 def fx_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
     acc = latest(spark, root, "account_log").where(F.col("currency_code") != "EUR").select(
         F.col("account_id").alias("_acc"), "currency_code")
-    bal = account_balances(spark, root).join(acc, F.col("account_id") == F.col("_acc"))
+    bal = account_balances(spark, root, chosen=F.col("currency_code") != "EUR").join(acc, F.col("account_id") == F.col("_acc"))
     pos = bal.groupBy("balance_date", "currency_code").agg(F.sum("balance").cast("decimal(28,4)").alias("position"))
     rates = daily_fx_rates(spark, root).select(F.col("quote_currency").alias("_ccy"), F.col("rate_day").alias("_day"), "rate")
     j = pos.join(rates, (F.col("currency_code") == F.col("_ccy")) & (F.col("balance_date") == F.col("_day")), "left")

@@ -219,13 +219,23 @@ def measure_only_versions_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def version_resolution_check(spark: SparkSession, root: str) -> DataFrame:
-    t = silver_transactions(spark, root).select("transaction_id", "account_id", "booked_at")
-    v = account_versions(spark, root).select(
-        F.col("account_id").alias("_acc"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt")
+    """Transactions whose account has no version, or several, at booking time.
+
+    Versions are copied to the months they cover, so the movements of one
+    account spread over as many join keys as there are months.
+    """
+    t = silver_transactions(spark, root).select(
+        "transaction_id", "account_id", "booked_at", F.trunc("booked_at", "month").alias("_month"))
+    months = t.agg(F.min("_month").alias("first"), F.max("_month").alias("last")).first()
+    first, last = (F.lit(m).cast("date") for m in months)
+    start, end = F.greatest(F.trunc("valid_from", "month"), first), F.least(F.trunc("valid_to", "month"), last)
+    v = account_versions(spark, root).where(start <= end).select(
+        F.col("account_id").alias("_acc"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
+        F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("_covers"),
     )
     j = t.join(
         v,
-        (F.col("account_id") == F.col("_acc")) & (F.col("_vf") <= F.col("booked_at")) & (F.col("booked_at") < F.col("_vt")),
+        (F.col("account_id") == F.col("_acc")) & (F.col("_month") == F.col("_covers")) & (F.col("_vf") <= F.col("booked_at")) & (F.col("booked_at") < F.col("_vt")),
         "left",
     )
     out = j.groupBy("transaction_id", "account_id", "booked_at").agg(F.count("_acc").alias("matched")).where(

@@ -244,7 +244,7 @@ def with_watermarks(new_batches: DataFrame, ledger: DataFrame) -> DataFrame:
     prior = ledger.groupBy("entity").agg(F.max("watermark_to").alias("_prior"))
     w = Window.partitionBy("entity").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_prev = Window.partitionBy("entity").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    j = new_batches.join(F.broadcast(prior), "entity", "left")
+    j = new_batches.join(prior, "entity", "left")
     return j.withColumn(
         "watermark_to", F.greatest(F.max("_max_updated").over(w), F.col("_prior"))
     ).withColumn(
@@ -261,7 +261,7 @@ def read_committed(spark: SparkSession, lake: str, entity: str, schema: StructTy
     # The ledger holds one row per batch (bounded by entities x days), so it is broadcast.
     ledger = read_ledger(spark, lake).where((F.col("entity") == entity) & (F.col("status") == "registered")).select(
         "batch_id")
-    return rows.join(F.broadcast(ledger), "batch_id", "left_semi").select(*[f.name for f in full.fields])
+    return rows.join(ledger, "batch_id", "left_semi").select(*[f.name for f in full.fields])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

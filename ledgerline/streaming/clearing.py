@@ -33,7 +33,7 @@ def _committed(spark: SparkSession, lake: str, name: str, exclude_run: str | Non
         commits = spark.read.parquet(f"{lake}/clearing_commits").select("run")
     except AnalysisException:
         return None
-    df = df.join(F.broadcast(commits), "run", "left_semi")
+    df = df.join(commits, "run", "left_semi")
     return df if exclude_run is None else df.where(F.col("run") != exclude_run)
 
 

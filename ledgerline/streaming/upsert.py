@@ -36,7 +36,7 @@ def read_versions(spark: SparkSession, table: str, before: int | None = None) ->
     if before is not None:
         df = df.where(F.col("version") < before)
     current = df.groupBy("bucket").agg(F.max("version").alias("version"))
-    return df.join(F.broadcast(current), ["bucket", "version"], "left_semi")
+    return df.join(current, ["bucket", "version"], "left_semi")
 
 
 def merge_batch(batch: DataFrame, table: str, key: str, version: int, buckets: int = DEFAULT_BUCKETS) -> None:
