@@ -8,8 +8,8 @@ The as-of join is planned so that facts never shuffle: publications become
 intervals ``[published_at, next published_at)``, each interval is exploded
 over the UTC days it touches, and facts join that small calendar-bounded
 table on (currency, UTC day) with the interval test as a residual.  Its size
-is bounded by currencies x days in the rate history, not by the facts, and
-it is broadcast only after that bound is checked.
+is bounded by currencies x days in the rate history, not by the facts, so
+Spark can broadcast it wherever its measured size allows.
 """
 
 from __future__ import annotations

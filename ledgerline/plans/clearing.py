@@ -228,11 +228,17 @@ def silver_card_settlements(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def winning_trailer_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Winning trailer totals per settlement date, sequence, network and currency."""
-    _, tr = silver_settlements(spark, root)
-    return tr.groupBy("settlement_date", "file_sequence", "network", "settlement_currency").agg(
-        F.sum("record_count").alias("record_count"), F.sum("amount_total").alias("amount_total")
+def silver_card_settlement_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The sender's trailer totals of the winning revision of every file sequence, as sent.
+
+    They count damaged records too, so they may differ from the landed records.
+    """
+    _, _, records, trailers = landed_clearing(spark, root)
+    _, totals = winning(records.drop("line", "merchant_name"), trailers)
+    return declared(
+        totals,
+        "path string, line_number int, settlement_date date, file_sequence int, revision int, network string, "
+        "settlement_currency string, record_count bigint, amount_total decimal(18,4)",
     )
 
 

@@ -197,7 +197,7 @@ def declared_type(column: str) -> str:
         return "binary"
     if column.endswith("_at"):
         return "timestamp"
-    if column.endswith("_date"):
+    if column.endswith("_date") or column == "date_of_birth":
         return "date"
     if column == "length" or (column.endswith("_id") and not column.startswith("_")):
         return "bigint"
