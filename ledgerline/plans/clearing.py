@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from ledgerline.plans.silver import latest
 from ledgerline.session import shared_dir
 from ledgerline.sources import clearing as clr
 from ledgerline.sources.extracts import read_table
-from ledgerline.sources.feeds import CLEARING_PREFIX, feed_files
-from ledgerline.streaming.clearing import land_clearing
+from ledgerline.sources.feeds import CLEARING_PREFIX, feed_files, text_of
+from ledgerline.sources.sanctions import entity_lines
+from ledgerline.streaming.clearing import committed, land_clearing
 
 
 def verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -242,34 +244,51 @@ def silver_card_settlement_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def settlement_revision_check(spark: SparkSession, root: str) -> DataFrame:
-    _, _, records, trailers = landed_clearing(spark, root)
-    records = records.drop("line", "merchant_name")
+def revision_problems(records: DataFrame, trailers: DataFrame, silver: DataFrame, totals: DataFrame) -> DataFrame:
+    """Departures of stored settlements and totals from the landed records and trailers.
+
+    A landed row is expected in silver when no file of its settlement date and
+    sequence carries a higher revision.  missing and extra compare all record
+    fields as multisets; split is a winning revision drawn from several files;
+    lost_sequence is one that silver and totals both lack; wrong_lag is a record
+    that does not settle one day after clearing.
+    """
     keys = ["settlement_date", "file_sequence"]
-    win = winning_revision(records, trailers, keys)
-    expected = records.join(win, keys + ["revision"], "left_semi")
-    silver, win_trailers = silver_settlements(spark, root)
-    fields = [c for c in records.columns]
-    silver_rec = silver.select(*fields)
-    null_int = F.lit(None).cast("int")
-    missing = expected.select(*fields).exceptAll(silver_rec).select(
-        F.lit("missing").alias("problem"), "settlement_date", "file_sequence", "path", "line_number")
-    extra = silver_rec.exceptAll(expected.select(*fields)).select(
-        F.lit("extra").alias("problem"), "settlement_date", "file_sequence", "path", "line_number")
-    both = records.select(*keys, "revision", "path").unionByName(trailers.select(*keys, "revision", "path"))
-    split = both.join(win, keys + ["revision"], "left_semi").groupBy(*keys).agg(
-        F.count_distinct("path").alias("_paths")
-    ).where("_paths > 1").select(
-        F.lit("split").alias("problem"), *keys, F.lit(None).cast("string").alias("path"), null_int.alias("line_number"))
-    landed_seq = both.select(*keys).distinct()
-    kept = silver.select(*keys).unionByName(win_trailers.select(*keys)).distinct()
-    lost = landed_seq.join(kept, keys, "left_anti").select(
-        F.lit("lost_sequence").alias("problem"), *keys, F.lit(None).cast("string").alias("path"), null_int.alias("line_number"))
-    wrong_lag = silver.where(F.col("settlement_date") != F.date_add("clearing_date", 1)).select(
-        F.lit("wrong_lag").alias("problem"), *keys, "path", "line_number")
-    out = missing.unionByName(extra).unionByName(split).unionByName(lost).unionByName(wrong_lag)
+    landed = records.select(*keys, "revision", "path").unionByName(trailers.select(*keys, "revision", "path")).distinct()
+    later = landed.select(F.col("settlement_date").alias("_date"), F.col("file_sequence").alias("_seq"),
+                          F.col("revision").alias("_later")).distinct()
+
+    def current(rows: DataFrame) -> DataFrame:
+        beaten = (rows["settlement_date"] == later["_date"]) & (rows["file_sequence"] == later["_seq"]) & (
+            rows["revision"] < later["_later"])
+        return rows.join(later, beaten, "left_anti")
+
+    def found(rows: DataFrame, problem: str, line: bool = True) -> DataFrame:
+        place = [F.col("path"), F.col("line_number")] if line else [
+            F.lit(None).cast("string").alias("path"), F.lit(None).cast("int").alias("line_number")]
+        return rows.select(F.lit(problem).alias("problem"), *keys, *place)
+
+    expected, stored = current(records), silver.select(*records.columns)
+    kept = silver.select(*keys).unionByName(totals.select(*keys)).distinct()
+    split = current(landed).groupBy(*keys).agg(F.count_distinct("path").alias("_files")).where("_files > 1")
+    return reduce(DataFrame.unionByName, [
+        found(expected.exceptAll(stored), "missing"),
+        found(stored.exceptAll(expected), "extra"),
+        found(split, "split", line=False),
+        found(landed.select(*keys).distinct().join(kept, keys, "left_anti"), "lost_sequence", line=False),
+        found(silver.where(F.col("settlement_date") != F.date_add("clearing_date", 1)), "wrong_lag"),
+    ])
+
+
+def settlement_revision_check(spark: SparkSession, root: str, silver: DataFrame | None = None,
+                              totals: DataFrame | None = None) -> DataFrame:
+    """Problems of the settlement tables, by default of those built from the feed now."""
+    _, _, records, trailers = landed_clearing(spark, root)
+    if silver is None or totals is None:
+        silver, totals = silver_settlements(spark, root)
     return declared(
-        out, "problem string, settlement_date date, file_sequence int, path string, line_number int"
+        revision_problems(records.drop("line", "merchant_name"), trailers, silver, totals),
+        "problem string, settlement_date date, file_sequence int, path string, line_number int",
     )
 
 
@@ -355,35 +374,69 @@ def settlement_breaks_eur(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def payload_fidelity(spark: SparkSession, root: str) -> DataFrame:
-    """Landed clearing records re-read from their stored payload.
-
-    The payload is parsed again; a record agrees when its reference, dates,
-    network, card token, category, presentment, currency and amount all equal
-    the payload's fields.  One row per feed: records, agreeing, disagreeing.
-    """
-    _, details, records, _ = landed_clearing(spark, root)
-    payloads = clr.tokenised_payloads(details, token_key(spark))
-    j = records.join(payloads, ["path", "line_number"], "left").join(
-        details.select("path", "line_number", "columns"), ["path", "line_number"], "left"
-    )
+def clearing_fidelity(records: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Whether each landed clearing record says what its stored payload (columns, payload) says."""
     f = F.map_from_arrays(F.col("columns"), clr.csv_fields(F.col("payload")))
-    agrees = F.coalesce(
-        (f["transaction_reference"] == F.col("transaction_reference"))
-        & (F.to_date(f["transaction_date"]) == F.col("transaction_date"))
-        & (F.to_date(f["clearing_date"]) == F.col("clearing_date"))
-        & (f["network"] == F.col("network"))
-        & (f["card_reference"] == F.col("card_token"))
-        & F.when(f["merchant_category_code"] == "", F.lit(None)).otherwise(f["merchant_category_code"]).eqNullSafe(F.col("merchant_category_code"))
-        & (f["presentment"] == F.col("presentment"))
-        & (f["settlement_currency"] == F.col("settlement_currency"))
-        & (f["settlement_amount"].cast("decimal(18,4)") == F.col("settlement_amount")),
-        F.lit(False),
-    )
-    out = j.agg(
-        F.count("*").alias("records"), F.count_if(agrees).alias("agreeing"), F.count_if(~agrees).alias("disagreeing")
-    ).select(F.lit("clearing").alias("feed"), "records", "agreeing", "disagreeing")
-    return out
+    sent = {
+        "transaction_reference": f["transaction_reference"], "transaction_date": f["transaction_date"].try_cast("date"),
+        "clearing_date": f["clearing_date"].try_cast("date"), "network": f["network"], "card_token": f["card_reference"],
+        "merchant_category_code": F.nullif(f["merchant_category_code"], F.lit("")), "presentment": f["presentment"],
+        "settlement_currency": f["settlement_currency"], "settlement_amount": f["settlement_amount"].try_cast("decimal(18,4)"),
+    }
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(v) for c, v in sent.items()])
+    return records.join(payloads.select("path", "line_number", "columns", "payload"), ["path", "line_number"], "left").select(
+        F.lit("clearing").alias("feed"), (F.col("payload").isNotNull() & same).alias("agrees"))
+
+
+def rate_fidelity(rates: DataFrame, feed: DataFrame) -> DataFrame:
+    """Whether each landed rate is the number that its response gives for its date and currency."""
+    sent = feed.select("path", F.from_json(text_of("content"), "base string, date string, rates map<string,string>").alias("doc"))
+    same = (
+        (F.col("doc.base") == F.col("base_currency")) & (F.col("doc.date") == F.col("rate_date").cast("string"))
+        & (F.col("doc.rates")[F.col("quote_currency")].try_cast("decimal(38,18)") == F.col("rate"))
+    )
+    return rates.join(sent, "path", "left").select(
+        F.lit("fx_rates").alias("feed"), F.coalesce(same, F.lit(False)).alias("agrees"))
+
+
+def entity_fidelity(entities: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whether some line of its list version says what a landed sanctions entity says."""
+    text = ["entity_id", "entity_schema", "caption"]
+    lists = ["datasets", "names", "aliases", "birth_dates", "nationalities", "countries", "topics"]
+    doc = F.from_json("raw_line", "id string, schema string, caption string, datasets array<string>, properties struct<"
+                      "name array<string>, alias array<string>, birthDate array<string>, nationality array<string>, "
+                      "country array<string>, topics array<string>>")
+    sent = lines.select("publisher_version", doc.alias("d")).select(
+        "publisher_version", F.sha2(F.to_json(F.struct(
+            F.col("d.id").alias("entity_id"), F.col("d.schema").alias("entity_schema"), "d.caption", "d.datasets",
+            F.col("d.properties.name").alias("names"), F.col("d.properties.alias").alias("aliases"),
+            F.col("d.properties.birthDate").alias("birth_dates"), F.col("d.properties.nationality").alias("nationalities"),
+            F.col("d.properties.country").alias("countries"), "d.properties.topics")), 256).alias("digest"),
+    ).distinct().withColumn("agrees", F.lit(True))
+    held = entities.select("publisher_version", F.sha2(F.to_json(F.struct(*text, *lists)), 256).alias("digest"))
+    same = held["publisher_version"].eqNullSafe(sent["publisher_version"]) & (held["digest"] == sent["digest"])
+    return held.join(sent, same, "left").select(F.lit("sanctions").alias("feed"), F.coalesce("agrees", F.lit(False)).alias("agrees"))
+
+
+def payload_fidelity(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Landed feed records against the payloads they came from: records, agreeing and disagreeing per feed.
+
+    The feeds are landed into ``lake`` (default: a new one) as far as it lacks
+    them, and their stored tables are read back.  Payloads are parsed by other
+    functions than those of the landing.
+    """
+    from ledgerline.plans.feeds import land_sanctions
+    from ledgerline.plans.rates import land_fx_rates
+    lake = lake or f"{shared_dir(spark)}/lake-{uuid.uuid4().hex}"
+    feed = feed_files(spark, root)
+    land_clearing(spark, feed, lake, token_key(spark), f"batch-{uuid.uuid4().hex}")
+    checked = [
+        clearing_fidelity(committed(spark, lake, "clearing_records"), committed(spark, lake, "clearing_payloads")),
+        rate_fidelity(land_fx_rates(spark, root, lake), feed),
+        entity_fidelity(land_sanctions(spark, root, lake), entity_lines(feed)),
+    ]
+    return reduce(DataFrame.unionByName, checked).groupBy("feed").agg(
+        F.count("*").alias("records"), F.count_if("agrees").alias("agreeing"), F.count_if(~F.col("agrees")).alias("disagreeing"))
 
 
 # ---------------------------------------------------------------------------

@@ -18,12 +18,14 @@ from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import latest
 from ledgerline.session import shared_dir
 from ledgerline.sources.extracts import (
-    DECLARED_COLUMNS, EXTRACT_TABLES, EXTRACTS, batch_date, batch_entity, declared_type, read_table,
+    AUDIT_COLUMNS, DECLARED_COLUMNS, EXTRACT_TABLES, EXTRACTS, batch_date, batch_entity, declared_type, read_table,
     read_table_or_none,
 )
+from ledgerline.sources.feeds import CLEARING_PREFIX, feed_files
 from ledgerline.sources.lake import (
     ingest_extracts, read_committed, read_ledger, read_quarantine,
 )
+from ledgerline.streaming.clearing import committed, land_clearing
 
 
 def fresh_lake(spark: SparkSession) -> str:
@@ -171,40 +173,42 @@ def daily_control_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def source_day_reconciliation(spark: SparkSession, root: str,
-                              tables=("customer_log", "txn_log", "payment_log")) -> DataFrame:
-    """Per entity and source day: the landing (max over covering batches) against the claim.
+def reconcile_source_days(df: DataFrame, key: str, entity: str) -> DataFrame:
+    """What was read of each source day against what the source says changed on it.
 
-    A source day D is what the source says changed on D: the distinct keys
-    and audit times stamped on D.  Each batch that read rows stamped on D
-    contributes its landed plus quarantined count of them; the day's landing
-    is the maximum over those batches, not their sum, and the rest are
-    re-reads.  difference = landed - claimed, null when nothing was claimed.
+    The claim for a day is its distinct keys and audit times.  A batch covers
+    the day when its window, which starts at the greatest audit time that
+    earlier batches read, opened by the start of the day; the first batch covers
+    all days.  ``landed`` is the most rows, landed or quarantined, that a covering
+    batch read of the day, for each of them read all of it.  Rows that other
+    batches read again are ``reread_rows``.  difference = landed - claimed, null
+    when nothing was claimed.
     """
-    parts = []
-    for table in tables:
-        df = read_table(spark, root, table)
-        key = df.columns[0]
-        per_batch = df.groupBy(F.to_date("updated_at").alias("source_day"), "_batch_id").agg(
-            F.count("*").alias("_rows")
-        )
-        landing = per_batch.groupBy("source_day").agg(
-            F.max("_rows").alias("landed"),
-            (F.sum("_rows") - F.max("_rows")).alias("reread_rows"),
-            F.count("*").alias("batches"),
-        )
-        claims = df.where(F.col(key).isNotNull()).select(key, "updated_at").distinct().groupBy(
-            F.to_date("updated_at").alias("source_day")
-        ).agg(F.count("*").alias("claimed"))
-        parts.append(
-            landing.join(claims, "source_day", "full").select(
-                F.lit(EXTRACTS[table].entity).alias("entity"), "source_day", "claimed",
-                F.coalesce("landed", F.lit(0)).cast("bigint").alias("landed"),
-                F.coalesce("reread_rows", F.lit(0)).cast("bigint").alias("reread_rows"),
-                (F.col("landed") - F.col("claimed")).alias("difference"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    earlier = Window.partitionBy("entity").orderBy("_batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    windows = df.groupBy("_batch_id").agg(F.max("updated_at").alias("_max")).withColumn("entity", F.lit(entity)).select(
+        "_batch_id", F.max("_max").over(earlier).alias("_opened"))
+    read = df.groupBy(F.to_date("updated_at").alias("source_day"), "_batch_id").agg(F.count("*").alias("_rows")).join(
+        windows, "_batch_id")
+    covers = F.coalesce(F.col("_opened") <= F.col("source_day").cast("timestamp"), F.lit(True))
+    zero = F.lit(0).cast("bigint")
+    landing = read.groupBy("source_day").agg(
+        F.coalesce(F.max(F.when(covers, F.col("_rows"))), zero).alias("landed"),
+        F.coalesce(F.sum(F.when(~covers, F.col("_rows"))), zero).alias("reread_rows"),
+    )
+    claims = df.where(F.col(key).isNotNull()).select(key, "updated_at").distinct().groupBy(
+        F.to_date("updated_at").alias("source_day")).agg(F.count("*").alias("claimed"))
+    return landing.join(claims, "source_day", "left").select(
+        F.lit(entity).alias("entity"), "source_day", "claimed", "landed", "reread_rows",
+        (F.col("landed") - F.col("claimed")).alias("difference"),
+    )
+
+
+def source_day_reconciliation(spark: SparkSession, root: str,
+                              tables=("customer_log", "txn_log", "payment_log")) -> DataFrame:
+    """Days of the source against what was read of them, for the given extracts."""
+    return reduce(DataFrame.unionByName, [
+        reconcile_source_days(read_table(spark, root, t), EXTRACTS[t].key, EXTRACTS[t].entity) for t in tables
+    ])
 
 
 def table_digest(df: DataFrame, name: str) -> DataFrame:
@@ -439,6 +443,7 @@ def lake_integrity(spark: SparkSession, lake: str, entities: list[str]) -> DataF
     a bronze partition with no ledger row (informational).  watermark_ahead:
     a ledger watermark later than the greatest landed audit time so far.
     quarantine_mismatch: quarantine rows differ from rows_quarantined.
+    stray_schema: files of the batch hold a column that the contract lacks.
     """
     ledger = read_ledger(spark, lake)
     quarantine = read_quarantine(spark, lake).groupBy("entity", "batch_id").agg(F.count("*").alias("_q"))
@@ -446,7 +451,12 @@ def lake_integrity(spark: SparkSession, lake: str, entities: list[str]) -> DataF
         F.lit("open_batch").alias("check"), "entity", "batch_id")]
     ledger = ledger.where(F.col("status") == "registered")
     for entity in entities:
-        bronze = spark.read.parquet(f"{lake}/bronze/{entity}")
+        bronze = spark.read.option("mergeSchema", "true").parquet(f"{lake}/bronze/{entity}")
+        declared_here = {c for ex in EXTRACTS.values() if ex.entity == entity for c in ex.columns}
+        stray = [c for c in bronze.columns if c not in declared_here | {*AUDIT_COLUMNS, "ingest_date", "batch_id"}]
+        if stray:
+            parts.append(bronze.where(F.coalesce(*[F.col(c).cast("string") for c in stray]).isNotNull()).select(
+                F.lit("stray_schema").alias("check"), F.lit(entity).alias("entity"), "batch_id").distinct())
         held = bronze.groupBy("batch_id").agg(F.count("*").alias("_held"), F.max("updated_at").alias("_max"))
         led = ledger.where(F.col("entity") == entity)
         j = led.join(held, "batch_id", "full").withColumn("entity", F.lit(entity))
@@ -458,17 +468,33 @@ def lake_integrity(spark: SparkSession, lake: str, entities: list[str]) -> DataF
             F.lit("orphan_files").alias("check"), "entity", "batch_id"))
         parts.append(j.where(F.col("watermark_to") > F.col("_seen_max")).select(
             F.lit("watermark_ahead").alias("check"), "entity", "batch_id"))
-    q = ledger.join(quarantine, ["entity", "batch_id"], "left")
+    q = ledger.where(F.col("entity").isin(entities)).join(quarantine, ["entity", "batch_id"], "left")
     parts.append(q.where(F.coalesce(F.col("_q"), F.lit(0)) != F.col("rows_quarantined")).select(
         F.lit("quarantine_mismatch").alias("check"), "entity", "batch_id"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def clearing_integrity(spark: SparkSession, lake: str) -> DataFrame:
+    """Clearing files whose landed or refused records differ in number from their ledger row."""
+    ledger = committed(spark, lake, "clearing_ledger").select("path", "rows_landed", "rows_quarantined")
+    problems = []
+    for name, column, check in (("clearing_records", "rows_landed", "landed_mismatch"),
+                                ("clearing_quarantine", "rows_quarantined", "quarantine_mismatch")):
+        held = committed(spark, lake, name).groupBy("path").agg(F.count("*").alias("_held"))
+        both = ledger.join(held, "path", "full").where(
+            F.coalesce(column, F.lit(0)) != F.coalesce("_held", F.lit(0)))
+        problems.append(both.select(
+            F.lit(check).alias("check"), F.lit("clearing").alias("entity"), F.col("path").alias("batch_id")))
+    return reduce(DataFrame.unionByName, problems)
+
+
 def lake_integrity_report(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Integrity of a lake freshly landed from the customer and transaction extracts."""
+    """Problems of a lake after landing what it lacks of customers, transactions and clearing files."""
     lake = lake or fresh_lake(spark)
     ingest_core(spark, root, lake, ("customer_log", "txn_log"))
-    return lake_integrity(spark, lake, [EXTRACTS["customer_log"].entity, EXTRACTS["txn_log"].entity])
+    land_clearing(spark, feed_files(spark, root, CLEARING_PREFIX), lake, token_key(spark), f"batch-{uuid.uuid4().hex}")
+    entities = [EXTRACTS["customer_log"].entity, EXTRACTS["txn_log"].entity]
+    return lake_integrity(spark, lake, entities).unionByName(clearing_integrity(spark, lake))
 
 
 def run_summary(tables: dict[str, DataFrame]) -> DataFrame:

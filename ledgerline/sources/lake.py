@@ -4,7 +4,9 @@ Layout under a lake folder::
 
     bronze/<entity>/ingest_date=<d>/batch_id=<b>/part-*.parquet
     quarantine/entity=<e>/batch_id=<b>/part-*.parquet
-    vault/part-*.parquet
+    vault/<build>/part-*.parquet
+    <rebuilt table>/<build>/part-*.parquet
+    builds/part-*.parquet
     ledger/part-*.parquet
 
 A batch is committed when its ledger row exists.  Data, quarantine and vault
@@ -13,10 +15,17 @@ only uncommitted partitions, which the rerun overwrites (dynamic partition
 overwrite replaces exactly the partitions it writes).  Readers see
 committed batches only: the path's batch id must be registered, whatever
 the rows themselves claim.
+
+Tables that are rebuilt in full get a new folder per build, and ``builds``
+names the one that readers see.  Earlier builds are never touched here; the
+storage's retention removes them.  The vault holds raw personal data, so its
+folders, old ones included, need storage permissions that let only their owner
+read them.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -53,6 +62,8 @@ VAULT_SCHEMA = StructType([
     StructField("created_at", TimestampType()),
 ])
 
+ERASURE_SCHEMA = StructType([StructField("token", StringType()), StructField("erased_at", TimestampType())])
+
 QUARANTINE_SCHEMA = StructType([
     StructField("batch_id", StringType()),
     StructField("entity", StringType()),
@@ -71,12 +82,49 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def read_ledger(spark: SparkSession, lake: str) -> DataFrame:
+def read_attempts(spark: SparkSession, lake: str) -> DataFrame:
+    """Every ledger row ever written: a batch that failed before it landed has several."""
     return _read_or_empty(spark, f"{lake}/ledger", LEDGER_SCHEMA)
 
 
+def read_ledger(spark: SparkSession, lake: str) -> DataFrame:
+    """One row per batch: its commit, or its last failure while it has none."""
+    standing = F.struct(F.col("status") == "registered", "registered_at")
+    current = read_attempts(spark, lake).groupBy("batch_id").agg(
+        F.max_by(F.struct(*LEDGER_SCHEMA.names), standing).alias("current"))
+    return current.select("current.*")
+
+
+BUILD_SCHEMA = StructType([
+    StructField("table_name", StringType()), StructField("build", StringType()), StructField("built_at", TimestampType()),
+])
+
+
+def current_folder(spark: SparkSession, lake: str, name: str) -> str:
+    """Folder of the build of a table that readers see."""
+    builds = _read_or_empty(spark, f"{lake}/builds", BUILD_SCHEMA).where(F.col("table_name") == name)
+    return f"{lake}/{name}/{builds.agg(F.max_by('build', 'built_at')).first()[0] or 'first'}"
+
+
+def publish(df: DataFrame, lake: str, name: str) -> DataFrame:
+    """Rebuild a table in full: write a new build, then point readers to it.  Returns the rows as stored."""
+    spark, build = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{lake}/{name}/{build}")
+    spark.range(1).select(
+        F.lit(name).alias("table_name"), F.lit(build).alias("build"), F.current_timestamp().alias("built_at")
+    ).write.mode("append").parquet(f"{lake}/builds")
+    return spark.read.schema(df.schema).parquet(f"{lake}/{name}/{build}")
+
+
 def read_vault(spark: SparkSession, lake: str) -> DataFrame:
-    return _read_or_empty(spark, f"{lake}/vault", VAULT_SCHEMA)
+    return _read_or_empty(spark, current_folder(spark, lake, "vault"), VAULT_SCHEMA)
+
+
+def grow_vault(spark: SparkSession, lake: str, sightings: DataFrame) -> None:
+    """Insert tokens the vault has never held; erased tokens stay out when their values are read again."""
+    erased = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
+    known = read_vault(spark, lake).select("token").union(erased)
+    merge_vault(known, sightings).write.mode("append").parquet(current_folder(spark, lake, "vault"))
 
 
 def read_quarantine(spark: SparkSession, lake: str) -> DataFrame:
@@ -189,7 +237,7 @@ def ingest_extracts(spark: SparkSession, root_tables: dict[str, DataFrame], lake
             validated.where(F.col("_reason").isNull()), ex, token_key
         )
         if sightings is not None:
-            merge_vault(read_vault(spark, lake), sightings).write.mode("append").parquet(f"{lake}/vault")
+            grow_vault(spark, lake, sightings)
         ledger_rows.append(batch_counts(validated, ex.entity).persist())
         ledger_rows[-1].count()
         validated.unpersist()
@@ -264,15 +312,13 @@ def read_committed(spark: SparkSession, lake: str, entity: str, schema: StructTy
     return rows.join(ledger, "batch_id", "left_semi").select(*[f.name for f in full.fields])
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a table in full at ``path`` and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def register_feed_batches(spark: SparkSession, lake: str, entity: str, batches: DataFrame) -> None:
-    """Append one ledger row per landed delivery: (batch_id, ingest_date, rows_landed, rows_quarantined)."""
-    rows = batches.select(
+    """Commit landed deliveries (batch_id, ingest_date, rows_landed, rows_quarantined) that the ledger lacks.
+
+    Call it after their data is written.
+    """
+    known = read_ledger(spark, lake).where(F.col("status") == "registered").select("batch_id")
+    rows = batches.join(known, "batch_id", "left_anti").select(
         "batch_id",
         F.lit(entity).alias("entity"),
         "ingest_date",
@@ -288,25 +334,18 @@ def register_feed_batches(spark: SparkSession, lake: str, entity: str, batches:
     rows.write.mode("append").parquet(f"{lake}/ledger")
 
 
-ERASURE_SCHEMA = StructType([StructField("token", StringType()), StructField("erased_at", TimestampType())])
-
-
-def erase_tokens(spark: SparkSession, lake: str, tokens: DataFrame) -> DataFrame:
-    """Log erased tokens (with the erasure time) that the vault holds; returns this run's log rows.
+def erase_tokens(spark: SparkSession, lake: str, tokens: DataFrame) -> None:
+    """Log the given tokens that the vault holds, with the time, and rebuild the vault without them.
 
-    Readers of the vault drop logged tokens, so their raw values no longer
-    resolve; landed, tokenised data is left untouched.  Erasing a token
-    twice logs it once.
+    Landed, tokenised data is left untouched: its tokens no longer resolve.
+    The log comes first, so a run stopped in between is completed by the next;
+    erasing a token twice logs it once.
     """
-    done = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
-    held = _read_or_empty(spark, f"{lake}/vault", VAULT_SCHEMA).select("token")
-    fresh = (tokens.select("token").distinct().join(held, "token", "left_semi")
-             .join(done, "token", "left_anti").withColumn("erased_at", F.current_timestamp()))
-    fresh.write.mode("append").parquet(f"{lake}/vault_erasures")
-    return fresh
-
-
-def live_vault(spark: SparkSession, lake: str) -> DataFrame:
-    """The vault without erased tokens."""
-    erased = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
-    return read_vault(spark, lake).join(erased, "token", "left_anti")
+    held = read_vault(spark, lake)
+    asked = held.join(tokens.select("token").distinct(), "token", "left_semi").select("token")
+    if asked.isEmpty():
+        return
+    logged = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
+    asked.join(logged, "token", "left_anti").withColumn("erased_at", F.current_timestamp()).write.mode("append").parquet(
+        f"{lake}/vault_erasures")
+    publish(held.join(asked, "token", "left_anti").select(*VAULT_SCHEMA.names), lake, "vault")

@@ -27,7 +27,8 @@ LANDED_RECORD_COLUMNS = (
 )
 
 
-def _committed(spark: SparkSession, lake: str, name: str, exclude_run: str | None = None) -> DataFrame | None:
+def committed(spark: SparkSession, lake: str, name: str, exclude_run: str | None = None) -> DataFrame | None:
+    """A landed clearing table as far as its runs are committed; None before the first."""
     try:
         df = spark.read.parquet(f"{lake}/{name}")
         commits = spark.read.parquet(f"{lake}/clearing_commits").select("run")
@@ -45,7 +46,7 @@ def _write(df: DataFrame, lake: str, name: str, run: str) -> None:
 def land_clearing(spark: SparkSession, feed: DataFrame, lake: str, key: str, run: str) -> DataFrame:
     """Land the clearing files of ``feed`` as run ``run``; returns this run's file outcomes."""
     files = clr.clearing_files(feed.where(F.col("path").startswith(CLEARING_PREFIX)))
-    earlier = _committed(spark, lake, "clearing_sightings", exclude_run=run)
+    earlier = committed(spark, lake, "clearing_sightings", exclude_run=run)
     if earlier is not None:
         files = files.join(earlier.select("path").distinct(), "path", "left_anti")
     v = clr.file_verdicts(files)
@@ -66,6 +67,8 @@ def land_clearing(spark: SparkSession, feed: DataFrame, lake: str, key: str, run
     _write(clr.landed_records(details, key).drop("line"), lake, "clearing_records", run)
     _write(clr.trailers(v), lake, "clearing_trailers", run)
     payloads = clr.tokenised_payloads(details, key)
+    _write(details.select("path", "line_number", "columns").join(payloads, ["path", "line_number"]),
+           lake, "clearing_payloads", run)
     refused = details.where(F.col("reason").isNotNull()).select("path", "line_number", "reason").join(
         payloads, ["path", "line_number"], "left").withColumnRenamed("payload", "raw_line")
     _write(refused, lake, "clearing_quarantine", run)
@@ -89,12 +92,12 @@ def land_clearing(spark: SparkSession, feed: DataFrame, lake: str, key: str, run
     _write(spark.range(1).select(F.current_timestamp().alias("committed_at")), lake, "clearing_commits", run)
     details.unpersist()
     v.unpersist()
-    return _committed(spark, lake, "clearing_sightings").where(F.col("run") == run)
+    return committed(spark, lake, "clearing_sightings").where(F.col("run") == run)
 
 
 def landed_records_table(spark: SparkSession, lake: str) -> DataFrame:
     """Detail records of every committed run."""
-    df = _committed(spark, lake, "clearing_records")
+    df = committed(spark, lake, "clearing_records")
     if df is None:
         raise FileNotFoundError(f"no committed clearing runs under {lake}")
     return df

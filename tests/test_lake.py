@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.extracts import EXTRACTS, FILLED_COLUMNS, DECLARED_COLUMNS
 from ledgerline.sources.lake import (
-    erase_tokens, ingest_extracts, live_vault, read_committed, read_ledger, read_quarantine, read_vault,
+    current_folder, erase_tokens, ingest_extracts, publish, read_attempts, read_committed, read_ledger, read_quarantine,
+    read_vault, register_feed_batches,
 )
 
 COLS = list(DECLARED_COLUMNS["customer_log"]) + ["created_at", "updated_at", "is_deleted", "_batch_id", "_ingested_at"]
@@ -74,10 +75,15 @@ def test_erasure_is_logged_and_idempotent(spark, scratch):
     anna = read_vault(spark, lake).where(F.col("raw_value") == "Anna").select("token")
     erase_tokens(spark, lake, anna)
     erase_tokens(spark, lake, anna)
-    after = live_vault(spark, lake)
+    after = read_vault(spark, lake)
     assert after.where(F.col("raw_value") == "Anna").count() == 0
     assert after.where(F.col("raw_value") == "Ben").count() == 1
     assert spark.read.parquet(f"{lake}/vault_erasures").count() == 1
+    # The folder that readers use no longer holds the raw value, and reading it again does not bring it back.
+    assert spark.read.parquet(current_folder(spark, lake, "vault")).where(F.col("raw_value") == "Anna").count() == 0
+    ingest_extracts(spark, {"customer_log": _df(spark, [_row(1, "Anna", 3, 4), _row(3, "Cleo", 3, 4)])}, lake, "k")
+    assert {"Ben", "Cleo"} <= {r.raw_value for r in read_vault(spark, lake).collect()}
+    assert read_vault(spark, lake).where(F.col("raw_value") == "Anna").count() == 0
     assert FILLED_COLUMNS["customer_log"]
 
 
@@ -90,9 +96,11 @@ def test_breaking_drift_fails_only_that_entity(spark, scratch):
     land(spark, {"customer_log": dropped}, lake, "k")
     ledger = read_ledger(spark, lake).collect()
     assert [(r.status, "email removed" in r.failure_reason) for r in ledger] == [("failed", True)]
+    land(spark, {"customer_log": dropped}, lake, "k")
     land(spark, {"customer_log": added}, lake, "k")
-    statuses = sorted(r.status for r in read_ledger(spark, lake).collect())
-    assert statuses == ["failed", "registered"]
+    # Every attempt stays on record; the ledger shows one row per batch.
+    assert sorted(r.status for r in read_attempts(spark, lake).collect()) == ["failed", "failed", "registered"]
+    assert [(r.status, r.rows_landed) for r in read_ledger(spark, lake).collect()] == [("registered", 1)]
     landed = spark.read.parquet(f"{lake}/bronze/customers")
     assert "nickname" not in landed.columns and landed.count() == 1
 
@@ -108,3 +116,33 @@ def test_lake_integrity_finds_planted_defects(spark, scratch):
     stray.write.mode("append").partitionBy("ingest_date", "batch_id").parquet(f"{lake}/bronze/customers")
     found = {(r.check, r.batch_id) for r in lake_integrity(spark, lake, ["customers"]).collect()}
     assert found == {("orphan_files", "customers-20250106T020000-01")}
+    odd = _df(spark, [_row(1, "Anna", 1, 2)]).withColumn("nickname", F.lit("x")).withColumn(
+        "ingest_date", F.lit("2025-01-02").cast("date")).withColumn("batch_id", F.lit("customers-20250102T020000-01"))
+    odd.write.mode("append").partitionBy("ingest_date", "batch_id").parquet(f"{lake}/bronze/customers")
+    found = {(r.check, r.batch_id) for r in lake_integrity(spark, lake, ["customers"]).collect()}
+    assert ("stray_schema", "customers-20250102T020000-01") in found
+
+
+def test_landed_partitions_are_compared_with_the_ledger(spark, scratch):
+    from ledgerline.plans.operations import partition_agreement
+
+    lake = f"{scratch}/lake"
+    ingest_extracts(spark, {"customer_log": _df(spark, [_row(1, "Anna", 1, 2), _row(2, "Ben", 1, 3)])}, lake, "k")
+    assert partition_agreement(spark, lake, "customers").count() == 0
+    # One more row in a committed partition, which says it belongs to another batch.
+    extra = _df(spark, [_row(9, "Stray", 5, 6)]).withColumn("ingest_date", F.lit("2025-01-02").cast("date")).withColumn(
+        "batch_id", F.lit("customers-20250102T020000-01"))
+    extra.write.mode("append").partitionBy("ingest_date", "batch_id").parquet(f"{lake}/bronze/customers")
+    found = {(r.batch_id, r.problem) for r in partition_agreement(spark, lake, "customers").collect()}
+    assert found == {("customers-20250102T020000-01", "count_mismatch"), ("customers-20250102T020000-01", "batch_mismatch")}
+
+
+def test_deliveries_register_once_and_rebuilds_replace_what_readers_see(spark, scratch):
+    lake = f"{scratch}/lake"
+    delivery = spark.sql("SELECT 'rates-1' AS batch_id, DATE'2025-01-02' AS ingest_date, 5 AS rows_landed, 0 AS rows_quarantined")
+    register_feed_batches(spark, lake, "rates", delivery)
+    register_feed_batches(spark, lake, "rates", delivery)
+    assert read_attempts(spark, lake).count() == 1
+    assert publish(spark.range(3), lake, "numbers").count() == 3
+    assert publish(spark.range(0), lake, "numbers").count() == 0
+    assert spark.read.parquet(current_folder(spark, lake, "numbers")).count() == 0
