@@ -284,23 +284,27 @@ def summarise_quarantine(refusals: DataFrame) -> DataFrame:
     )
 
 
-def reread_streak_alerts(spark: SparkSession, root: str, longer_than: int = 7) -> DataFrame:
-    """Streaks of more than ``longer_than`` consecutive runs that only re-read."""
-    parts = []
-    for table in EXTRACT_TABLES:
-        df = _reread_flags(read_table(spark, root, table))
-        parts.append(df.groupBy(batch_entity().alias("entity"), F.col("_batch_id").alias("batch_id")).agg(
-            F.bool_and("_reread").alias("all_reread")
-        ))
-    runs = reduce(DataFrame.unionByName, parts)
+def reread_streaks(runs: DataFrame, longer_than: int) -> DataFrame:
+    """Streaks of more than ``longer_than`` consecutive runs (entity, batch_id, all_reread) that only re-read."""
     w = Window.partitionBy("entity").orderBy("batch_id")
     w2 = Window.partitionBy("entity", "all_reread").orderBy("batch_id")
     islands = runs.withColumn("_grp", F.row_number().over(w) - F.row_number().over(w2)).where("all_reread")
-    out = islands.groupBy("entity", "_grp").agg(
+    return islands.groupBy("entity", "_grp").agg(
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
         F.count("*").alias("runs"),
     ).where(F.col("runs") > longer_than).drop("_grp")
+
+
+def reread_streak_alerts(spark: SparkSession, root: str, longer_than: int = 7) -> DataFrame:
+    """Streaks of extraction runs that read nothing new."""
+    parts = []
+    for table in EXTRACT_TABLES:
+        df = _reread_flags(read_table(spark, root, table))
+        parts.append(df.groupBy(batch_entity().alias("entity"), F.col("_batch_id").alias("batch_id")).agg(
+            F.bool_and("_reread").alias("all_reread")
+        ))
+    out = reread_streaks(reduce(DataFrame.unionByName, parts), longer_than)
     return declared(out, "entity string, first_batch_id string, last_batch_id string, runs bigint")
 
 
@@ -553,15 +557,30 @@ def compare_run_summaries(spark: SparkSession, root: str, other_root: str | None
     )
 
 
-def quality_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Pass rate of the customer checks by ingest day, layer and severity.
+def pass_rates(results: DataFrame) -> DataFrame:
+    """Pass rate of check results (day, layer, severity, passed) by day, layer and severity.
+
+    A check that crashed has no outcome (null) and counts as failed.  A failed
+    error check blocks the day's promotion.
+    """
+    return results.groupBy("day", "layer", "severity").agg(
+        F.count("*").alias("checks"), F.count_if(F.coalesce("passed", F.lit(False))).alias("passed"),
+    ).withColumn("pass_rate", F.col("passed") / F.col("checks")).withColumn(
+        "blocks_promotion", (F.col("severity") == "error") & (F.col("passed") < F.col("checks"))
+    )
+
+
+def quality_trend(spark: SparkSession, root: str, results: DataFrame | None = None) -> DataFrame:
+    """Pass rates of stored check results, by default of the customer checks run now.
 
-    Each check is evaluated per ingest day of the customer extract: bronze
+    Those are evaluated per ingest day of the customer extract: bronze
     not-null and duplicate-grain (error), bronze audit-time order (warn),
-    silver re-read agreement (warn).  A check whose result cannot be
-    computed for a day (a null outcome) counts as failed, and a failed error
-    check blocks promotion of that day.
+    silver re-read agreement (warn).
     """
+    return pass_rates(customer_check_results(spark, root) if results is None else results)
+
+
+def customer_check_results(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "customer_log").withColumn("day", batch_date())
     filled = EXTRACTS["customer_log"].filled
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in filled])
@@ -576,19 +595,12 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(any_null).alias("nulls"),
         F.count_if(F.col("updated_at") < F.col("created_at")).alias("order_breaks"),
     ).join(grain, "day", "left").join(conflicts, "day", "left")
-    results = per_day.select("day", F.explode(F.array(
+    return per_day.select("day", F.explode(F.array(
         F.struct(F.lit("bronze").alias("layer"), F.lit("error").alias("severity"), (F.col("nulls") == 0).alias("passed")),
         F.struct(F.lit("bronze").alias("layer"), F.lit("error").alias("severity"), (F.col("dup") == 0).alias("passed")),
         F.struct(F.lit("bronze").alias("layer"), F.lit("warn").alias("severity"), (F.col("order_breaks") == 0).alias("passed")),
         F.struct(F.lit("silver").alias("layer"), F.lit("warn").alias("severity"), (F.col("conflicts") == 0).alias("passed")),
-    )).alias("r")).select("day", "r.layer", "r.severity", F.coalesce("r.passed", F.lit(False)).alias("passed"))
-    out = results.groupBy("day", "layer", "severity").agg(
-        F.count("*").alias("checks"),
-        F.count_if("passed").alias("passed"),
-    ).withColumn("pass_rate", F.col("passed") / F.col("checks")).withColumn(
-        "blocks_promotion", (F.col("severity") == "error") & (F.col("passed") < F.col("checks"))
-    )
-    return out
+    )).alias("r")).select("day", "r.layer", "r.severity", "r.passed")
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

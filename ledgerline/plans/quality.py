@@ -94,24 +94,22 @@ def landed_rows(spark: SparkSession, root: str, table: str, key: str | None = No
 IDENTIFIER_TABLES = ("customer_log", "account_log", "card_log", "txn_log", "payment_log", "session_log")
 
 
-def token_format_check(spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    for table in IDENTIFIER_TABLES:
-        ex = EXTRACTS[table]
-        df = landed_rows(spark, root, table)
-        stacked = df.select(
-            F.col(ex.key).alias("record_key"),
-            F.explode(F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in ex.identifiers
-            ])).alias("s"),
-        )
-        parts.append(
-            stacked.where(F.col("s.v").isNotNull() & ~is_token(F.col("s.v"))).select(
-                F.lit(table).alias("table_name"), "record_key", F.col("s.column_name").alias("column_name")
-            )
-        )
+def malformed_tokens(landed: DataFrame, table: str) -> DataFrame:
+    """Identifier values of landed rows that are not well-formed tokens, by key and column."""
+    ex = EXTRACTS[table]
+    stacked = landed.select(
+        F.col(ex.key).alias("record_key"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in ex.identifiers])).alias("s"),
+    )
+    return stacked.where(F.col("s.v").isNotNull() & ~is_token(F.col("s.v"))).select(
+        F.lit(table).alias("table_name"), "record_key", "s.column_name")
+
+
+def token_format_check(spark: SparkSession, root: str, landed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Malformed tokens in the stored rows ``landed`` (by extract), by default in what the gate lands now."""
+    landed = landed or {t: landed_rows(spark, root, t) for t in IDENTIFIER_TABLES}
     return declared(
-        reduce(DataFrame.unionByName, parts).distinct(),
+        reduce(DataFrame.unionByName, [malformed_tokens(df, t) for t, df in landed.items()]).distinct(),
         "table_name string, record_key bigint, column_name string",
     )
 
@@ -187,10 +185,18 @@ def history_interval_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def measure_only_versions_check(spark: SparkSession, root: str) -> DataFrame:
-    """Live observations outside every version, and versions opened by a balance-only change."""
+def measure_only_versions_check(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
+    """Problems of a stored account history, by default of the one built now."""
     obs = dedup_rereads(read_table(spark, root, "account_log"), "account_id")
-    versions = account_versions(spark, root).select(
+    return declared(
+        versioning_problems(obs, account_versions(spark, root) if history is None else history),
+        "account_id bigint, updated_at timestamp, problem string",
+    )
+
+
+def versioning_problems(obs: DataFrame, history: DataFrame) -> DataFrame:
+    """Live observations outside every version, and versions opened by a balance-only change."""
+    versions = history.select(
         F.col("account_id").alias("_acc"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt")
     )
     live = obs.where(~F.col("is_deleted"))
@@ -212,10 +218,7 @@ def measure_only_versions_check(spark: SparkSession, root: str) -> DataFrame:
     measure_only = flagged.join(
         opened, (F.col("account_id") == F.col("_acc")) & (F.col("updated_at") == F.col("_vf")), "left_semi"
     ).select("account_id", "updated_at", F.lit("measure_only").alias("problem"))
-    return declared(
-        unversioned.unionByName(measure_only).distinct(),
-        "account_id bigint, updated_at timestamp, problem string",
-    )
+    return unversioned.unionByName(measure_only).distinct()
 
 
 def version_resolution_check(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +247,8 @@ def version_resolution_check(spark: SparkSession, root: str) -> DataFrame:
     return declared(out, "transaction_id bigint, account_id bigint, booked_at timestamp, matched bigint")
 
 
-def _provenance_problems(df: DataFrame, source: str, id_col: str, amount: str, currency: str, at: str) -> DataFrame:
+def provenance_problems(df: DataFrame, source: str, id_col: str, amount: str, currency: str, at: str) -> DataFrame:
+    """Converted movements whose EUR amount, rate and flags contradict each other."""
     is_eur = F.col(currency) == "EUR"
     flags_any = F.col("is_fx_carried") | F.col("is_fx_missing") | F.col("is_fx_provisional")
     expected = divide_round4(F.col(amount), F.col("fx_rate"))
@@ -262,9 +266,9 @@ def _provenance_problems(df: DataFrame, source: str, id_col: str, amount: str, c
 
 
 def fx_provenance_check(spark: SparkSession, root: str) -> DataFrame:
-    t = _provenance_problems(silver_transactions(spark, root), "transaction", "transaction_id",
+    t = provenance_problems(silver_transactions(spark, root), "transaction", "transaction_id",
                              "transaction_amount", "transaction_currency_code", "booked_at")
-    p = _provenance_problems(silver_payments(spark, root), "payment", "payment_id",
+    p = provenance_problems(silver_payments(spark, root), "payment", "payment_id",
                              "payment_amount", "payment_currency_code", "initiated_at")
     return declared(t.unionByName(p), "source string, id bigint, problem string")
 
@@ -374,7 +378,17 @@ def soft_quality_expectations(spark: SparkSession, root: str) -> DataFrame:
     return declared(reduce(DataFrame.unionByName, parts), "expectation string, failing bigint, total bigint, share double")
 
 
-def daily_rates_check(spark: SparkSession, root: str) -> DataFrame:
+def daily_rates_check(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
+    """Problems of a stored daily rate table, by default of the one built now."""
+    from ledgerline.plans.rates import daily_fx_rates
+    from ledgerline.plans.silver import fx_rates
+
+    daily = daily_fx_rates(spark, root) if daily is None else daily
+    return declared(
+        daily_rate_problems(daily, fx_rates(spark, root)), "quote_currency string, rate_day date, problem string")
+
+
+def daily_rate_problems(daily: DataFrame, landed: DataFrame) -> DataFrame:
     """Days missing from the daily rate table, non-euro quotes, and rows disagreeing with the rule.
 
     The rule is derived again from the landed rates alone: per currency, the
@@ -384,11 +398,7 @@ def daily_rates_check(spark: SparkSession, root: str) -> DataFrame:
     by currencies x calendar days.
     """
     from ledgerline.operators.fx import berlin_16h
-    from ledgerline.plans.rates import daily_fx_rates
-    from ledgerline.plans.silver import fx_rates
 
-    daily = daily_fx_rates(spark, root)
-    landed = fx_rates(spark, root)
     w = Window.partitionBy("quote_currency").orderBy("rate_day")
     gaps = daily.select("quote_currency", "rate_day", F.lead("rate_day").over(w).alias("_next")).where(
         F.datediff("_next", "rate_day") > 1).select(
@@ -412,8 +422,7 @@ def daily_rates_check(spark: SparkSession, root: str) -> DataFrame:
     disagrees = ruled.where(
         ~F.col("_rate").eqNullSafe(F.col("_in_force.rate")) | ~F.col("_rate_date").eqNullSafe(F.col("_in_force.rate_date"))
     ).select("quote_currency", "rate_day", F.lit("disagrees").alias("problem"))
-    out = gaps.unionByName(bad_base).unionByName(disagrees).distinct()
-    return declared(out, "quote_currency string, rate_day date, problem string")
+    return gaps.unionByName(bad_base).unionByName(disagrees).distinct()
 
 
 def _mod97_ok_sql(col: str) -> str:
