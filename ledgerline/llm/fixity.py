@@ -1,6 +1,6 @@
 """Fixity audit of archive replicas with Merkle trees over record offsets.
 
-A leaf is the hash of one record with its offset and length.  Leaves are
+A leaf is the hash of one record, placed at the record's offset.  Leaves are
 joined in offset order into nodes that cover fixed ranges of the archive
 file, those into nodes over ranges ``fanout`` times as wide, and so on up to a
 root per file.  Ranges depend on offsets alone, so the trees of two replicas
@@ -17,13 +17,18 @@ from ledgerline.llm.store import stored
 
 
 def leaves(records: DataFrame) -> DataFrame:
-    """(archive, start, hash) for every record (archive, start, payload).
+    """(archive, start, hash) for every distinct record (archive, start, payload), the number of its copies in the hash.
 
-    A null payload hashes as an absent one, unlike an empty one.  A record
-    delivered twice at one offset gives two leaves.
+    A null payload hashes as an absent one, unlike an empty one.  Records
+    without an offset are placed below zero by their payload, so that any
+    number of them spreads over the tree.
     """
     payload = F.coalesce(F.sha2("payload", 256), F.lit("absent"))
-    return records.select(F.coalesce("archive", F.lit("")).alias("archive"), "start", payload.alias("hash"))
+    lost = -1 - F.pmod(F.xxhash64("payload"), F.lit(1 << 40))
+    placed = records.select(
+        F.coalesce("archive", F.lit("")).alias("archive"), F.coalesce("start", lost).alias("start"), payload.alias("payload"))
+    return placed.groupBy("archive", "start", "payload").agg(F.count("*").alias("copies")).select(
+        "archive", "start", F.concat_ws("x", "payload", "copies").alias("hash"))
 
 
 def parents(nodes: DataFrame, width: int) -> DataFrame:
@@ -52,11 +57,11 @@ def audit(left: DataFrame, right: DataFrame, width: int = 1 << 16, fanout: int =
 
     ``fault`` is ``differs``, ``missing_left`` or ``missing_right``.  Equal
     replicas, empty ones included, give no row.  A null archive name reads as
-    an empty one; rows without an offset are one record at offset -1.
+    an empty one; damaged records without an offset come back without one.
     """
     trees = []
     for replica in (left, right):
-        level = stored(leaves(replica.withColumn("start", F.coalesce("start", F.lit(-1)))), "leaves")
+        level = stored(leaves(replica), "leaves")
         tree = [level]
         for height in range(levels):
             level = stored(parents(level, width * fanout**height), "nodes")
@@ -74,4 +79,4 @@ def audit(left: DataFrame, right: DataFrame, width: int = 1 << 16, fanout: int =
         )
         bad = differing(left_nodes, right_nodes)
     fault = F.when(~F.col("in_left"), "missing_left").when(~F.col("in_right"), "missing_right").otherwise("differs")
-    return bad.select("archive", "start", fault.alias("fault"))
+    return bad.select("archive", F.when(F.col("start") >= 0, F.col("start")).alias("start"), fault.alias("fault"))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -160,11 +161,15 @@ def test_audit_locates_each_damaged_record(spark):
     damaged[50] = (*records[50][:2], None)
     del damaged[101]
     schema = "archive string, start long, payload binary"
-    left, right = spark.createDataFrame(records, schema), spark.createDataFrame([*damaged.values(), ("file9", None, b"x")], schema)
-    found = {(r["archive"], r["start"], r["fault"]) for r in fixity.audit(left, right, width=1 << 14, fanout=8, levels=3).collect()}
+    lost = [("file9", None, b"x"), ("file9", None, b"x"), ("file9", None, b"y"), ("file9", None, None)]  # no offset
+    left, right = spark.createDataFrame(records, schema), spark.createDataFrame([*damaged.values(), *lost], schema)
+    found = Counter((r["archive"], r["start"], r["fault"]) for r in fixity.audit(left, right, width=1 << 14, fanout=8, levels=3).collect())
     assert found == {
-        ("file2", 85000, "differs"), ("file2", 250000, "differs"), ("file2", 505000, "missing_right"), ("file9", -1, "missing_left"),
+        ("file2", 85000, "differs"): 1, ("file2", 250000, "differs"): 1, ("file2", 505000, "missing_right"): 1,
+        ("file9", None, "missing_left"): 3,
     }
+    again = left.union(left.where("start = 5000"))  # one copy too many
+    assert [tuple(r) for r in fixity.audit(left, again).collect()] == [("file1", 5000, "differs")]
     assert fixity.audit(left, left).count() == 0 and fixity.audit(left.limit(0), left.limit(0)).count() == 0
 
 
