@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     components, decontamination, fixity, language, mixing, pages, passages, quality, simhash, spotsigs, toxicity,
