@@ -1,17 +1,18 @@
-"""Removal of passages that occur again in other documents or further down in the same one.
-
-A text is cut into units at line ends, after sentence ends and before
-capitalised words, so that a passage pasted into the middle of a line still
-falls apart into the same units.  Every unit is normalised and hashed; of each
-digest the occurrence with the smallest doc_id, then the earliest in the text,
-is kept.  Later occurrences are removed where at least ``words`` words of
-repeated units stand in a row: a lone "See also." stays.
+"""Removal of lines and passages that occur again in other documents or further down in the same one.
+
+Of every line the occurrence with the smallest doc_id, then the earliest in the
+text, is kept, and all later ones are removed, however short.  Lines are also
+cut into units after sentence ends and before capitalised words, so that a
+passage pasted into the middle of a line still falls apart into the same units.
+Later occurrences of units are removed where at least ``words`` words of them
+stand in a row: a lone "See also." inside a line stays.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 import xxhash
@@ -34,33 +35,46 @@ def units(text: str) -> Iterator[tuple[int, int]]:
         yield start, len(text)
 
 
+def lines(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The units of each line, as (first, end)."""
+    starts = [i for i, (start, _) in enumerate(spans) if i == 0 or "\n" in text[spans[i - 1][1] : start]]
+    return list(zip(starts, [*starts[1:], len(spans)]))
+
+
 def digests(text: str | None) -> list[int]:
-    """Signed 64-bit digests of the units, blind to letter case and to the kind of white space."""
-    hashes = (xxhash.xxh3_64_intdigest(" ".join((text[a:b]).lower().split())) for a, b in units(text or ""))
+    """Signed 64-bit digests of the units, then of the lines, blind to letter case and to the kind of white space."""
+    spans = list(units(text or ""))
+    plain = [" ".join(text[a:b].lower().split()) for a, b in spans]
+    whole = [" ".join(plain[a:b]) + "\n" for a, b in lines(text or "", spans)]
+    hashes = map(xxhash.xxh3_64_intdigest, plain + whole)
     return [h - (1 << 64) if h >> 63 else h for h in hashes]
 
 
 def cut(text: str | None, repeated: list[int] | None, words: int) -> tuple[str | None, list[tuple[int, int]]]:
-    """The text without its long runs of repeated units, and the offsets of what went."""
+    """The text without its repeated lines and long runs of repeated units, and the offsets of what went."""
     if text is None or repeated is None or len(repeated) == 0:
         return text, []
-    marked, gone, run, size = set(repeated), [], None, 0
-    for number, (start, end) in enumerate(units(text)):
-        if number in marked:
-            run = (run[0] if run else start, end)
-            size += len(text[start:end].split())
-            continue
-        if run and size >= words:
-            gone.append(run)
-        run, size = None, 0
-    if run and size >= words:
-        gone.append(run)
-    left, at = [], 0
-    for start, end in gone:
+    spans, marked = list(units(text)), set(repeated)
+    gone = {i for n, line in enumerate(lines(text, spans), len(spans)) if n in marked for i in range(*line)}
+    for again, run in groupby(range(len(spans)), lambda i: i in marked or i in gone):
+        run = list(run)
+        if again and sum(len(text[slice(*spans[i])].split()) for i in run) >= words:
+            gone.update(run)
+    return without(text, spans, gone)
+
+
+def without(text: str, spans: list[tuple[int, int]], gone: set[int]) -> tuple[str, list[tuple[int, int]]]:
+    """The text without some of its units, and the offsets of what went; neighbours go as one."""
+    removed, left, at = [], [], 0
+    for out, run in groupby(range(len(spans)), gone.__contains__):
+        if out:
+            run = list(run)
+            removed.append((spans[run[0]][0], spans[run[-1]][1]))
+    for start, end in removed:
         left.append(text[at:start])
         at = end
     left.append(text[at:])
-    return "".join(left).strip() if gone else text, gone
+    return "".join(left).strip() if removed else text, removed
 
 
 def remove_repeats(docs: DataFrame, words: int = 10) -> DataFrame:

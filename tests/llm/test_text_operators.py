@@ -91,6 +91,17 @@ def test_passages_stay_where_they_stood_first(spark):
     assert passages.remove_repeats(docs(spark, [])).count() == 0
 
 
+def test_repeated_lines_go_however_short(spark):
+    rng = random.Random(10)
+    own = [sentence(rng, 12) for _ in range(6)]
+    rows = [(i, f"{own[i]}\nShare this. Read more\n{own[i + 3]}", "a") for i in range(3)]
+    rows += [(3, "Top\nalone\nTOP", "a"), (4, "Share this. Read more about it", "a")]
+    found = {r["row"]["doc_id"]: r["row"]["text"] for r in passages.remove_repeats(docs(spark, rows)).collect()}
+    assert found[0] == rows[0][1] and found[4] == rows[4][1]
+    assert [found[i].split("\n") for i in (1, 2)] == [[own[i], "", own[i + 3]] for i in (1, 2)]
+    assert found[3] == "Top\nalone"
+
+
 # ---- benchmark leaks
 
 def test_reordered_benchmark_passages_are_found(spark):
