@@ -1,18 +1,22 @@
 """Removal of lines and passages that occur again in other documents or further down in the same one.
 
-Of every line the occurrence with the smallest doc_id, then the earliest in the
-text, is kept, and all later ones are removed, however short.  Lines are also
-cut into units after sentence ends and before capitalised words, so that a
-passage pasted into the middle of a line still falls apart into the same units.
-Later occurrences of units are removed where at least ``words`` words of them
-stand in a row: a lone "See also." inside a line stays.
+A text is cut into units at line ends, after sentence ends and before
+capitalised words, so that a passage pasted into the middle of a line still
+falls apart into the same units.  What is compared are sequences of units: from
+every unit on, and back from every unit, the fewest that have ``words`` words
+together.  Any longer passage that two texts share is covered by such
+sequences, while units that are common only one by one, like single names or
+"See also.", do not count.  Lines of fewer words are compared whole.  Of each
+sequence and line the occurrence with the smallest doc_id, then the earliest in
+the text, is kept, and all later ones are removed.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pandas as pd
 import xxhash
@@ -35,32 +39,37 @@ def units(text: str) -> Iterator[tuple[int, int]]:
         yield start, len(text)
 
 
-def lines(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The units of each line, as (first, end)."""
+def compared(text: str, spans: list[tuple[int, int]], words: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Sequences of units (first, end) to look for in other texts, in order, and the number of words before each unit."""
+    before = [0, *accumulate(len(text[start:end].split()) for start, end in spans)]
+    found = set()
+    for unit in range(len(spans)):
+        end = bisect_left(before, before[unit] + words)
+        if end < len(before):
+            found.add((unit, end))
+        if before[unit + 1] >= words:
+            found.add((bisect_right(before, before[unit + 1] - words) - 1, unit + 1))
     starts = [i for i, (start, _) in enumerate(spans) if i == 0 or "\n" in text[spans[i - 1][1] : start]]
-    return list(zip(starts, [*starts[1:], len(spans)]))
+    found.update((a, b) for a, b in zip(starts, [*starts[1:], len(spans)]) if before[b] - before[a] < words)
+    return sorted(found), before
 
 
-def digests(text: str | None) -> list[int]:
-    """Signed 64-bit digests of the units, then of the lines, blind to letter case and to the kind of white space."""
-    spans = list(units(text or ""))
-    plain = [" ".join(text[a:b].lower().split()) for a, b in spans]
-    whole = [" ".join(plain[a:b]) + "\n" for a, b in lines(text or "", spans)]
-    hashes = map(xxhash.xxh3_64_intdigest, plain + whole)
+def digests(text: str | None, words: int) -> list[int]:
+    """Signed 64-bit digests of the compared sequences, blind to letter case and to the kind of white space."""
+    text = text or ""
+    sequences, before = compared(text, list(units(text)), words)
+    plain = text.lower().split()
+    hashes = (xxhash.xxh3_64_intdigest(" ".join(plain[before[a] : before[b]])) for a, b in sequences)
     return [h - (1 << 64) if h >> 63 else h for h in hashes]
 
 
 def cut(text: str | None, repeated: list[int] | None, words: int) -> tuple[str | None, list[tuple[int, int]]]:
-    """The text without its repeated lines and long runs of repeated units, and the offsets of what went."""
+    """The text without its repeated sequences, given by their numbers, and the offsets of what went."""
     if text is None or repeated is None or len(repeated) == 0:
         return text, []
-    spans, marked = list(units(text)), set(repeated)
-    gone = {i for n, line in enumerate(lines(text, spans), len(spans)) if n in marked for i in range(*line)}
-    for again, run in groupby(range(len(spans)), lambda i: i in marked or i in gone):
-        run = list(run)
-        if again and sum(len(text[slice(*spans[i])].split()) for i in run) >= words:
-            gone.update(run)
-    return without(text, spans, gone)
+    spans = list(units(text))
+    sequences, _ = compared(text, spans, words)
+    return without(text, spans, {unit for number in repeated for unit in range(*sequences[number])})
 
 
 def without(text: str, spans: list[tuple[int, int]], gone: set[int]) -> tuple[str, list[tuple[int, int]]]:
@@ -89,7 +98,7 @@ def remove_repeats(docs: DataFrame, words: int = 10) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([digests(t) for t in texts], dtype=object)
+        return pd.Series([digests(t, size) for t in texts], dtype=object)
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def cleaned(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -98,15 +107,15 @@ def remove_repeats(docs: DataFrame, words: int = 10) -> DataFrame:
 
     key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     found = stored(docs.select(key.alias("doc"), hashed("text").alias("digests")), "digests").select(
-        "doc", F.posexplode("digests").alias("unit", "digest")
+        "doc", F.posexplode("digests").alias("place", "digest")
     )
-    first = found.groupBy("digest").agg(F.min(F.struct("doc", "unit")).alias("first"), F.count("*").alias("n"))
+    first = found.groupBy("digest").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
     # Stored, the join starts from plain rows on both sides and Spark can split a digest that very many documents hold.
     shared = stored(first.where("n > 1").select("digest", "first"), "repeated")
     again = found.join(shared, "digest").where(
-        (F.col("doc") != F.col("first.doc")) | (F.col("unit") != F.col("first.unit"))
+        (F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place"))
     )
-    repeated = again.groupBy("doc").agg(F.collect_list("unit").alias("repeated"))
+    repeated = again.groupBy("doc").agg(F.collect_list("place").alias("repeated"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("doc"))
     return (
         rows.join(repeated, "doc", "left")

@@ -102,6 +102,31 @@ def test_repeated_lines_go_however_short(spark):
     assert found[3] == "Top\nalone"
 
 
+def test_unique_text_of_common_pieces_stays(spark):
+    rows = [
+        (1, "Die Frau geht in das Haus und der Mann sieht den Hund vor dem Tor", "a"),
+        (2, "Heute kocht Die Frau geht in das Zimmer. Dort steht Haus und der Garten", "a"),
+        (3, "Am Abend ruft Mann sieht den Baum. Es bellt Hund vor dem Tor", "a"),
+        (4, "Der Hund vor dem Haus und der Mann sieht den Garten. Die Frau geht in das Zimmer", "a"),
+        (5, "Anna Berta Clara Dora Emma Frida Greta Hanna Ida Jana Karla Lena", "a"),
+        (6, "Lena Karla Jana Ida Hanna Greta Frida Emma Dora Clara Berta Anna", "a"),
+        (7, "Zuletzt Anna Berta Clara Dora Emma Frida Greta Hanna Ida Jana Karla", "a"),
+    ]
+    found = {r["row"]["doc_id"]: r["row"]["text"] for r in passages.remove_repeats(docs(spark, rows)).collect()}
+    assert [found[i] for i in range(1, 7)] == [text for _, text, _ in rows[:6]]
+    assert found[7] == "Zuletzt"
+
+
+def test_shared_sequences_are_covered_to_both_ends():
+    rng = random.Random(11)
+    for _ in range(200):
+        shared = " ".join(sentence(rng, rng.choice([1, 2, 5, 9, 14])) for _ in range(rng.randint(1, 7)))
+        one, two = (f"{sentence(rng, 3)} {shared} {sentence(rng, 3)}" for _ in range(2))
+        known = set(passages.digests(one, 10))
+        left, gone = passages.cut(two, [i for i, d in enumerate(passages.digests(two, 10)) if d in known], 10)
+        assert [two[a:b] for a, b in gone] == ([shared] if len(shared.split()) >= 10 else [])
+
+
 # ---- benchmark leaks
 
 def test_reordered_benchmark_passages_are_found(spark):
