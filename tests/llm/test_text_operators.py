@@ -222,6 +222,22 @@ def test_marked_articles_and_repeated_blocks(spark):
     assert [found[10 + i] for i in range(3)] == [f"Story {i} has words of its own." for i in range(3)]
 
 
+def test_unmarked_article_under_two_addresses_stays(spark):
+    rng = random.Random(12)
+    story = [sentence(rng, 30), "Introduction", sentence(rng, 30)]
+    other = [sentence(rng, 40), "Introduction", sentence(rng, 20)]
+    menu = [f"Entry {word}" for word in WORDS[:6]]
+    def page(*texts):
+        return "<body>" + "".join(f"<div>{t}</div>" for t in texts) + "</body>"
+    rows = [
+        (1, "http://a.org/1", page("Home page", "Local news", *story)), (2, "http://a.org/2", page(*menu, *story)),
+        (3, "http://a.org/3", page(*menu, *other)),
+        (4, "http://b.org/1", "<nav>One</nav>" + page(*story)), (5, "http://b.org/2", "<nav>Two</nav>" + page(*story)),
+    ]
+    found = {r["page_id"]: r["text"].split("\n\n") for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: ["Home page", "Local news", *story], 2: story, 3: other, 4: story, 5: story}
+
+
 # ---- document fingerprints
 
 def test_alike_fingerprints_match_all_pairs(spark):
