@@ -1,8 +1,8 @@
 """The text operators applied to whole stored tables, with production settings.
 
 Every job takes (spark, root) like the jobs of the library's other tables;
-``root`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as
-Parquet.
+``root`` holds ``documents``, ``pages``, ``benchmark``, ``labels`` and
+``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, pages, passages, quality, simhash, toxicity
+from ledgerline.llm import (
+    decontamination, forest, language, mixing, pages, passages, phrases, quality, simhash, toxicity,
+)
 from ledgerline.session import configure
 
 
@@ -78,3 +80,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs.where("not held_out"), _table(spark, root, "labels"))
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together most exclusively."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by id."""
+    return forest.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
