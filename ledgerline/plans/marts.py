@@ -116,11 +116,13 @@ def balance_allocation_by_owner(spark: SparkSession, root: str, first: str = SPA
     return declared(out, "month_end date, customer_id bigint, allocated decimal(28,4), accounts bigint")
 
 
-def loan_balances(spark: SparkSession, root: str, month_ends_only: bool = False, last: str = SPAN_END) -> DataFrame:
-    """Outstanding principal per loan and day: principal less payments, floored at 0."""
+def loan_balances(spark: SparkSession, root: str, month_ends_only: bool = False, last: str = SPAN_END,
+                  first: str | None = None) -> DataFrame:
+    """Outstanding principal per loan and day since disbursement or ``first``: principal less payments, floored at 0."""
     loans = latest(spark, root, "loan_log")
+    start = F.greatest(F.col("disbursed_date"), F.lit(first).cast("date"))
     end = F.least(F.col("maturity_date"), F.lit(last).cast("date"))
-    spine = (month_end_spine if month_ends_only else date_spine)(loans, "loan_id", F.col("disbursed_date"), end)
+    spine = (month_end_spine if month_ends_only else date_spine)(loans, "loan_id", start, end)
     paid = latest(spark, root, "installment_log").where(F.col("paid_at").isNotNull()).select(
         "loan_id", F.to_date("paid_at").alias("day"), F.col("paid_amount").alias("amount"))
     run = running_total(spine, paid, "loan_id", "day", "amount", "paid")
@@ -136,7 +138,7 @@ def loan_balance_daily(spark: SparkSession, root: str, last: str = SPAN_END) ->
 
 def interest_income(spark: SparkSession, root: str) -> DataFrame:
     """Gross monthly interest (Actual/365 Fixed) by product and origination vintage."""
-    bal = loan_balances(spark, root, month_ends_only=True)
+    bal = loan_balances(spark, root, month_ends_only=True, first=SPAN_START)
     loans = latest(spark, root, "loan_log").select(
         F.col("loan_id").alias("_l"), "loan_product_code", "nominal_annual_rate", "disbursed_date")
     j = bal.join(loans, F.col("loan_id") == F.col("_l"))
@@ -240,8 +242,8 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct active customers per month by HyperLogLog++ sketches.
+def approx_monthly_active_customers(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+    """Distinct active customers per month by HyperLogLog++ sketches, nearly always within 2 percent.
 
     The sketch is a partial aggregate merged across tasks, so the distinct
     set of customers is never shuffled or held in one place.
@@ -253,11 +255,16 @@ def approx_monthly_active_customers(spark: SparkSession, root: str, rsd: float =
     return declared(out, "month date, estimate double")
 
 
-def fee_revenue_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    fees = silver_transactions(spark, root).where(
+def charged_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Posted fees that customers pay, with their EUR amount."""
+    return silver_transactions(spark, root).where(
         F.col("transaction_type_code").isin("account_fee", "maintenance_fee", "card_issue_fee")
         & F.col("transaction_status_code").isin(*POSTED_TRANSACTION_STATUSES)
-    ).groupBy(F.trunc("booked_at", "month").alias("month")).agg(
+    )
+
+
+def fee_revenue_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    fees = charged_fees(spark, root).groupBy(F.trunc("booked_at", "month").alias("month")).agg(
         F.sum(-F.col("amount_eur")).alias("_fee"), F.count_if(F.col("amount_eur").isNull()).alias("_unconverted"))
     act = active_customers(spark, root).groupBy("month").agg(F.count("*").alias("_active"))
     j = month_spine(spark).join(fees, "month", "left").join(act, "month", "left")
@@ -279,7 +286,7 @@ def fee_revenue_per_customer(spark: SparkSession, root: str) -> DataFrame:
 # Credit
 
 def loan_delinquency(spark: SparkSession, root: str) -> DataFrame:
-    bal = loan_balances(spark, root, month_ends_only=True).withColumnRenamed("balance_date", "reporting_date")
+    bal = loan_balances(spark, root, month_ends_only=True, first=SPAN_START).withColumnRenamed("balance_date", "reporting_date")
     inst = latest(spark, root, "installment_log").select(
         F.col("loan_id").alias("_l"), "due_date", "due_amount", "paid_amount", "paid_at")
     unpaid = (F.col("due_date") <= F.col("reporting_date")) & (

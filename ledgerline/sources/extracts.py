@@ -8,6 +8,7 @@ with the audit columns ``created_at``, ``updated_at``, ``is_deleted``,
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,12 +151,13 @@ EXTRACTS: dict[str, Extract] = {
 EXTRACT_TABLES = tuple(EXTRACTS)
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str | Mapping[str, str], name: str) -> str:
+    """Where a table is stored: in a folder of tables, or where a mapping from table names says."""
+    return root[name] if isinstance(root, Mapping) else f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table from a folder of Parquet tables."""
+def read_table(spark: SparkSession, root: str | Mapping[str, str], name: str) -> DataFrame:
+    """Read one stored table."""
     configure(spark)
     return spark.read.parquet(table_path(root, name))
 
