@@ -75,7 +75,7 @@ QUARANTINE_SCHEMA = StructType([
 ])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -84,7 +84,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def read_attempts(spark: SparkSession, lake: str) -> DataFrame:
     """Every ledger row ever written: a batch that failed before it landed has several."""
-    return _read_or_empty(spark, f"{lake}/ledger", LEDGER_SCHEMA)
+    return read_or_empty(spark, f"{lake}/ledger", LEDGER_SCHEMA)
 
 
 def read_ledger(spark: SparkSession, lake: str) -> DataFrame:
@@ -102,7 +102,7 @@ BUILD_SCHEMA = StructType([
 
 def current_folder(spark: SparkSession, lake: str, name: str) -> str:
     """Folder of the build of a table that readers see."""
-    builds = _read_or_empty(spark, f"{lake}/builds", BUILD_SCHEMA).where(F.col("table_name") == name)
+    builds = read_or_empty(spark, f"{lake}/builds", BUILD_SCHEMA).where(F.col("table_name") == name)
     return f"{lake}/{name}/{builds.agg(F.max_by('build', 'built_at')).first()[0] or 'first'}"
 
 
@@ -117,18 +117,18 @@ def publish(df: DataFrame, lake: str, name: str) -> DataFrame:
 
 
 def read_vault(spark: SparkSession, lake: str) -> DataFrame:
-    return _read_or_empty(spark, current_folder(spark, lake, "vault"), VAULT_SCHEMA)
+    return read_or_empty(spark, current_folder(spark, lake, "vault"), VAULT_SCHEMA)
 
 
 def grow_vault(spark: SparkSession, lake: str, sightings: DataFrame) -> None:
     """Insert tokens the vault has never held; erased tokens stay out when their values are read again."""
-    erased = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
+    erased = read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
     known = read_vault(spark, lake).select("token").union(erased)
     merge_vault(known, sightings).write.mode("append").parquet(current_folder(spark, lake, "vault"))
 
 
 def read_quarantine(spark: SparkSession, lake: str) -> DataFrame:
-    return _read_or_empty(spark, f"{lake}/quarantine", QUARANTINE_SCHEMA)
+    return read_or_empty(spark, f"{lake}/quarantine", QUARANTINE_SCHEMA)
 
 
 def landed_and_refused(df: DataFrame, extract: Extract, token_key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -305,7 +305,7 @@ def read_committed(spark: SparkSession, lake: str, entity: str, schema: StructTy
     full = StructType(list(schema.fields) + [
         StructField("ingest_date", DateType()), StructField("batch_id", StringType())
     ])
-    rows = _read_or_empty(spark, f"{lake}/bronze/{entity}", full)
+    rows = read_or_empty(spark, f"{lake}/bronze/{entity}", full)
     # The ledger holds one row per batch (bounded by entities x days), so it is broadcast.
     ledger = read_ledger(spark, lake).where((F.col("entity") == entity) & (F.col("status") == "registered")).select(
         "batch_id")
@@ -345,7 +345,7 @@ def erase_tokens(spark: SparkSession, lake: str, tokens: DataFrame) -> None:
     asked = held.join(tokens.select("token").distinct(), "token", "left_semi").select("token")
     if asked.isEmpty():
         return
-    logged = _read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
+    logged = read_or_empty(spark, f"{lake}/vault_erasures", ERASURE_SCHEMA).select("token")
     asked.join(logged, "token", "left_anti").withColumn("erased_at", F.current_timestamp()).write.mode("append").parquet(
         f"{lake}/vault_erasures")
     publish(held.join(asked, "token", "left_anti").select(*VAULT_SCHEMA.names), lake, "vault")
