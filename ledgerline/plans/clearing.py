@@ -21,7 +21,7 @@ from ledgerline.sources import clearing as clr
 from ledgerline.sources.extracts import read_table
 from ledgerline.sources.feeds import CLEARING_PREFIX, feed_files, text_of
 from ledgerline.sources.sanctions import entity_lines
-from ledgerline.streaming.clearing import committed, land_clearing
+from ledgerline.streaming.clearing import FREE_ORDER, committed, land_clearing, parked, retry_parked
 
 
 def verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -173,6 +173,26 @@ def parked_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return declared(out, "content_sha256 string, reason string, first_path string, sightings bigint")
 
 
+def retry_parked_clearing(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Ingest the clearing files, then try the parked ones once more under the contract that leaves column order free.
+
+    Accepted records land beside the earlier ones; the rest stays parked until
+    the contract changes again.
+    """
+    lake = lake or f"{shared_dir(spark)}/lake-{uuid.uuid4().hex}"
+    feed, key = feed_files(spark, root, CLEARING_PREFIX), token_key(spark)
+    first = parked(land_clearing(spark, feed, lake, key, f"batch-{uuid.uuid4().hex}"))
+    second = retry_parked(spark, feed, lake, key, f"retry-{uuid.uuid4().hex}", FREE_ORDER)
+    schema = ("content_sha256 string, first_path string, first_reason string, retry_outcome string, retry_reason string, "
+              "records_landed bigint")
+    if second is None:
+        return spark.createDataFrame([], schema)
+    tried = second.select(
+        "content_sha256", F.when(F.col("outcome") == "new", "landed").otherwise("parked").alias("retry_outcome"),
+        F.col("reason").alias("retry_reason"), "records_landed")
+    return declared(first.join(tried, "content_sha256"), schema)
+
+
 def tokenised_clearing_payloads(spark: SparkSession, root: str) -> DataFrame:
     _, details, _, _ = landed_clearing(spark, root)
     out = clr.tokenised_payloads(details, token_key(spark))

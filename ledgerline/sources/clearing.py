@@ -122,6 +122,17 @@ def clearing_files(feed: DataFrame) -> DataFrame:
     )
 
 
+def in_layout_order(files: DataFrame) -> DataFrame:
+    """Files whose fields follow the layout in force, then the added names, whatever order the column line has.
+
+    A column line that lacks a name stays as it is.
+    """
+    names, layout = F.col("columns"), F.col("expected")
+    complete = F.forall(layout, lambda c: F.array_contains(names, c))
+    return files.withColumn(
+        "columns", F.when(complete, F.concat(layout, F.filter(names, lambda c: ~F.array_contains(layout, c)))).otherwise(names))
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """How each file's column line departs from the layout in force."""
     cols, exp = F.col("columns"), F.col("expected")
