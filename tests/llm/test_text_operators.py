@@ -292,3 +292,31 @@ def test_identity_terms_carry_no_weight_of_their_own(spark):
     assert model.score("what a blockhead") > 0.7 > 0.3 > model.score("the muslims in our street")
     assert abs(model.score("we met muslims there") - model.score("we met christians there")) < 0.02
     assert 0 <= model.score(None) == model.score("") < 0.7
+
+
+# ---- page markup
+
+TITLED = "<h1>Title</h1><p>Text of it.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><article>{}</article></div>',
+    '<div class="site has-sidebar"><nav>Menu</nav><article>{}</article></div>',
+    '<form id="aspnetForm"><ul class="menu"><li>Home</ul><article>{}</article></form>',
+    '<article class="post has-comments">{}</article>',
+    '<article class="public-notice">{}</article>',
+    '<div class="sidebar-page"><article>{}</article></div><form>Mail</form>',
+    '<main><header><h1 id="comments">Title</h1></header><p>Text of it.</p></main>',
+    '<form id="page"><div><h1>Title</h1><p>Text of it.</div></form>',
+    '<article>{}<p class="advert">Buy<h2 class="promo">Now</h2></article>',
+    '<article>{}<ul><li class="comment"><p>Nice</p><ul><li>Yes</li></ul></li><li class="comment">More</ul></article>',
+    '<article>{}</article><section id="comments"><article class="comment">Hm</article></section>',
+    '<article>{}</article><div class="related-posts"><article>Another</article></div><aside><article>Teaser</article></aside>',
+])
+def test_names_of_wrappers_do_not_decide_over_the_article(page):
+    assert pages.article(page.replace("{}", TITLED), None) == "Title\n\nText of it."
+
+
+def test_sections_of_an_article_stay_whatever_their_address():
+    page = f'<article>{TITLED}<section id="related-work"><h2 id="related">Related work</h2><table><tr><td>One<td class="ads">Two<td>Three</table></section></article>'
+    assert pages.article(page, None) == "Title\n\nText of it.\n\nRelated work\n\nOne\n\nThree"
