@@ -19,18 +19,35 @@ from ledgerline.llm.store import pieces
 
 LANE = 256
 SPACE, PAD, OTHER = 0, 1, 2
+#: Where letters outnumber the symbols, the rarer ones are spelled with this many of them.
+DIGITS = 16
+NONE = 255
 
 
 class CrossParser:
-    """Automata of all languages as one table of (next state, phrase ended) per state and symbol."""
+    """Automata of all languages as one table of (next state, phrase ended) per state and symbol.
+
+    Every letter of the samples can be told from every other: the most frequent
+    have a symbol of their own, further ones a sequence of equal length, so the
+    table stays narrow however many scripts there are.  Letters that no sample
+    holds are one symbol.  Of languages that explain a text equally well, the
+    first in ``samples`` wins.
+    """
 
     def __init__(self, samples: dict[str, list[str]], letters: int = 61):
         self.languages = list(samples)
         seen = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
         self.symbols = np.zeros(0x110000, np.uint8)
         self.symbols[[c for c in range(0x110000) if chr(c).isalpha()]] = OTHER
-        for symbol, (letter, _) in enumerate(sorted(seen.most_common(letters), key=lambda x: (-x[1], x[0])), OTHER + 1):
-            self.symbols[ord(letter)] = symbol
+        ranked = np.array([ord(letter) for letter, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))], np.int64)
+        single = letters if len(ranked) <= letters else letters - DIGITS
+        self.symbols[ranked[:single]] = np.arange(OTHER + 1, OTHER + 1 + len(ranked[:single]))
+        self.further, rare = [], np.arange(len(ranked[single:]))
+        while rare.size and (not self.further or DIGITS ** (len(self.further) + 1) < len(rare)):
+            digits = np.full(0x110000, NONE, np.uint8)
+            digits[ranked[single:]] = OTHER + 1 + single + rare // DIGITS ** (len(self.further) + 1) % DIGITS
+            self.further.append(digits)
+        self.symbols[ranked[single:]] = OTHER + 1 + single + rare % DIGITS
         self.width = letters + OTHER + 1
         tables, self.roots, states = [], [], 0
         for texts in samples.values():
@@ -48,7 +65,11 @@ class CrossParser:
 
     def encode(self, text: str) -> np.ndarray:
         """Letters as symbols; everything between two words is one space."""
-        symbols = self.symbols[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
+        letters = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+        symbols = self.symbols[letters]
+        if self.further:
+            symbols = np.stack([symbols, *(digits[letters] for digits in self.further)], axis=1).ravel()
+            symbols = symbols[symbols != NONE]
         kept = symbols != SPACE
         kept[1:] |= symbols[:-1] != SPACE
         return symbols[kept]
@@ -127,17 +148,20 @@ def _automaton(text: list[int], width: int) -> np.ndarray:
     return table
 
 
-def sample_text(labelled: DataFrame, total: int = 100_000, excerpt: int = 200, languages: int = 64) -> dict[str, list[str]]:
+def sample_text(labelled: DataFrame, total: int = 100_000, excerpt: int = 200) -> dict[str, list[str]]:
     """Excerpts per language from ``labelled`` (doc_id, text, lang), most frequent language first.
 
-    The sample is bounded: ``total`` characters shared by at most
-    ``languages`` languages, in excerpts of ``excerpt`` characters from
-    hash-random places of hash-random documents.
+    The sample is bounded: ``total`` characters shared by all languages, in
+    excerpts of ``excerpt`` characters from hash-random places of hash-random
+    documents.  There is room for ``total / excerpt`` languages; more are an error.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    room = total // excerpt
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(room + 1).collect()
     if not sizes:
         return {}
+    if len(sizes) > room:
+        raise ValueError(f"more than {room} languages: raise total")
     each = max(1, total // len(sizes) // excerpt)
     share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], 2.0 * each / row["count"])])
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)

@@ -320,3 +320,36 @@ def test_names_of_wrappers_do_not_decide_over_the_article(page):
 def test_sections_of_an_article_stay_whatever_their_address():
     page = f'<article>{TITLED}<section id="related-work"><h2 id="related">Related work</h2><table><tr><td>One<td class="ads">Two<td>Three</table></section></article>'
     assert pages.article(page, None) == "Title\n\nText of it.\n\nRelated work\n\nOne\n\nThree"
+
+
+# ---- languages with many letters
+
+
+def plain_phrases(text, samples):
+    """Phrases a text is cut into when each is the longest that a sample of the language holds."""
+    count, at = 1, 0
+    for end in range(1, len(text) + 1):
+        if text[at:end] not in samples:
+            count, at = count + 1, end - 1 if text[end - 1] in samples else end
+    return count
+
+
+def test_scripts_of_many_letters_are_told_apart():
+    # Made-up text: two languages write with the same 800 signs, but join them differently.
+    rng = random.Random(8)
+    signs = [chr(0x4E00 + i) for i in range(800)]
+    words = {lang: ["".join(rng.choices(signs, k=3)) for _ in range(300)] for lang in ("one", "two")}
+    words["latin"] = WORDS
+    sample = {lang: ["".join(rng.choices(w, k=800))] for lang, w in words.items()}
+    parser = language.CrossParser(sample)
+    assert len({tuple(parser.encode(s)) for s in signs if any(s in t for texts in sample.values() for t in texts)}) > 700
+    texts = [("".join(rng.choices(words[lang], k=12)), lang) for lang in words for _ in range(20)]
+    assert parser.predict([t for t, _ in texts])["lang"].tolist() == [lang for _, lang in texts]
+
+
+def test_phrases_match_plain_parsing():
+    rng = random.Random(9)
+    sample = {lang: ["".join(rng.choices("abcdef", weights, k=400))] for lang, weights in (("x", [9, 5, 1, 1, 1, 1]), ("y", [1, 1, 1, 5, 9, 1]))}
+    parser = language.CrossParser(sample)
+    texts = ["".join(rng.choices("abcdef", k=rng.randrange(1, 250))) for _ in range(30)]
+    assert parser.phrases(texts).tolist() == [[plain_phrases(t, s[0]) for s in sample.values()] for t in texts]
