@@ -23,10 +23,16 @@ _BLOCK = 64
 
 
 def token_key(spark: SparkSession | None = None, key: str | None = None) -> str:
-    """The tokenisation key: an explicit one, the session's, or the development key."""
+    """The tokenisation key: an explicit one, the session's, or on a single machine the development key.
+
+    On a cluster a missing key is an error, so that real data is never tokenised
+    with a key that anybody can read here.
+    """
     if key is None and spark is not None:
         key = spark.conf.get(TOKEN_KEY_SETTING, None)
     if key is None:
+        if spark is not None and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {TOKEN_KEY_SETTING} to the tokenisation key")
         key = DEVELOPMENT_KEY
     if not key.strip():
         raise ValueError("the tokenisation key must not be blank")

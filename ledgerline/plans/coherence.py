@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_spread
 from ledgerline.plans import sqltext as _sql
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import (
@@ -46,7 +47,7 @@ def activity_outside_account_life(spark: SparkSession, root: str) -> DataFrame:
             F.lit("card").alias("source"), F.col("card_id").alias("id"),
             "account_id", F.col("issued_date").alias("event_date")))
     )
-    j = events.join(acc, F.col("account_id") == F.col("_acc"), "inner")
+    j = join_spread(events, acc, F.col("account_id") == F.col("_acc"), "id")
     bad = j.where(
         (F.col("event_date") < F.col("opened_date"))
         | (F.col("closed_date").isNotNull() & (F.col("event_date") > F.col("closed_date")))

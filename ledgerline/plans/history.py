@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.checks import add_years_clamped, band_label, whole_years_between
 from ledgerline.functions.tokens import token, token_key
 from ledgerline.operators.history import dedup_rereads, end_of_time, scd2, start_of_time
+from ledgerline.operators.joins import join_spread
 from ledgerline.plans.schema import declared
 from ledgerline.plans.silver import silver_transactions
 from ledgerline.sources.extracts import DECLARED_COLUMNS, read_table
@@ -150,13 +151,8 @@ def join_version(facts: DataFrame, versions: DataFrame, key: str, at: str,
                  prefix: str = "v_") -> DataFrame:
     """Left interval join to the version in force: valid_from <= at < valid_to."""
     v = versions.select(*[F.col(c).alias(prefix + c) for c in versions.columns])
-    return facts.join(
-        v,
-        (F.col(key) == F.col(prefix + key))
-        & (F.col(prefix + "valid_from") <= F.col(at))
-        & (F.col(at) < F.col(prefix + "valid_to")),
-        "left",
-    )
+    in_force = (F.col(prefix + "valid_from") <= F.col(at)) & (F.col(at) < F.col(prefix + "valid_to"))
+    return join_spread(facts, v, (F.col(key) == F.col(prefix + key)) & in_force, at, "left")
 
 
 def transaction_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +194,7 @@ def transaction_account_business_join(spark: SparkSession, root: str) -> DataFra
         F.col("account_type_code").alias("_type"),
         F.col("country_code").alias("_country"),
     )
-    j = t.join(cur, F.col("account_id") == F.col("_acc"), "left")
+    j = join_spread(t, cur, F.col("account_id") == F.col("_acc"), "transaction_id", "left")
     matched = F.coalesce(
         (F.col("business_valid_from") <= F.col("booking_date"))
         & (F.col("booking_date") < F.col("business_valid_to")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import divide_round4, integral_divide
 from ledgerline.functions.text import plain_decimal
 from ledgerline.operators.balances import date_spine, month_end_spine, running_total
-from ledgerline.operators.joins import latest_within
+from ledgerline.operators.joins import join_spread, latest_within
 from ledgerline.plans.coherence import holdings
 from ledgerline.plans.rates import daily_fx_rates
 from ledgerline.plans import sqltext as _sql
@@ -414,7 +414,7 @@ SEPA_SCHEMES = ("sepa_ct", "sepa_inst", "sepa_dd")
 def cross_border_payments(spark: SparkSession, root: str) -> DataFrame:
     pay = silver_payments(spark, root)
     acc = latest(spark, root, "account_log").select(F.col("account_id").alias("_acc"), F.col("country_code").alias("corridor_from"))
-    j = pay.join(acc, F.col("account_id") == F.col("_acc")).where(
+    j = join_spread(pay, acc, F.col("account_id") == F.col("_acc"), "payment_id").where(
         F.col("counterparty_country_code").isNotNull() & (F.col("counterparty_country_code") != F.col("corridor_from")))
     out = j.groupBy(
         F.trunc("initiated_at", "month").alias("month"), "corridor_from",

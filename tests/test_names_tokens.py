@@ -2,11 +2,13 @@ import hashlib
 import hmac
 import random
 import unicodedata
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import normalise_name, strip_marks, trigram_key, trigrams
-from ledgerline.functions.tokens import is_token, token
+from ledgerline.functions.tokens import is_token, token, token_key
 
 
 def test_accents_go_as_in_the_unicode_database(spark):
@@ -67,3 +69,17 @@ def test_blank_key_is_refused():
 
     with pytest.raises(ValueError):
         token_key(None, "   ")
+
+
+def test_cluster_needs_a_key_of_its_own():
+    class Session:
+        """Stands for a session on a cluster."""
+
+        sparkContext = SimpleNamespace(master="yarn")
+
+        def __init__(self, settings):
+            self.conf = settings
+
+    assert token_key(Session({"ledgerline.token.key": "own"})) == "own"
+    with pytest.raises(ValueError, match="ledgerline.token.key"):
+        token_key(Session({}))
