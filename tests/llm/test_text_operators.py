@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -145,6 +146,51 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert decontamination.contaminated(docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_lines_of_their_own(spark):
+    rows = [
+        (1, "Some words before\nWho wrote it?\nand after", "a"), (2, "Nobody knows who wrote it today", "a"),
+        (3, "who  wrote it", "a"), (4, "who wrote", "a"),
+    ]
+    benchmark = spark.createDataFrame([(7, "Who wrote it?"), (8, "?!"), (9, "")], "item_id long, text string")
+    found = decontamination.contaminated(docs(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["coverage"], r["passages"][0]["word"]) for r in found} == {(1, 7, 1.0, 3), (3, 7, 1.0, 0)}
+
+
+def test_leaks_equal_a_comparison_of_every_text_with_every_item(spark):
+    """Half of the items begin with one phrase, which most texts hold too."""
+    rng = random.Random(8)
+    phrase = "which of the following sentences is the right one"
+    items = [f"{phrase if i % 2 else ''} {sentence(rng, rng.randint(6, 30))}" for i in range(30)]
+    rows = []
+    for i in range(120):
+        parts = [phrase, sentence(rng, 20)]
+        for item in rng.sample(items, 2):
+            words = item.split()
+            start = rng.randrange(len(words))
+            parts += [" ".join(words[start:]), sentence(rng, 3), " ".join(words[:start])][: rng.randint(1, 3)]
+        rng.shuffle(parts)
+        rows.append((i, " ".join(parts), "a"))
+    expected = set()
+    for doc_id, text, _ in rows:
+        words = text.lower().split()
+        for item_id, item in enumerate(items):
+            own = item.lower().split()
+            equal = [(p, q) for p in range(len(words) - 4) for q in range(len(own) - 4) if words[p : p + 5] == own[q : q + 5]]
+            share = sum(size for _, _, size in decontamination.tiles(equal, 5)) / len(own)
+            if share >= 0.5:
+                expected.add((doc_id, item_id, round(share, 9)))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated(docs(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], round(r["coverage"], 9)) for r in found} == expected and len(expected) > 50
+
+
+def test_phrases_of_many_items_are_not_looked_up():
+    # Nine words in five common windows, then eleven of the item's own: the common ones cover less than half.
+    common = np.array([900] * 5 + [1] * 11)
+    assert decontamination.telling(common, 20, 5, 0.5) == list(range(5, 16))
+    assert decontamination.telling(common, 20, 5, 0.0) == list(range(16))
+
+
 def test_tiles_never_overlap_and_take_the_longest_first():
     # A run of eight windows crosses one of three; the shorter keeps what is free only if a whole window is left.
     matches = [(10 + i, i) for i in range(8)] + [(17 + i, 20 + i) for i in range(3)]
