@@ -203,6 +203,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, coverag
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 5, coverage: float = 0.5) -> DataFrame:
     """``docs`` without the documents that ``contaminated`` reports."""
-    found = contaminated(docs, benchmark, window, coverage).select("doc_hash").distinct()
+    # Stored first: its size is then known, and a text that very many rows share can be dealt to several tasks.
+    found = stored(contaminated(docs, benchmark, window, coverage).select("doc_hash").distinct(), "benchmark-texts")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("doc_hash"))
     return rows.join(found, "doc_hash", "left_anti").select("row.*")
