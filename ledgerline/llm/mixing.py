@@ -91,7 +91,7 @@ def mix(docs: DataFrame, weights: list[float] = (1, 2, 3), most_repeats: float =
 
 
 def mixed_documents(docs: DataFrame, weights: list[float] = (1, 2, 3), most_repeats: float = 3) -> DataFrame:
-    """``docs`` from which the mix takes words, with ``taken``.
+    """``docs`` from which the mix takes words, with ``taken``; an input column of that name is replaced.
 
     Rows that repeat both doc_id and text become one row with their words summed.
     """

@@ -98,7 +98,8 @@ def fit(docs: DataFrame, ratings: DataFrame, sample: int = 6000) -> OrdinalModel
     """Model from ``docs`` (doc_id, text) and ``ratings`` (doc_id, grade).
 
     The sample is bounded: ``sample`` rated documents in hash order.  Null
-    grades are left out; of several ratings of a document the lowest counts.
+    grades are left out; of several ratings of a document the lowest counts,
+    and of several texts under one doc_id the first in byte order.
     """
     chosen = (
         ratings.where("grade is not null and doc_id is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
@@ -112,7 +113,8 @@ def fit(docs: DataFrame, ratings: DataFrame, sample: int = 6000) -> OrdinalModel
             "places": [np.flatnonzero(r).astype(np.int32) for r in rows], "shares": [r[r > 0].astype(np.float32) for r in rows]
         })
 
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "grade", sparse("text").alias("x"))
+    rated = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    rows = rated.select("doc_id", "grade", sparse("text").alias("x"))
     found = rows.toPandas().sort_values("doc_id")
     x = np.zeros((len(found), BUCKETS), np.float32)
     for i, row in enumerate(found["x"]):

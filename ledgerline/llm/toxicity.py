@@ -91,7 +91,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, vocabulary: int
     The sample is bounded: ``sample`` documents of each label in hash order.
     The vocabulary holds the terms whose share of documents differs most, in
     standard errors, between the labels; identity terms are always part of it.
-    Null labels are left out; of several labels of a document the highest counts.
+    Null labels are left out; of several labels of a document the highest counts,
+    and of several texts under one doc_id the first in byte order.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).union(
@@ -106,7 +107,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, vocabulary: int
             "swapped": [sorted(terms({SWAPPED.get(x, x) for x in w})) if w & SWAPPED.keys() else None for w in words],
         }, dtype=object)
 
-    sampled = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", described("text").alias("terms")).persist()
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    sampled = labelled.select("doc_id", "toxic", described("text").alias("terms")).persist()
     totals = {r["toxic"]: r["count"] for r in sampled.groupBy("toxic").count().collect()}
     toxic, clean = max(totals.get(1, 0), 1), max(totals.get(0, 0), 1)
     held = F.sum("toxic") / toxic, F.sum(1 - F.col("toxic")) / clean

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -399,3 +400,16 @@ def test_phrases_match_plain_parsing():
     parser = language.CrossParser(sample)
     texts = ["".join(rng.choices("abcdef", k=rng.randrange(1, 250))) for _ in range(30)]
     assert parser.phrases(texts).tolist() == [[plain_phrases(t, s[0]) for s in sample.values()] for t in texts]
+
+
+def test_texts_under_one_id_are_learned_from_once(spark):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, 12) if i % 2 else "x x x", "a") for i in range(40)]
+    ratings = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, grade int")
+    repeated = docs(spark, rows + [(0, "z later text", "a"), (0, None, "a")] * 50)
+    texts = [text for _, text, _ in rows] + ["", None]
+    once, often = (quality.fit(d, ratings).predict(pd.Series(texts)) for d in (docs(spark, rows), repeated))
+    assert np.allclose(once, often)
+    labels = ratings.withColumnRenamed("grade", "toxic")
+    once, often = (toxicity.fit(d, labels) for d in (docs(spark, rows), repeated))
+    assert [once.score(t) for t in texts] == pytest.approx([often.score(t) for t in texts])
