@@ -63,6 +63,12 @@ def test_links_join_exactly_the_close_fingerprints(spark, distance, monkeypatch)
     assert {b: found.get(b, b) for b in signed} == group
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark, capsys):
+    simhash.fingerprint_links(spark.range(1000).withColumnRenamed("id", "fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(2)
     text = sentence(rng, 400)
