@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import normalise_name, strip_marks, trigram_key, trigrams
-from ledgerline.functions.tokens import is_token, token, token_key
+from ledgerline.functions.tokens import DEVELOPMENT_KEY, is_token, token, token_key
+from ledgerline.session import shared_dir
 
 
 def test_accents_go_as_in_the_unicode_database(spark):
@@ -71,7 +72,7 @@ def test_blank_key_is_refused():
         token_key(None, "   ")
 
 
-def test_cluster_needs_a_key_of_its_own():
+def test_cluster_needs_a_key_of_its_own(spark, monkeypatch):
     class Session:
         """Stands for a session on a cluster."""
 
@@ -81,5 +82,10 @@ def test_cluster_needs_a_key_of_its_own():
             self.conf = settings
 
     assert token_key(Session({"ledgerline.token.key": "own"})) == "own"
-    with pytest.raises(ValueError, match="ledgerline.token.key"):
-        token_key(Session({}))
+
+    shared_dir(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    first, second = spark.newSession(), spark.newSession()
+    made = token_key(first)
+    assert len(made) == 64 and made != DEVELOPMENT_KEY
+    assert token_key(first) == token_key(second) == made
