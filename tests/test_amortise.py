@@ -55,3 +55,10 @@ def test_schedules_match_python_decimal(spark):
                                    Decimal(c).quantize(Decimal("0.0001")), Decimal(e).quantize(Decimal("0.0001")))
                                   for k, dd, a, b, c, e in want]
         assert got[i][-1][5] == 0
+
+
+def test_loans_of_one_partition_are_dealt_to_several_tasks(spark):
+    loans = spark.range(20).coalesce(1).selectExpr(
+        "id AS loan_id", "10000.0000BD AS principal_amount", "CAST(0.05 AS decimal(18,8)) AS nominal_annual_rate",
+        "12S AS term_months", "DATE '2025-01-31' AS disbursed_date")
+    assert amortise(loans).rdd.getNumPartitions() > 1
