@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -5,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators.balances import date_spine, month_end_spine, running_total
+from ledgerline.operators.balances import daily_balances, date_spine, month_end_spine, running_total
 from ledgerline.operators.similarity import padded_key, similar_pairs
 
 
@@ -47,3 +48,18 @@ def test_running_total_matches_brute_force(spark):
     assert len(got) == 47 + 3 + 2
     ends = month_end_spine(acc, "account_id", F.col("s"), F.col("e")).collect()
     assert sorted((r.account_id, r.day) for r in ends) == [(1, date(2025, 1, 31))]
+
+
+def test_daily_balances_sort_no_calendar_days(spark, capsys):
+    moves = [(k, date(2025, 1, 1) + timedelta(days=7 * d % 40), Decimal(d)) for k in (1, 2, 4, None) for d in range(30)]
+    mv = spark.createDataFrame([*moves, (1, None, Decimal(9))], "account_id long, day date, amount decimal(18,4)")
+    acc = spark.createDataFrame([(1, date(2025, 1, 5), date(2025, 2, 20)), (2, date(2024, 12, 30), date(2025, 1, 3)),
+                                 (3, date(2025, 1, 1), date(2025, 1, 2)), (4, date(2025, 2, 1), date(2025, 1, 1)),
+                                 (None, date(2025, 1, 1), date(2025, 1, 2))], "account_id long, s date, e date")
+    found = daily_balances(acc, "account_id", F.col("s"), F.col("e"), mv, "day", "amount")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Window") and plan.count("Generate") == 1
+    spine = date_spine(acc, "account_id", F.col("s"), F.col("e"))
+    wanted = running_total(spine, mv, "account_id", "day", "amount")
+    assert Counter(found.collect()) == Counter(wanted.collect()) and found.dtypes == wanted.dtypes
