@@ -97,6 +97,20 @@ def test_tokenised_payloads(spark):
     assert all("XX00000000" not in p for p in payloads.values())
 
 
+def test_substrings_of_payloads_are_never_broadcast(spark, tmp_path, capsys):
+    rows = [(p, n, ["record_type", "card_reference", "merchant_name"], ["D", f"XX{p}{n}", shop])
+            for p, n, shop in [("a", 3, "Shop"), ("a", 4, "Shop"), ("b", 3, "Shop XXb4"), ("b", 4, "Shop"), ("c", 3, "XXa3")]]
+    made = spark.createDataFrame(rows, "path string, line_number int, columns array<string>, fields array<string>")
+    made.write.parquet(f"{tmp_path}/details")
+    payloads = clr.tokenised_payloads(spark.read.parquet(f"{tmp_path}/details"), "k")
+    # File b names the card of one line in another line; file c names a card of file a only.
+    assert sorted((r.path, r.line_number) for r in payloads.collect()) == [("a", 3), ("a", 4), ("c", 3)]
+    payloads.explain()
+    joins = [x for x in capsys.readouterr().out.splitlines() if "Join" in x]
+    assert any("gram" in x for x in joins)
+    assert not [x for x in joins if "Broadcast" in x and ("gram" in x or "line_number" in x)]
+
+
 def test_header_drift(spark):
     d = clr.header_drift(clr.clearing_files(_feed(spark, _files()))).where(F.col("columns") != F.col("expected"))
     got = {r.path.rsplit("/", 1)[1]: (r.added, r.missing, r.reordered, r.breaking) for r in d.collect()}
